@@ -8,11 +8,27 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civiq.plans import reports
+from civiq.functions.dates import parse_mixed_timestamp
+from civiq.functions.formatting import fixed_decimals, thousands_label
+from civiq.functions.numbers import coerce_number
+from civiq.functions.text import clean_label
+from civiq.operators.collapse import collapse
+from civiq.operators.collapse import drop_null_keys as drop_rows_with_null_keys
+from civiq.operators import analytics
+from civiq.operators.categorize import assign_learned, learn_phrases
+from civiq.operators.dimensions import consecutive_numbers, position_ids
+from civiq.operators.matching import distinct_values, score_against_dictionary, standardize_column
+from civiq.operators.quality import key_violations, orphans
+from civiq.plans import audit, districts, facts, reports
 from civiq.plans.context import LoadContext
-from civiq.plans.schemas import ENROLLMENTS_SCHEMA, GRIEVANCES_SCHEMA
+from civiq.plans.schemas import (DISTRICTS_SCHEMA, ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA,
+                                 GRIEVANCE_KEYS, GRIEVANCES_SCHEMA, INSTITUTES_SCHEMA)
 from civiq.session import fresh_dir
+from civiq.sources.html import extract_named_lists, raw_item_texts
+from civiq.sources.raw import (read_district_pages, read_enrollment_raw, read_grievance_categories,
+                               read_grievance_raw)
 from civiq.sources.store import TableStore
 
 
@@ -28,11 +44,9 @@ def clean_enrollments(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_grievances(spark: SparkSession, folder: str) -> DataFrame:
     """Clean grievance fact, stored partitioned by year (bad dates set aside) and read back."""
-    from civiq.plans.facts import quarantined_dates
-
     ctx = LoadContext(spark, folder)
     store = TableStore(spark, fresh_dir(spark, "clean_grievances"))
-    store.write("grievance_quarantine", quarantined_dates(ctx.raw.grievance))
+    store.write("grievance_quarantine", facts.quarantined_dates(ctx.raw.grievance))
     store.write("grievances", ctx.grievances, ("year",))
     return store.read("grievances", GRIEVANCES_SCHEMA)
 
@@ -76,3 +90,345 @@ def mean_of_period_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enrollment_quartiles(LoadContext(spark, folder).enrollment_core)
+
+
+# ---------------------------------------------------------------- raw-level cleaning
+
+def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct typed enrollment count (null included) with its number and row count."""
+    raw = read_enrollment_raw(spark, folder)
+    counts = raw.groupBy(F.col("enrolled").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select("raw", coerce_number(F.col("raw")).alias("value"), "rows")
+
+
+def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct non-null submission date with its parsed timestamp, year and ok flag."""
+    raw = read_grievance_raw(spark, folder)
+    values = raw.where(F.col("submission_date").isNotNull()).select(
+        F.col("submission_date").alias("raw")).distinct()
+    parsed = values.withColumn("parsed", parse_mixed_timestamp(F.col("raw")))
+    return parsed.select("raw", "parsed", F.year("parsed").cast("int").alias("year"),
+                         F.col("parsed").isNotNull().alias("ok"))
+
+
+def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw list-item text of every page with its cleaned label."""
+    texts = raw_item_texts(read_district_pages(spark, folder)).distinct()
+    return texts.select("raw", clean_label(F.col("raw")).alias("cleaned"))
+
+
+def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw enrollment lines with missing-value tokens nulled and rows missing a key dropped."""
+    lines = facts.enrollment_lines(read_enrollment_raw(spark, folder))
+    return drop_rows_with_null_keys(lines, ENROLLMENT_KEYS)
+
+
+def collapse_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw enrollment lines collapsed per exact key by the sum of the coerced count."""
+    return facts.collapse_enrollment_lines(facts.enrollment_lines(read_enrollment_raw(spark, folder)), "sum")
+
+
+def collapse_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw enrollment lines collapsed per exact key by the mean of the coerced count."""
+    return facts.collapse_enrollment_lines(facts.enrollment_lines(read_enrollment_raw(spark, folder)), "mean")
+
+
+def collapse_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw grievance records collapsed per exact raw key, keeping the highest resolved flag."""
+    raw = read_grievance_raw(spark, folder).drop("received_at")
+    return collapse(raw, GRIEVANCE_KEYS, "resolved", "max")
+
+
+def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw grievance rows whose non-null submission date does not parse, written aside."""
+    store = TableStore(spark, fresh_dir(spark, "quarantine"))
+    store.write("grievance_quarantine", facts.quarantined_dates(read_grievance_raw(spark, folder)))
+    return store.read("grievance_quarantine")
+
+
+def categorize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct grievance text with its category, whether it was mapped, and rows."""
+    raw = read_grievance_raw(spark, folder)
+    counts = (raw.where(F.col("grievance_text").isNotNull())
+              .groupBy("grievance_text").agg(F.count(F.lit(1)).alias("rows")))
+    categorized = facts.categorize(counts, read_grievance_categories(spark, folder),
+                                   mapped_flag="mapped")
+    return categorized.select("grievance_text", "category", "mapped", "rows")
+
+
+# ---------------------------------------------------------------- lists and dimensions
+
+def html_list_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of the first list after every named anchor of every page."""
+    return extract_named_lists(read_district_pages(spark, folder))
+
+
+def extend_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The current district list followed by the two appended names."""
+    return districts.extended_district_list(read_district_pages(spark, folder))
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded position ids for every list of the current list page."""
+    pages = read_district_pages(spark, folder)
+    current = districts.current_list_items(pages).select("page_id").distinct()
+    items = extract_named_lists(pages).join(current, "page_id", "left_semi")
+    return position_ids(items, "ord", "id").select("anchor", "id", "name")
+
+
+def district_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The district dimension (did, name), stored replacing the previous one."""
+    store = TableStore(spark, fresh_dir(spark, "districts"))
+    store.write("districts", districts.district_dimension(read_district_pages(spark, folder))
+                .select("did", "name"))
+    return store.read("districts", DISTRICTS_SCHEMA)
+
+
+def institute_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The institute dimension (iid, name) in first-seen order, stored replacing the previous one."""
+    ctx = LoadContext(spark, folder)
+    store = TableStore(spark, fresh_dir(spark, "institutes"))
+    store.write("institutes", facts.institute_dimension(ctx.enrollment_core))
+    return store.read("institutes", INSTITUTES_SCHEMA)
+
+
+def attach_dimension_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district name of the clean grievance fact: its district id (or null) and rows."""
+    g = LoadContext(spark, folder).grievances
+    return g.groupBy("district_name", "did").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- fuzzy matching
+
+def jaro_winkler_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw district spelling scored against every dictionary entry."""
+    ctx = LoadContext(spark, folder)
+    names = distinct_values([(ctx.raw.grievance, "district_name"), (ctx.raw.enrollment, "district")])
+    m = ctx.matcher
+    return score_against_dictionary(names, m.dictionary, dictionary_rows=m.dictionary_rows)\
+        .select("raw", "did", "name", "score")
+
+
+def fuzzy_best_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw district spelling with its best entry, score and matched value."""
+    return LoadContext(spark, folder).matcher.mapping.select("raw", "best", "score", "matched")
+
+
+def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw enrollment line with its district rewritten to the standardised spelling."""
+    ctx = LoadContext(spark, folder)
+    return standardize_column(ctx.raw.enrollment, "district", ctx.matcher.mapping,
+                              ctx.matcher.mapping_rows)
+
+
+# ---------------------------------------------------------------- key checks
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Grievance keys repeated before the collapse, with their number of rows."""
+    ctx = LoadContext(spark, folder)
+    return key_violations(facts.grievance_rows(ctx.raw.grievance, ctx.matcher), GRIEVANCE_KEYS)
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact ids (district or institute) that have no row in their dimension."""
+    ctx = LoadContext(spark, folder)
+    build = ctx.enrollment_build
+    dictionary = ctx.matcher.dictionary
+    return (orphans(build.fact, "did", dictionary, "did", "enrollments")
+            .unionByName(orphans(build.fact, "iid", build.institutes, "iid", "enrollments"))
+            .unionByName(orphans(ctx.grievances, "did", dictionary, "did", "grievances")))
+
+
+# ---------------------------------------------------------------- dashboard numbers
+
+def optional_slice(spark: SparkSession, folder: str, year: int = 2023,
+                   district: str | None = "Sarvanagar") -> DataFrame:
+    """Report 6 sliced to one year and, when given, one district."""
+    return analytics.optional_slice(enrollment_by_program(spark, folder), year, district)
+
+
+def enrollment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, district) of report 6: total enrollment and number of programs."""
+    return analytics.slice_summary(enrollment_by_program(spark, folder), ["year", "district"],
+                                   "enrollment", "program", "total", "programs")\
+        .withColumn("total", F.col("total").cast("double"))
+
+
+def grievance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, district name) of report 5: total grievances and number of categories."""
+    return analytics.slice_summary(grievances_by_district(spark, folder), ["year", "district_name"],
+                                   "num_grievances", "category", "total", "categories")\
+        .withColumn("total", F.col("total").cast("long"))
+
+
+def district_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly enrollment (report 6) and grievances (report 5) per district name."""
+    ctx = LoadContext(spark, folder)
+    e = (reports.enrollment_by_program(ctx.enrollment_core).groupBy("district", "year")
+         .agg(F.sum("enrollment").cast("double").alias("enrollment")))
+    g = (reports.grievances_by_district(ctx.grievances)
+         .groupBy(F.col("district_name").alias("district"), "year")
+         .agg(F.sum("num_grievances").cast("long").alias("grievances")))
+    return e.join(g, ["district", "year"], "full").select("district", "year", "enrollment", "grievances")
+
+
+def slice_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year of report 3: the plain mean of district rates and the number of districts."""
+    return (rate_per_thousand(spark, folder).groupBy("year")
+            .agg(F.avg("grievances_pc").alias("mean_rate"), F.count(F.lit(1)).alias("districts")))
+
+
+def padded_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Axis extent of the rate scatter over every row of report 3."""
+    return analytics.padded_extent(rate_per_thousand(spark, folder), "enrollment", "grievances_pc")
+
+
+def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of rate on enrollment over every row of report 3."""
+    return analytics.linear_fit(rate_per_thousand(spark, folder), "enrollment", "grievances_pc")
+
+
+def linear_trend_selected(spark: SparkSession, folder: str,
+                          selected: tuple[str, ...] = ("0031", "0001", "0002")) -> DataFrame:
+    """The same line over the selected district ids only (an empty selection keeps all)."""
+    rates = rate_per_thousand(spark, folder)
+    if selected:
+        rates = rates.where(F.col("did").isin(list(selected)))
+    return analytics.linear_fit(rates, "enrollment", "grievances_pc")
+
+
+def stacked_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1 stacked: each gender's segment bounds within its year, genders in code-point order."""
+    return analytics.stacked_bounds(enrollment_by_gender(spark, folder), ["year"],
+                                    [F.col("gender").asc()], "enrollment")
+
+
+def ranked_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Programs ranked by enrollment within each (year, district) slice of report 6."""
+    return analytics.rank_within(enrollment_by_program(spark, folder), ["year", "district"],
+                                 [F.col("enrollment").desc(), F.col("program").asc()])
+
+
+def sorted_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct district names of report 6 in code-point order, numbered from 1."""
+    names = (enrollment_by_program(spark, folder).select("district")
+             .where(F.col("district").isNotNull()).distinct())
+    numbered = consecutive_numbers(names, [F.col("district").asc()], "ord")
+    return numbered.select(F.col("ord").cast("int"), "district")
+
+
+def measure_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of report 3: thousands-separated enrollment and a two-decimal rate."""
+    rates = rate_per_thousand(spark, folder)
+    return rates.select("year", "did",
+                        thousands_label(F.col("enrollment")).alias("enrollment_label"),
+                        fixed_decimals(F.col("grievances_pc"), 2).alias("rate_label"))
+
+
+def top_categories(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k most frequent grievance categories over all years."""
+    counts = (LoadContext(spark, folder).grievances.groupBy("category")
+              .agg(F.count(F.lit(1)).alias("num_grievances")))
+    return analytics.top_k(counts, "category", "num_grievances", k)\
+        .select("rank", "category", "num_grievances")
+
+
+def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total enrollment per year and its relative change from the year before."""
+    totals = (LoadContext(spark, folder).enrollment_core.groupBy("year")
+              .agg(F.sum("enrolled").cast("double").alias("total")))
+    return analytics.relative_change(totals, "year", "total")\
+        .select("year", "total", "prev_total", "change")
+
+
+def approx_distinct_institutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct institutes per (year, did), via HyperLogLog++."""
+    e = LoadContext(spark, folder).enrollment_core.where(F.col("did").isNotNull())
+    return e.groupBy("year", "did").agg(
+        F.approx_count_distinct("institute_name", rsd=0.01).alias("institutes"))
+
+
+def approx_enrollment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of per-institute yearly totals, per year.
+
+    Institute ids are a one-to-one renaming of institute names, so totals are taken per
+    (year, institute_name) without building the id dimension.
+    """
+    e = LoadContext(spark, folder).enrollment_core
+    totals = e.groupBy("year", "institute_name").agg(F.sum("enrolled").alias("total"))
+    q = F.percentile_approx("total", [0.25, 0.5, 0.75], 10000)
+    per_year = totals.groupBy("year").agg(F.count(F.lit(1)).alias("institutes"), q.alias("q"))
+    return per_year.select("year", "institutes", F.col("q")[0].cast("double").alias("p25"),
+                           F.col("q")[1].cast("double").alias("p50"),
+                           F.col("q")[2].cast("double").alias("p75"))
+
+
+# ---------------------------------------------------------------- reviews
+
+def unmatched_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw district spellings that no dictionary name absorbs, per source, with row counts."""
+    ctx = LoadContext(spark, folder)
+    return audit.unmatched_districts(ctx.raw, ctx.matcher)
+
+
+def name_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dictionary district: raw spellings and raw rows that standardise to it."""
+    ctx = LoadContext(spark, folder)
+    return audit.name_variant_audit(ctx.raw, ctx.matcher)
+
+
+def raw_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each raw table breaking each input rule, before cleaning."""
+    ctx = LoadContext(spark, folder)
+    return audit.raw_row_validation(ctx.raw, ctx.matcher)
+
+
+def categorize_unmapped_text(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned category (or null) for every distinct grievance text without an exact mapping."""
+    raw = read_grievance_raw(spark, folder).where(F.col("grievance_text").isNotNull())
+    categories = read_grievance_categories(spark, folder)
+    texts = raw.groupBy("grievance_text").agg(F.count(F.lit(1)).alias("rows"))
+    labelled = facts.categorize(texts, categories, mapped_flag="mapped")
+    training = (labelled.where(F.col("mapped"))
+                .select(F.col("grievance_text").alias("text"), F.col("category").alias("label"),
+                        "rows"))
+    phrases = learn_phrases(training, "text", "label", weight="rows")
+    unmapped = (labelled.where(~F.col("mapped") & (F.trim(F.col("grievance_text")) != ""))
+                .select("grievance_text"))
+    return assign_learned(unmapped, phrases, "grievance_text", "category")\
+        .select("grievance_text", "category")
+
+
+def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard number per (year, district) selection, in one table.
+
+    Columns: enrollment total and programs (report 6), grievance total and categories
+    (report 5), the district's rate (report 3), that year's mean rate and the district's rank
+    by rate within the year, and the pooled fit of rate on enrollment with its extent.
+    """
+    ctx = LoadContext(spark, folder)
+    e6 = reports.enrollment_by_program(ctx.enrollment_core)
+    g5 = reports.grievances_by_district(ctx.grievances)
+    rates = reports.rate_per_thousand(ctx.enrollment_core, ctx.grievances)
+    e_sum = analytics.slice_summary(e6, ["year", "district"], "enrollment", "program",
+                                    "enrollment", "programs")
+    g_sum = analytics.slice_summary(g5.withColumnRenamed("district_name", "district"),
+                                    ["year", "district"], "num_grievances", "category",
+                                    "grievances", "categories")
+    r = analytics.rank_within(rates.select("year", "district", "did", "grievances_pc"), ["year"],
+                              [F.col("grievances_pc").desc_nulls_last(), F.col("did").asc()], "rate_rank")
+    year_mean = rates.groupBy("year").agg(F.avg("grievances_pc").alias("year_mean_rate"))
+    fit = analytics.linear_fit(rates, "enrollment", "grievances_pc")
+    extent = analytics.padded_extent(rates, "enrollment", "grievances_pc")
+    slices = (e_sum.join(g_sum, ["year", "district"], "full")
+              .join(r, ["year", "district"], "left")
+              .join(year_mean, "year", "left"))
+    # The pooled fit and the axis extent are single values: scalar subqueries, run once.
+    return slices.select(
+        "*",
+        fit.select("slope").scalar().alias("fit_slope"),
+        fit.select("intercept").scalar().alias("fit_intercept"),
+        extent.select("x_min").scalar().alias("axis_x_min"),
+        extent.select("x_max").scalar().alias("axis_x_max"),
+        extent.select("y_min").scalar().alias("axis_y_min"),
+        extent.select("y_max").scalar().alias("axis_y_max"))

@@ -29,21 +29,21 @@ def build_session(master: str | None = None, app_name: str = "civiq",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs cut lineage there (``DataFrame.checkpoint``) and keep their intermediate tables there.
-    On a cluster this must be shared storage that every executor can reach.
+    Read from the session (``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``).
+    When neither is set, a ``_checkpoints`` folder under the session's warehouse folder
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and registered.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise ValueError(
-            "No checkpoint folder is set: configure spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a shared folder.")
-    return path
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
