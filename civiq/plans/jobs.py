@@ -7,6 +7,8 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,17 @@ from civiq.operators.categorize import assign_learned, learn_phrases
 from civiq.operators.dimensions import consecutive_numbers, position_ids
 from civiq.operators.matching import distinct_values, score_against_dictionary, standardize_column
 from civiq.operators.quality import key_violations, orphans
-from civiq.plans import audit, districts, facts, reports
+from civiq.plans import audit, districts, facts, refresh, reports, star
 from civiq.plans.context import LoadContext
 from civiq.plans.schemas import (DISTRICTS_SCHEMA, ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA,
-                                 GRIEVANCE_KEYS, GRIEVANCES_SCHEMA, INSTITUTES_SCHEMA)
+                                 GRIEVANCE_KEYS, GRIEVANCES_SCHEMA, INSTITUTES_SCHEMA,
+                                 STORED_SCHEMAS)
 from civiq.session import fresh_dir
+from civiq.sources.csv import read_csv_by_position, write_csv
 from civiq.sources.html import extract_named_lists, raw_item_texts
 from civiq.sources.raw import (read_district_pages, read_enrollment_raw, read_grievance_categories,
                                read_grievance_raw)
+from civiq.sources.staging import load_csv_folder
 from civiq.sources.store import TableStore
 
 
@@ -432,3 +437,98 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
         extent.select("x_max").scalar().alias("axis_x_max"),
         extent.select("y_min").scalar().alias("axis_y_min"),
         extent.select("y_max").scalar().alias("axis_y_max"))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, fresh_dir(spark, label))
+
+
+def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the four stored tables from the raw inputs, with key checks."""
+    ctx = LoadContext(spark, folder)
+    return star.star_schema_build(ctx.raw, _store(spark, "star"), ctx.matcher)
+
+
+def table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the four stored tables with freshly cleaned data; counts as read back."""
+    ctx = LoadContext(spark, folder)
+    store = _store(spark, "refresh")
+    tables = star.build_star_tables(ctx.raw, ctx.matcher).tables
+    star.refresh_tables(store, tables)  # an earlier load exists; the second one replaces it
+    return star.refresh_tables(store, tables)
+
+
+def stored_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared versus stored columns and types of the four tables after a load."""
+    ctx = LoadContext(spark, folder)
+    store = _store(spark, "schema")
+    star.star_schema_build(ctx.raw, store, ctx.matcher)
+    return star.schema_check(store)
+
+
+def report_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored facts, then compute and store the six reports from them."""
+    ctx = LoadContext(spark, folder)
+    store = _store(spark, "reports")
+    star.star_schema_build(ctx.raw, store, ctx.matcher)
+    return star.write_reports(store)
+
+
+def build_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, load the star schema, then store the reports; (name, kind, row_count)."""
+    ctx = LoadContext(spark, folder)
+    store = _store(spark, "build")
+    tables = star.star_schema_build(ctx.raw, store, ctx.matcher)  # raises before any report
+    written = star.write_reports(store)
+    return (tables.select(F.col("table_name").alias("name"), F.lit("table").alias("kind"), "row_count")
+            .unionByName(written.select(F.col("report").alias("name"), F.lit("report").alias("kind"),
+                                        "row_count")))
+
+
+def directory_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the four clean tables as CSV in one folder, then load each by its file stem."""
+    ctx = LoadContext(spark, folder)
+    staging = fresh_dir(spark, "staging")
+    tables = star.build_star_tables(ctx.raw, ctx.matcher).tables
+    for name in star.TABLE_ORDER:
+        write_csv(tables[name], f"{staging}/{name}.csv")
+    store = _store(spark, "loaded")
+    return load_csv_folder(spark, staging, store, STORED_SCHEMAS)
+
+
+def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the clean grievance fact as CSV (skipped if present in mode 'ignore'); read back."""
+    g = LoadContext(spark, folder).grievances
+    target = fresh_dir(spark, "grievances_csv")
+    write_csv(g, target, mode="ignore")   # the folder is new: written
+    write_csv(g, target, mode="ignore")   # the folder exists now: skipped
+    return read_csv_by_position(spark, target, GRIEVANCES_SCHEMA)
+
+
+def weekly_refresh(spark: SparkSession, folder: str, week: dt.date | None = None) -> DataFrame:
+    """Rebuild the stored tables from the data received up to ``week`` (default: the latest
+    extract week) with a summary against the week before."""
+    ctx = LoadContext(spark, folder)
+    return refresh.weekly_refresh(ctx.raw, _store(spark, "weekly"), ctx.matcher, week)
+
+
+def refresh_delta(spark: SparkSession, folder: str, week: dt.date = dt.date(2024, 9, 2)) -> DataFrame:
+    """Rows added and changed in each clean fact by the refresh of ``week``."""
+    ctx = LoadContext(spark, folder)
+    return refresh.refresh_delta(ctx.raw, ctx.matcher, week)
+
+
+def enrollment_incremental_load(spark: SparkSession, folder: str, weeks_per_merge: int = 26) -> DataFrame:
+    """Merge the weekly enrollment extracts into the stored clean table, in week order."""
+    ctx = LoadContext(spark, folder)
+    return refresh.merge_enrollment_weeks(ctx.raw, _store(spark, "incremental"), ctx.matcher,
+                                          weeks_per_merge)
+
+
+def grievance_merge(spark: SparkSession, folder: str, weeks_per_merge: int = 26) -> DataFrame:
+    """Upsert grievance records, week of receipt by week, into the stored clean table."""
+    ctx = LoadContext(spark, folder)
+    return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge"), ctx.matcher,
+                                         weeks_per_merge)

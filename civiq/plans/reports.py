@@ -13,6 +13,8 @@ from civiq.operators.dimensions import ntile_buckets
 
 REPORT_NAMES = ("enrollment_by_gender", "grievances_by_category", "rate_per_thousand",
                 "screen_high_high", "grievances_by_district", "enrollment_by_program")
+# Reports whose rows come in a stated order.
+ORDERED_REPORTS = ("rate_per_thousand", "screen_high_high", "enrollment_by_program")
 
 
 def enrollment_by_gender(enrollments: DataFrame) -> DataFrame:
