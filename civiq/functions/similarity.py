@@ -19,6 +19,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
 def _char(s: Column, pos: Column) -> Column:
@@ -95,7 +96,7 @@ def jaro_winkler_score(a: str, b: str, prefix_weight: float = 0.1,
     return jaro
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def jaro_winkler_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     """Arrow-batched Jaro-Winkler over pairs of columns (null if either side is null).
 
