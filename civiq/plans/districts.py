@@ -62,7 +62,14 @@ class DistrictMatcher:
     @classmethod
     def build(cls, pages: DataFrame, raw_columns: list[tuple[DataFrame, str]],
               threshold: float = MATCH_THRESHOLD) -> "DistrictMatcher":
-        dictionary = materialize(district_dimension(pages))
+        """Dictionary from the list pages; mapping of the given raw (DataFrame, column) pairs."""
+        return cls.from_dictionary(district_dimension(pages), raw_columns, threshold)
+
+    @classmethod
+    def from_dictionary(cls, dictionary: DataFrame, raw_columns: list[tuple[DataFrame, str]],
+                        threshold: float = MATCH_THRESHOLD) -> "DistrictMatcher":
+        """Mapping of the given raw spellings onto a dictionary with (did, name, ord)."""
+        dictionary = materialize(dictionary.select("did", "name", "ord"))
         dictionary_rows = dictionary.count()
         names = distinct_values(raw_columns)
         scores = score_against_dictionary(names, dictionary, dictionary_rows=dictionary_rows)
