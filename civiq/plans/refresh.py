@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,16 @@ def latest_week(raw: RawInputs) -> dt.date:
     return raw.enrollment.agg(F.max("extract_week")).first()[0]
 
 
+def utc_week_start(ts: Column) -> Column:
+    """Monday (UTC) of the week holding the instant ``ts``, whatever the session time zone.
+
+    1970-01-01 was a Thursday, so Monday-based weeks start 3 days after a multiple of 7 days
+    counted from 1969-12-29.
+    """
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
+
+
 def _added(current: DataFrame, previous: DataFrame, keys: Sequence[str]) -> DataFrame:
     return current.join(previous.select(*keys), list(keys), "left_anti")
 
@@ -206,7 +216,7 @@ def merge_grievance_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMa
     applying it again would change nothing anyway, since the maximum is idempotent.
     """
     target = VersionedTable(store, table, GRIEVANCES_SCHEMA)
-    received = raw.grievance.withColumn("week", F.to_date(F.date_trunc("week", F.col("received_at"))))
+    received = raw.grievance.withColumn("week", utc_week_start(F.col("received_at")))
     weeks = pending_weeks(received, "week", target.processed_weeks())
     for chunk in _chunks(weeks, weeks_per_merge):
         records = received.where(F.col("week").isin(chunk)).drop("week")
