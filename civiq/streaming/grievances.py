@@ -61,16 +61,22 @@ class GrievanceStreamState:
 
     # ------------------------------------------------------------ versioned outputs
 
-    def committed(self) -> list[int]:
-        if not self.store.exists("batch_log"):
-            return []
-        return sorted(r[0] for r in self.store.read("batch_log").select("batch_id").collect())
+    def _log(self) -> DataFrame | None:
+        return self.store.read("batch_log") if self.store.exists("batch_log") else None
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def last_committed(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        done = self.committed()
-        if not done:
+        last = self.last_committed()
+        if last is None:
             return None
-        return self.store.read(f"{name}/v={done[-1]}", schema)
+        return self.store.read(f"{name}/v={last}", schema)
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -83,7 +89,7 @@ class GrievanceStreamState:
         return DistrictMatcher(self.dictionary, self.dictionary_rows, mapping, mapping.count())
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return
         spark = records.sparkSession
         self.store.write(f"quarantine/batch={batch_id}", facts.quarantined_dates(records))
@@ -111,6 +117,7 @@ class GrievanceStreamState:
             self._add_counts(WEEKLY_COUNTS, weekly, ["did", "week_start"], batch_id)
         finally:
             clean.unpersist()
+            matcher.mapping.unpersist()
         log = spark.createDataFrame([(batch_id,)], StructType([StructField("batch_id", LongType())]))
         self.store.write("batch_log", log, mode="append")
 
