@@ -97,7 +97,7 @@ def ntile_buckets(df: DataFrame, order: Sequence[Column], buckets: int = 4,
     SQL's NTILE, computed from distributed consecutive numbers instead of a global window.
     """
     numbered = consecutive_numbers(df, order, "__rank")
-    total = numbered.select(F.count(F.lit(1))).scalar()
+    total = df.select(F.count(F.lit(1))).scalar()
     q = F.floor(total / buckets)
     r = total - q * buckets
     rank = F.col("__rank")

@@ -532,3 +532,34 @@ def grievance_merge(spark: SparkSession, folder: str, weeks_per_merge: int = 26)
     ctx = LoadContext(spark, folder)
     return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge"), ctx.matcher,
                                          weeks_per_merge)
+
+
+# ---------------------------------------------------------------- further reports
+
+def resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of clean grievances marked resolved, by year and district."""
+    return reports.resolution_rate(LoadContext(spark, folder).grievances)
+
+
+# Arrival delay classes in days between submission and receipt, as (label, lower bound).
+ARRIVAL_CLASSES = (("same week", 0), ("within 30 days", 7), ("30 to 99 days", 30),
+                   ("100 to 499 days", 100), ("500 days or more", 500))
+
+
+def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw grievance records by submission year and how late they reached the export.
+
+    The delay is the number of whole days from the parsed submission date to the UTC day of
+    receipt; records without a parseable date are left out. This sizes how long a streaming
+    job has to keep accepting late records for a submission year.
+    """
+    dated = facts.with_parsed_dates(read_grievance_raw(spark, folder)).where(F.col("parsed").isNotNull())
+    received_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    delay = F.datediff(received_day, F.to_date("parsed"))
+    label = F.lit(None).cast("string")
+    for name, lower in ARRIVAL_CLASSES:
+        label = F.when(delay >= lower, F.lit(name)).otherwise(label)
+    classed = dated.select(F.year("parsed").cast("int").alias("year"), delay.alias("delay_days"),
+                           F.when(delay < 0, F.lit("before submission")).otherwise(label).alias("delay_class"))
+    return (classed.groupBy("year", "delay_class")
+            .agg(F.count(F.lit(1)).alias("records"), F.max("delay_days").alias("max_delay_days")))

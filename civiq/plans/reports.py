@@ -131,3 +131,14 @@ def report_set(enrollments: DataFrame, grievances: DataFrame) -> dict[str, DataF
         "grievances_by_district": grievances_by_district(grievances),
         "enrollment_by_program": enrollment_by_program(enrollments),
     }
+
+
+def resolution_rate(grievances: DataFrame) -> DataFrame:
+    """Share of grievances marked resolved, by year and district (null ids kept as a group).
+
+    ``resolved`` is the number of grievances whose flag is positive after the collapse.
+    """
+    return (grievances.groupBy("year", "did", "district_name")
+            .agg(F.count(F.lit(1)).alias("grievances"),
+                 F.count(F.when(F.col("resolved") > 0, 1)).alias("resolved"))
+            .withColumn("resolved_share", F.col("resolved") / F.col("grievances")))

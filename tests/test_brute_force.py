@@ -55,3 +55,24 @@ def test_screens(case):
         got = [tuple(r) for r in job(spark, folder).collect()]
         assert [(r[0], r[1], r[3]) for r in got] == [(r[0], r[1], r[3]) for r in expected[name]]
         assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, expected[name]))
+
+
+def test_arrival_lag(spark, data_root):
+    import pandas as pd
+
+    folder = os.path.join(data_root, "sf0.001")
+    raw = pd.read_parquet(os.path.join(folder, "grievance_raw.parquet"))
+    expected = {}
+    for s, received in zip(raw["submission_date"], raw["received_at"]):
+        parsed = brute.parse_date(s)
+        if parsed is None:
+            continue
+        delay = (received.tz_convert("UTC").date() - parsed.date()).days
+        label = next((name for name, lower in reversed(jobs.ARRIVAL_CLASSES) if delay >= lower),
+                     "before submission")
+        key = (parsed.year, label)
+        n, worst = expected.get(key, (0, None))
+        expected[key] = (n + 1, delay if worst is None else max(worst, delay))
+    got = {(r.year, r.delay_class): (r.records, r.max_delay_days)
+           for r in jobs.arrival_lag(spark, folder).collect()}
+    assert got == expected

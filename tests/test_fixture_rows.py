@@ -112,3 +112,12 @@ def test_other_reports(inputs):
         r.enrollment for r in programs if r.year == 2024)
     g5 = reports.grievances_by_district(g).where(F.col("did").isNull()).collect()
     assert [(r.district_name, r.category, r.num_grievances) for r in g5] == [("PURI", "Utilities", 1)]
+
+
+def test_resolution_rate(inputs):
+    _, g, _ = inputs
+    got = {(r.year, r.district_name): (r.grievances, r.resolved, r.resolved_share)
+           for r in reports.resolution_rate(g).collect()}
+    assert got == {(2023, "Khurda"): (2, 1, 0.5), (2023, "Puri"): (1, 0, 0.0),
+                   (2024, "Cuttak"): (3, 0, 0.0), (2024, "PURI"): (1, 1, 1.0),
+                   (2024, "Puri"): (1, 1, 1.0)}
