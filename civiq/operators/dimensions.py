@@ -24,7 +24,8 @@ def position_ids(df: DataFrame, position: str, id_col: str, width: int = ID_WIDT
 
 
 def consecutive_numbers(df: DataFrame, order: Sequence[Column], number_col: str = "n",
-                        partitions: int | None = None, stable: bool = False) -> DataFrame:
+                        partitions: int | None = None, stable: bool = False,
+                        total_col: str | None = None) -> DataFrame:
     """Number the rows 1..N in the total ``order`` (which must be unique), at any size.
 
     A global window would pull every row into one task. Instead the rows are
@@ -34,7 +35,7 @@ def consecutive_numbers(df: DataFrame, order: Sequence[Column], number_col: str
     back. Both uses read the same range exchange (one set of bounds), and a re-run task
     puts every row in the same partition and position, so lost executors change nothing.
     With ``stable=True`` the input is checkpointed first, for inputs that are expensive to
-    recompute.
+    recompute. ``total_col`` adds the total row count, taken from the same partition sizes.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -50,10 +51,13 @@ def consecutive_numbers(df: DataFrame, order: Sequence[Column], number_col: str
     offsets = sizes.withColumn(
         "__offset",
         F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("__part", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
+    offsets = offsets.select("__part", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"),
+                             F.sum("__size").over(Window.partitionBy()).alias("__total"))
     numbered = ranged.join(F.broadcast(offsets), "__part")
-    return numbered.withColumn(number_col, (F.col("__offset") + F.col("__local") + 1).cast("long"))\
-        .drop("__part", "__mono", "__local", "__offset")
+    numbered = numbered.withColumn(number_col, (F.col("__offset") + F.col("__local") + 1).cast("long"))
+    if total_col:
+        numbered = numbered.withColumn(total_col, F.col("__total"))
+    return numbered.drop("__part", "__mono", "__local", "__offset", "__total")
 
 
 def first_seen_dimension(facts: DataFrame, name: str, seen_by: Sequence[str], id_col: str,
@@ -96,12 +100,12 @@ def ntile_buckets(df: DataFrame, order: Sequence[Column], buckets: int = 4,
     3, 3, 2, 2); with fewer rows than buckets, buckets 1 upward get one row each. This is
     SQL's NTILE, computed from distributed consecutive numbers instead of a global window.
     """
-    numbered = consecutive_numbers(df, order, "__rank")
-    total = df.select(F.count(F.lit(1))).scalar()
+    numbered = consecutive_numbers(df, order, "__rank", total_col="__rows")
+    total = F.col("__rows")
     q = F.floor(total / buckets)
     r = total - q * buckets
     rank = F.col("__rank")
     big = r * (q + 1)
     bucket = (F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1)
               .otherwise(r + F.floor((rank - big - 1) / q) + 1))
-    return numbered.withColumn(bucket_col, bucket.cast("int")).drop("__rank")
+    return numbered.withColumn(bucket_col, bucket.cast("int")).drop("__rank", "__rows")

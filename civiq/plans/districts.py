@@ -68,8 +68,12 @@ class DistrictMatcher:
     @classmethod
     def from_dictionary(cls, dictionary: DataFrame, raw_columns: list[tuple[DataFrame, str]],
                         threshold: float = MATCH_THRESHOLD) -> "DistrictMatcher":
-        """Mapping of the given raw spellings onto a dictionary with (did, name, ord)."""
-        dictionary = materialize(dictionary.select("did", "name", "ord"))
+        """Mapping of the given raw spellings onto a dictionary with (did, name, ord).
+
+        The dictionary is a deterministic plan over a few page rows, so it is recomputed where
+        used; the mapping, whose scoring is the expensive part, is checkpointed.
+        """
+        dictionary = dictionary.select("did", "name", "ord")
         dictionary_rows = dictionary.count()
         names = distinct_values(raw_columns)
         scores = score_against_dictionary(names, dictionary, dictionary_rows=dictionary_rows)
