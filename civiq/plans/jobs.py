@@ -21,6 +21,7 @@ from civiq.operators.collapse import drop_null_keys as drop_rows_with_null_keys
 from civiq.operators import analytics
 from civiq.operators.categorize import assign_learned, learn_phrases
 from civiq.operators.dimensions import consecutive_numbers, position_ids
+from civiq.operators.joins import materialize
 from civiq.operators.matching import distinct_values, score_against_dictionary, standardize_column
 from civiq.operators.quality import key_violations, orphans
 from civiq.plans import audit, districts, facts, refresh, reports, star
@@ -412,9 +413,10 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     by rate within the year, and the pooled fit of rate on enrollment with its extent.
     """
     ctx = LoadContext(spark, folder)
-    e6 = reports.enrollment_by_program(ctx.enrollment_core)
-    g5 = reports.grievances_by_district(ctx.grievances)
-    rates = reports.rate_per_thousand(ctx.enrollment_core, ctx.grievances)
+    # The three reports are small aggregates used several times below: compute each once.
+    e6 = materialize(reports.enrollment_by_program(ctx.enrollment_core))
+    g5 = materialize(reports.grievances_by_district(ctx.grievances))
+    rates = materialize(reports.rate_per_thousand(ctx.enrollment_core, ctx.grievances))
     e_sum = analytics.slice_summary(e6, ["year", "district"], "enrollment", "program",
                                     "enrollment", "programs")
     g_sum = analytics.slice_summary(g5.withColumnRenamed("district_name", "district"),
@@ -425,18 +427,18 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     year_mean = rates.groupBy("year").agg(F.avg("grievances_pc").alias("year_mean_rate"))
     fit = analytics.linear_fit(rates, "enrollment", "grievances_pc")
     extent = analytics.padded_extent(rates, "enrollment", "grievances_pc")
+    # The pooled fit and the axis extent are single rows: each one scalar subquery, run once
+    # over the checkpointed rates.
+    fit_row = fit.select(F.struct("slope", "intercept").alias("s")).scalar()
+    extent_row = extent.select(F.struct("x_min", "x_max", "y_min", "y_max").alias("s")).scalar()
     slices = (e_sum.join(g_sum, ["year", "district"], "full")
               .join(r, ["year", "district"], "left")
               .join(year_mean, "year", "left"))
-    # The pooled fit and the axis extent are single values: scalar subqueries, run once.
     return slices.select(
         "*",
-        fit.select("slope").scalar().alias("fit_slope"),
-        fit.select("intercept").scalar().alias("fit_intercept"),
-        extent.select("x_min").scalar().alias("axis_x_min"),
-        extent.select("x_max").scalar().alias("axis_x_max"),
-        extent.select("y_min").scalar().alias("axis_y_min"),
-        extent.select("y_max").scalar().alias("axis_y_max"))
+        fit_row["slope"].alias("fit_slope"), fit_row["intercept"].alias("fit_intercept"),
+        extent_row["x_min"].alias("axis_x_min"), extent_row["x_max"].alias("axis_x_max"),
+        extent_row["y_min"].alias("axis_y_min"), extent_row["y_max"].alias("axis_y_max"))
 
 
 # ---------------------------------------------------------------- stored tables
