@@ -1,22 +1,27 @@
 """Fuzzy standardisation of names against a canonical list.
 
-Only *distinct* raw values are scored, against a dictionary whose size is checked first;
-the resulting raw -> matched mapping is then joined back to the fact rows. Scoring cost is
-therefore (distinct names) x (dictionary size), independent of the number of fact rows.
+Only *distinct* raw values are scored. The canonical list is one published list, so its size
+is checked and it is shipped once to every task as a broadcast variable; each distinct value
+is scored against every entry by an Arrow-batched helper, which returns the scores as an
+array in list order. The best entry, and the raw -> matched mapping, are then read off that
+array with built-in array functions, and the mapping is joined back to the fact rows. Cost
+is (distinct values) x (list size), independent of the number of fact rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from civiq.functions.similarity import jaro_winkler_batch
+from civiq.functions.similarity import jaro_winkler_batch, jaro_winkler_score
 from civiq.operators.joins import lookup_join
 
-# Largest dictionary scored exhaustively with a broadcast; larger ones use a shuffled product.
-MAX_BROADCAST_DICTIONARY = 100_000
+# Largest canonical list scored exhaustively (entries are shipped to every task).
+MAX_DICTIONARY = 100_000
 # Decimals kept on scores before ranking and thresholding, so ties are exact.
 SCORE_DECIMALS = 12
 
@@ -30,40 +35,72 @@ def distinct_values(frames: Iterable[tuple[DataFrame, str]], alias: str = "raw")
     return out.distinct()
 
 
-def score_against_dictionary(names: DataFrame, dictionary: DataFrame, raw: str = "raw",
-                             dictionary_rows: int | None = None) -> DataFrame:
-    """Every (raw name, dictionary entry) pair with its rounded Jaro-Winkler score.
+class DictionaryScorer:
+    """Scores values against a canonical list with columns (ord, did, name).
 
-    ``dictionary`` has columns (ord, did, name). Scoring every pair is the definition of the
-    result; the dictionary side is broadcast only after its row count is checked.
+    The list is read once (after its row count is checked against ``max_entries``) and
+    broadcast to the executors; entries keep their ``ord`` order, which breaks score ties.
     """
-    if dictionary_rows is None:
-        dictionary_rows = dictionary.count()
-    entries = dictionary.select("ord", "did", "name")
-    if dictionary_rows <= MAX_BROADCAST_DICTIONARY:
-        entries = F.broadcast(entries)
-    # Scoring costs CPU, not bytes: spread the distinct names over every core before the
-    # product, since adaptive execution would otherwise coalesce them into one small task.
-    spread = names.select(F.col(raw).alias("raw")).repartition(
-        max(int(names.sparkSession.sparkContext.defaultParallelism), 1))
-    return spread.crossJoin(entries).withColumn("score", score_column(F.col("raw"), F.col("name")))
-
-
-def best_matches(scores: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Per raw name: the best entry (highest score, then earliest ``ord``) and the match.
-
-    ``matched`` is the best name when its score is strictly above ``threshold``, else the raw
-    value unchanged. Nothing is trimmed or case-folded first.
-    """
-    best = (scores.groupBy("raw")
-            .agg(F.min(F.struct((-F.col("score")).alias("neg"), "ord", "did", "name")).alias("b")))
-    return best.select(
-        "raw",
-        F.col("b.name").alias("best"),
-        (-F.col("b.neg")).alias("score"),
-        F.col("b.ord").alias("best_ord"),
-        F.col("b.did").alias("best_did"),
-        F.when(-F.col("b.neg") > threshold, F.col("b.name")).otherwise(F.col("raw")).alias("matched"))
+
+    def __init__(self, dictionary: DataFrame, max_entries: int = MAX_DICTIONARY):
+        rows = dictionary.count()
+        if rows > max_entries:
+            raise ValueError(f"canonical list has {rows} entries; at most {max_entries} are scored "
+                             "exhaustively against every value")
+        entries = dictionary.select("ord", "did", "name").orderBy("ord").collect()
+        self.size = len(entries)
+        self.ords = [int(e["ord"]) for e in entries]
+        self.dids = [e["did"] for e in entries]
+        self.names = [e["name"] for e in entries]
+        self._names = dictionary.sparkSession.sparkContext.broadcast(self.names)
+
+    def _score_udf(self):
+        shipped = self._names
+
+        @F.pandas_udf(ArrayType(DoubleType()))
+        def scores(values: pd.Series) -> pd.Series:
+            entries = shipped.value
+            return pd.Series([None if v is None else [jaro_winkler_score(v, e) for e in entries]
+                              for v in values])
+
+        return scores
+
+    def score_arrays(self, names: DataFrame, raw: str = "raw") -> DataFrame:
+        """(raw, scores): one row per value with its rounded score against every entry."""
+        # Scoring costs CPU, not bytes: spread the values over every core first, since
+        # adaptive execution would otherwise coalesce them into one small task.
+        spread = names.select(F.col(raw).alias("raw")).repartition(
+            max(int(names.sparkSession.sparkContext.defaultParallelism), 1))
+        scores = self._score_udf()(F.col("raw"))
+        return spread.select("raw", F.transform(scores, lambda s: F.round(s, SCORE_DECIMALS)).alias("scores"))
+
+    def _entry(self, values: list, position: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), position)
+
+    def pairs(self, names: DataFrame, raw: str = "raw") -> DataFrame:
+        """(raw, ord, did, name, score): every value with every entry (the full score table)."""
+        exploded = self.score_arrays(names, raw).select(
+            "raw", F.posexplode("scores").alias("pos", "score"))
+        at = F.col("pos") + 1
+        return exploded.select("raw", self._entry(self.ords, at).alias("ord"),
+                               self._entry(self.dids, at).alias("did"),
+                               self._entry(self.names, at).alias("name"), "score")
+
+    def best(self, names: DataFrame, threshold: float, raw: str = "raw") -> DataFrame:
+        """Per value: the best entry (highest score, earliest in the list) and the match.
+
+        ``matched`` is the best name when its score is strictly above ``threshold``, else the
+        value unchanged. Nothing is trimmed or case-folded first.
+        """
+        arrays = self.score_arrays(names, raw)
+        top = F.array_max("scores")
+        at = F.array_position("scores", top).cast("int")
+        best = arrays.select("raw", top.alias("score"), self._entry(self.names, at).alias("best"),
+                             self._entry(self.ords, at).alias("best_ord"),
+                             self._entry(self.dids, at).alias("best_did"))
+        return best.select("raw", "best", "score", "best_ord", "best_did",
+                           F.when(F.col("score") > threshold, F.col("best"))
+                           .otherwise(F.col("raw")).alias("matched"))
 
 
 def standardize_column(df: DataFrame, column: str, mapping: DataFrame,
@@ -82,5 +119,5 @@ def standardize_column(df: DataFrame, column: str, mapping: DataFrame,
 
 
 def score_column(raw: Column, name: Column) -> Column:
-    """Rounded Jaro-Winkler score, as used for ranking candidates."""
+    """Rounded Jaro-Winkler score of two columns, as used for ranking candidates."""
     return F.round(jaro_winkler_batch(raw, name), SCORE_DECIMALS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civiq.operators.dimensions import extend_ordered, position_ids
 from civiq.operators.joins import materialize
-from civiq.operators.matching import best_matches, distinct_values, score_against_dictionary
+from civiq.operators.matching import DictionaryScorer, distinct_values
 from civiq.sources.html import extract_named_lists
 
 # The list section that publishes this state's districts, and the two districts the list
@@ -57,7 +57,8 @@ class DistrictMatcher:
     dictionary: DataFrame
     dictionary_rows: int
     mapping: DataFrame
-    mapping_rows: int
+    mapping_rows: int | None
+    scorer: DictionaryScorer | None = None
 
     @classmethod
     def build(cls, pages: DataFrame, raw_columns: list[tuple[DataFrame, str]],
@@ -74,11 +75,9 @@ class DistrictMatcher:
         used; the mapping, whose scoring is the expensive part, is checkpointed.
         """
         dictionary = dictionary.select("did", "name", "ord")
-        dictionary_rows = dictionary.count()
-        names = distinct_values(raw_columns)
-        scores = score_against_dictionary(names, dictionary, dictionary_rows=dictionary_rows)
-        mapping = materialize(best_matches(scores, threshold))
-        return cls(dictionary, dictionary_rows, mapping, mapping.count())
+        scorer = DictionaryScorer(dictionary)
+        mapping = materialize(scorer.best(distinct_values(raw_columns), threshold))
+        return cls(dictionary, scorer.size, mapping, mapping.count(), scorer)
 
     def did_lookup(self, name_col: str) -> DataFrame:
         """(name_col, did): each listed name once, with its earliest id."""

@@ -22,7 +22,7 @@ from civiq.operators import analytics
 from civiq.operators.categorize import assign_learned, learn_phrases
 from civiq.operators.dimensions import consecutive_numbers, position_ids
 from civiq.operators.joins import materialize
-from civiq.operators.matching import distinct_values, score_against_dictionary, standardize_column
+from civiq.operators.matching import DictionaryScorer, distinct_values, standardize_column
 from civiq.operators.quality import key_violations, orphans
 from civiq.plans import audit, districts, facts, refresh, reports, star
 from civiq.plans.context import LoadContext
@@ -208,11 +208,10 @@ def attach_dimension_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaro_winkler_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw district spelling scored against every dictionary entry."""
-    ctx = LoadContext(spark, folder)
-    names = distinct_values([(ctx.raw.grievance, "district_name"), (ctx.raw.enrollment, "district")])
-    m = ctx.matcher
-    return score_against_dictionary(names, m.dictionary, dictionary_rows=m.dictionary_rows)\
-        .select("raw", "did", "name", "score")
+    raw = LoadContext(spark, folder).raw
+    names = distinct_values([(raw.grievance, "district_name"), (raw.enrollment, "district")])
+    scorer = DictionaryScorer(districts.district_dimension(raw.pages))
+    return scorer.pairs(names).select("raw", "did", "name", "score")
 
 
 def fuzzy_best_match(spark: SparkSession, folder: str) -> DataFrame:

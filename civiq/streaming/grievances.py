@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
-from civiq.operators.matching import best_matches, score_against_dictionary
+from civiq.operators.matching import DictionaryScorer
 from civiq.plans import facts
-from civiq.plans.districts import DistrictMatcher
+from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
 from civiq.plans.schemas import GRIEVANCE_KEYS, GRIEVANCES_SCHEMA
 from civiq.sources.store import TableStore
 
@@ -59,6 +59,9 @@ class GrievanceStreamState:
     dictionary_rows: int
     categories: DataFrame
 
+    def __post_init__(self) -> None:
+        self.scorer = DictionaryScorer(self.dictionary)
+
     # ------------------------------------------------------------ versioned outputs
 
     def _log(self) -> DataFrame | None:
@@ -83,10 +86,10 @@ class GrievanceStreamState:
     def batch_matcher(self, records: DataFrame) -> DistrictMatcher:
         names = (records.where(F.col("district_name").isNotNull())
                  .select(F.col("district_name").alias("raw")).distinct())
-        scores = score_against_dictionary(names, self.dictionary, dictionary_rows=self.dictionary_rows)
-        # A batch's spellings are few; the mapping is cached for the batch's two joins.
-        mapping = best_matches(scores).cache()
-        return DistrictMatcher(self.dictionary, self.dictionary_rows, mapping, mapping.count())
+        # A batch's spellings are few; the mapping is cached for the batch's joins.
+        mapping = self.scorer.best(names, MATCH_THRESHOLD).cache()
+        return DistrictMatcher(self.dictionary, self.dictionary_rows, mapping, mapping.count(),
+                               self.scorer)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         if self.is_committed(batch_id):

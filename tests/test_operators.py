@@ -9,7 +9,8 @@ from civiq.operators.collapse import collapse
 from civiq.operators.dimensions import (consecutive_numbers, extend_ordered, first_seen_dimension,
                                         ntile_buckets)
 from civiq.operators.joins import lookup_join
-from civiq.operators.matching import best_matches, score_against_dictionary
+from civiq.functions.similarity import jaro_winkler_score
+from civiq.operators.matching import DictionaryScorer
 from civiq.operators.quality import count_repeats, key_violations, orphans
 from civiq.sources.html import extract_named_lists
 
@@ -82,16 +83,28 @@ def test_best_match_threshold_ties_and_misses(spark):
     names = spark.createDataFrame([(n,) for n in ["Khordha", "Cuttack", "puri", "PURI", "Baleswar"]],
                                   "raw string")
     got = {r.raw: (r.best, round(r.score, 4), r.matched)
-           for r in best_matches(score_against_dictionary(names, d)).collect()}
+           for r in DictionaryScorer(d).best(names, 0.8).collect()}
     assert got == {"Khordha": ("Khurda", 0.8794, "Khurda"), "Cuttack": ("Cuttak", 0.9714, "Cuttak"),
                    "puri": ("Puri", 0.8333, "Puri"), "PURI": ("Puri", 0.5, "PURI"),
                    "Baleswar": ("Bhubaneswar", 0.8534, "Bhubaneswar")}
     tie = _dictionary(spark, ["NATION_1", "NATION_2"])
     one = spark.createDataFrame([("NATION_x",)], "raw string")
-    r = best_matches(score_against_dictionary(one, tie)).first()
+    r = DictionaryScorer(tie).best(one, 0.8).first()
     assert (r.best, r.score, r.best_did) == ("NATION_1", 0.95, "0001")
 
 
+def test_score_pairs_cover_every_entry(spark):
+    d = _dictionary(spark, ["Khurda", "Puri", "Puri"])
+    names = spark.createDataFrame([("puri",), ("",), ("Khurda",)], "raw string")
+    got = sorted((r.raw, r.did, r.name, r.score) for r in DictionaryScorer(d).pairs(names).collect())
+    entries = [("0001", "Khurda"), ("0002", "Puri"), ("0003", "Puri")]
+    expected = sorted((raw, did, name, round(jaro_winkler_score(raw, name), 12))
+                      for raw in ["puri", "", "Khurda"] for did, name in entries)
+    assert got == expected
+    best = DictionaryScorer(d).best(names, 0.8).where("raw = 'puri'").first()
+    assert (best.best_did, best.matched) == ("0002", "Puri")
+
+
 def test_lookup_join_broadcast_and_salted_agree(spark):
     # A hot key holding most fact rows, plus keys missing from the lookup.
     facts = spark.createDataFrame([("hot", i) for i in range(200)] + [("a", 1), ("zz", 2), (None, 3)],

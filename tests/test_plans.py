@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from civiq.operators.matching import best_matches, distinct_values, score_against_dictionary
+from civiq.operators.matching import DictionaryScorer, distinct_values
 from civiq.plans import facts, reports
 from civiq.plans.context import LoadContext
 from civiq.plans.districts import district_dimension
@@ -33,12 +33,12 @@ def test_fact_plans_have_no_python(ctx):
 
 def test_scoring_runs_above_a_distinct(ctx):
     names = distinct_values([(ctx.raw.grievance, "district_name"), (ctx.raw.enrollment, "district")])
-    scores = score_against_dictionary(names, district_dimension(ctx.raw.pages))
-    plan = _plan(best_matches(scores))
+    plan = _plan(DictionaryScorer(district_dimension(ctx.raw.pages)).best(names, 0.8))
     python_at = plan.index("ArrowEvalPython")
-    # The distinct (an aggregate without functions) sits below the scoring node.
+    # The distinct (an aggregate without functions) sits below the scoring node, and no
+    # join pairs values with entries.
     assert "HashAggregate" in plan[python_at:]
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_raw_scans_read_only_needed_columns(ctx):
