@@ -83,13 +83,15 @@ def extend_ordered(items: DataFrame, extras: Sequence[str], name: str = "name",
     """
     spark = items.sparkSession
     base = items.select(F.col(ord_col).cast("int").alias("ord"), F.col(name).alias("name"),
-                        F.lit("page").alias("source"))
-    last = base.select(F.coalesce(F.max("ord"), F.lit(0))).scalar()
+                        F.lit("page").alias("source"), F.lit(None).cast("int").alias("k"))
     extra_rows = spark.createDataFrame([(i + 1, v) for i, v in enumerate(extras)],
                                        "k int, name string")
-    appended = extra_rows.select((last + F.col("k")).cast("int").alias("ord"), "name",
-                                 F.lit("extra").alias("source"))
-    return base.unionByName(appended)
+    appended = extra_rows.select(F.lit(None).cast("int").alias("ord"), "name",
+                                 F.lit("extra").alias("source"), "k")
+    # The list is one published list (bounded), so a window over all of it is cheap.
+    last = F.coalesce(F.max("ord").over(Window.partitionBy()), F.lit(0))
+    return (base.unionByName(appended)
+            .select(F.coalesce(F.col("ord"), last + F.col("k")).cast("int").alias("ord"), "name", "source"))
 
 
 def ntile_buckets(df: DataFrame, order: Sequence[Column], buckets: int = 4,

@@ -77,19 +77,27 @@ def weekly_refresh(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
     week = week or latest_week(raw)
     current = build_star_tables(snapshot(raw, week), matcher).tables
     previous = build_star_tables(snapshot(raw, week - dt.timedelta(days=7)), matcher).tables
-    spark = store.spark
     parts = []
     for name in TABLE_ORDER:
         keys = PRIMARY_KEYS[name]
-        parts.append(spark.range(1).select(
-            F.lit(name).alias("table_name"),
-            previous[name].select(F.count(F.lit(1))).scalar().alias("rows_before"),
-            current[name].select(F.count(F.lit(1))).scalar().alias("rows_after"),
-            _added(current[name], previous[name], keys).select(F.count(F.lit(1))).scalar()
-            .alias("rows_added")))
+        none = F.lit(None).cast("long")
+        parts += [
+            previous[name].agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), F.col("n").alias("rows_before"),
+                none.alias("rows_after"), none.alias("rows_added")),
+            current[name].agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), none.alias("rows_before"),
+                F.col("n").alias("rows_after"), none.alias("rows_added")),
+            _added(current[name], previous[name], keys).agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), none.alias("rows_before"), none.alias("rows_after"),
+                F.col("n").alias("rows_added")),
+        ]
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)
+    summary = summary.groupBy("table_name").agg(
+        F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"),
+        F.max("rows_added").alias("rows_added"))
     summary = materialize(summary)
     refresh_tables(store, current)
     return summary
