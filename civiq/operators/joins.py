@@ -13,16 +13,21 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_SALTS = 32
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a (small or medium) intermediate result by a reliable checkpoint.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the session's shared checkpoint folder and
+    return that table, cutting the lineage.
 
-    The checkpoint is written to the session's shared checkpoint folder, so a lost executor
+    A written table is computed by a single job (an eager ``checkpoint()`` of an unpersisted
+    plan computes it twice: once to count, once to write), it keeps column pruning and
+    filter pushdown for later reads, and its size is known to the planner. A lost executor
     never forces the upstream stages to run again.
     """
-    from civiq.session import checkpoint_dir
+    from civiq.session import fresh_dir
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left",

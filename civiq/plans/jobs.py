@@ -412,10 +412,13 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     by rate within the year, and the pooled fit of rate on enrollment with its extent.
     """
     ctx = LoadContext(spark, folder)
-    # The three reports are small aggregates used several times below: compute each once.
-    e6 = materialize(reports.enrollment_by_program(ctx.enrollment_core))
-    g5 = materialize(reports.grievances_by_district(ctx.grievances))
-    rates = materialize(reports.rate_per_thousand(ctx.enrollment_core, ctx.grievances))
+    # Every number below derives from the two clean facts: clean each once, then read the
+    # checkpoints for the reports, rankings, means and the pooled fit.
+    enrollments = materialize(ctx.enrollment_core)
+    grievances = materialize(ctx.grievances)
+    e6 = reports.enrollment_by_program(enrollments)
+    g5 = reports.grievances_by_district(grievances)
+    rates = reports.rate_per_thousand(enrollments, grievances)
     e_sum = analytics.slice_summary(e6, ["year", "district"], "enrollment", "program",
                                     "enrollment", "programs")
     g_sum = analytics.slice_summary(g5.withColumnRenamed("district_name", "district"),
@@ -426,8 +429,7 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     year_mean = rates.groupBy("year").agg(F.avg("grievances_pc").alias("year_mean_rate"))
     fit = analytics.linear_fit(rates, "enrollment", "grievances_pc")
     extent = analytics.padded_extent(rates, "enrollment", "grievances_pc")
-    # The pooled fit and the axis extent are single rows: each one scalar subquery, run once
-    # over the checkpointed rates.
+    # The pooled fit and the axis extent are single rows: each one scalar subquery, run once.
     fit_row = fit.select(F.struct("slope", "intercept").alias("s")).scalar()
     extent_row = extent.select(F.struct("x_min", "x_max", "y_min", "y_max").alias("s")).scalar()
     slices = (e_sum.join(g_sum, ["year", "district"], "full")
