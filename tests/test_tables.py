@@ -78,3 +78,31 @@ def test_quarantine_and_clean_never_overlap(spark, folder):
     dates = jobs.parse_mixed_dates(spark, folder).where(~F.col("ok")).select("raw")
     assert q.select("submission_date").distinct().join(
         dates, q["submission_date"] == dates["raw"], "left_anti").count() == 0
+
+
+def test_approximate_counts_within_bounds(spark, folder):
+    approx = {(r.year, r.did): r.institutes for r in jobs.approx_distinct_institutes(spark, folder).collect()}
+    e = jobs.clean_enrollments(spark, folder).where(F.col("did").isNotNull())
+    exact = {(r.year, r.did): r.n for r in
+             e.groupBy("year", "did").agg(F.count_distinct("institute_name").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
+    assert sum(err <= 0.05 for err in errors) >= 0.95 * len(errors)
+    assert max(errors) <= 0.15
+
+
+def test_approximate_quartiles_within_bounds(spark, folder):
+    import math
+
+    e = jobs.clean_enrollments(spark, folder)
+    totals = {}
+    for r in e.groupBy("year", "iid").agg(F.sum("enrolled").alias("t")).collect():
+        totals.setdefault(r.year, []).append(r.t)
+    for r in jobs.approx_enrollment_percentiles(spark, folder).collect():
+        values = sorted(totals[r.year])
+        n = len(values)
+        assert r.institutes == n
+        for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
