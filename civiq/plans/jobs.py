@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civiq.functions.dates import parse_mixed_timestamp
 from civiq.functions.formatting import fixed_decimals, thousands_label
 from civiq.functions.numbers import coerce_number
-from civiq.functions.text import clean_label
+from civiq.functions.text import clean_label, strip_space
 from civiq.operators.collapse import collapse
 from civiq.operators.collapse import drop_null_keys as drop_rows_with_null_keys
 from civiq.operators import analytics
@@ -398,7 +398,7 @@ def categorize_unmapped_text(spark: SparkSession, folder: str) -> DataFrame:
                 .select(F.col("grievance_text").alias("text"), F.col("category").alias("label"),
                         "rows"))
     phrases = learn_phrases(training, "text", "label", weight="rows")
-    unmapped = (labelled.where(~F.col("mapped") & (F.trim(F.col("grievance_text")) != ""))
+    unmapped = (labelled.where(~F.col("mapped") & (strip_space(F.col("grievance_text")) != ""))
                 .select("grievance_text"))
     return assign_learned(unmapped, phrases, "grievance_text", "category")\
         .select("grievance_text", "category")

@@ -109,7 +109,8 @@ def number(v) -> float:
     return float(v) if NUMBER.fullmatch(v) else 0.0
 
 
-def build(folder: str):
+def prepare(folder: str) -> dict:
+    """Canonical names, their ids and the match of every raw spelling."""
     pages = pd.read_parquet(os.path.join(folder, "district_pages.parquet"))
     pages = pages.sort_values(["fetched_at", "page_id"], ascending=False)
     names = next(lists["velantra"] for lists in (named_lists(h) for h in pages["html"])
@@ -122,13 +123,20 @@ def build(folder: str):
     def best(raw):
         scores = [round(jaro_winkler(raw, n), 12) for n in names]
         top = max(scores)
-        return names[scores.index(top)] if top > 0.8 else raw
+        return (names[scores.index(top)] if top > 0.8 else raw), names[scores.index(top)], top
 
     e = pd.read_parquet(os.path.join(folder, "enrollment_raw.parquet"))
     g = pd.read_parquet(os.path.join(folder, "grievance_raw.parquet"))
-    cats = pd.read_parquet(os.path.join(folder, "grievance_categories.parquet"))
     spellings = set(e["district"].dropna()) | set(g["district_name"].dropna())
-    match = {s: best(s) for s in spellings}
+    scored = {s: best(s) for s in spellings}
+    return {"names": names, "did": did, "match": {s: v[0] for s, v in scored.items()},
+            "best": {s: (v[1], v[2]) for s, v in scored.items()}, "e": e, "g": g}
+
+
+def build(folder: str):
+    ctx = prepare(folder)
+    did, match, e, g = ctx["did"], ctx["match"], ctx["e"], ctx["g"]
+    cats = pd.read_parquet(os.path.join(folder, "grievance_categories.parquet"))
 
     e = e.astype(object).where(e.notna(), None)
     for c in ["district", "institute_name", "program", "gender", "enrolled"]:
