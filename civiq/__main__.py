@@ -19,12 +19,14 @@ from civiq.sources.csv import write_csv
 
 
 def job_names() -> list[str]:
+    """Every job of ``civiq.plans.jobs`` taking (spark, folder)."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"])
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m civiq", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the raw Parquet tables")

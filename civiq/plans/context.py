@@ -25,6 +25,7 @@ class LoadContext:
 
     @cached_property
     def matcher(self) -> DistrictMatcher:
+        """District list and the mapping of every raw spelling of both inputs."""
         return facts.build_matcher(self.raw)
 
     @cached_property
@@ -34,8 +35,10 @@ class LoadContext:
 
     @cached_property
     def enrollment_build(self) -> facts.EnrollmentBuild:
+        """Clean enrollment fact with institute ids, and the institute dimension."""
         return facts.clean_enrollments(self.raw.enrollment, self.matcher)
 
     @cached_property
     def grievances(self) -> DataFrame:
+        """Clean grievance fact."""
         return facts.clean_grievances(self.raw.grievance, self.raw.categories, self.matcher)

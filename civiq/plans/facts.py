@@ -62,6 +62,8 @@ def attach_institute_ids(core: DataFrame, institutes: DataFrame) -> DataFrame:
 
 @dataclass
 class EnrollmentBuild:
+    """The clean enrollment fact and the institute dimension its ids come from."""
+
     fact: DataFrame
     institutes: DataFrame
 

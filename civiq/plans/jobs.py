@@ -60,41 +60,50 @@ def clean_grievances(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def enrollment_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1: total enrollment of the clean enrollment fact by year and gender."""
     return reports.enrollment_by_gender(LoadContext(spark, folder).enrollment_core)
 
 
 def grievances_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2: clean grievances with a text, by year and category."""
     return reports.grievances_by_category(LoadContext(spark, folder).grievances)
 
 
 def rate_per_thousand(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3: grievances per 1,000 enrolled students by district and year, ordered."""
     ctx = LoadContext(spark, folder)
     return reports.rate_per_thousand(ctx.enrollment_core, ctx.grievances)
 
 
 def screen_high_high(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4 as computed: top half by mean yearly enrollment and by grievances."""
     ctx = LoadContext(spark, folder)
     return reports.screen_high_high(ctx.enrollment_core, ctx.grievances)
 
 
 def screen_high_low(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4 as titled: top half by mean yearly enrollment, bottom half by grievances."""
     ctx = LoadContext(spark, folder)
     return reports.screen_high_low(ctx.enrollment_core, ctx.grievances)
 
 
 def grievances_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 5: grievance counts by year, district id, district name and category."""
     return reports.grievances_by_district(LoadContext(spark, folder).grievances)
 
 
 def enrollment_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 6: enrollment by year, district and program, newest year and smallest first."""
     return reports.enrollment_by_program(LoadContext(spark, folder).enrollment_core)
 
 
 def mean_of_period_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of yearly enrollment totals per district, over the years with rows."""
     return reports.mean_of_period_totals(LoadContext(spark, folder).enrollment_core)
 
 
 def quantile_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartile of each district by mean yearly enrollment, with a fixed tie-break."""
     return reports.enrollment_quartiles(LoadContext(spark, folder).enrollment_core)
 
 

@@ -136,15 +136,18 @@ class VersionedTable:
         self.log_name = f"{name}_log"
 
     def log(self) -> DataFrame | None:
+        """The log of (week, version) rows, or None before the first merge."""
         if not self.store.exists(self.log_name):
             return None
         return self.store.read(self.log_name)
 
     def processed_weeks(self) -> set[dt.date]:
+        """Weeks already merged (one value per week, read back to the driver)."""
         log = self.log()
         return set() if log is None else {r[0] for r in log.select("week").distinct().collect()}
 
     def current(self) -> DataFrame | None:
+        """The latest logged version of the table, or None before the first merge."""
         log = self.log()
         if log is None:
             return None
@@ -152,10 +155,12 @@ class VersionedTable:
         return self.store.read(f"{self.name}/v={version}", self.schema)
 
     def next_version(self) -> int:
+        """Number of the version the next merge writes."""
         log = self.log()
         return 1 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
 
     def commit(self, df: DataFrame, weeks: Sequence[dt.date], partition_by: Sequence[str]) -> None:
+        """Write ``df`` as the next version, then log ``weeks`` as merged into it."""
         version = self.next_version()
         self.store.write(f"{self.name}/v={version}", df, partition_by)
         entries = self.store.spark.createDataFrame([(w, version) for w in weeks],

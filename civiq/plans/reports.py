@@ -30,11 +30,13 @@ def grievances_by_category(grievances: DataFrame) -> DataFrame:
 
 
 def enrollment_per_district_year(enrollments: DataFrame) -> DataFrame:
+    """Total enrollment per (year, did, district)."""
     return (enrollments.groupBy("year", "did", "district")
             .agg(F.sum("enrolled").cast("double").alias("enrollment")))
 
 
 def grievances_per_district_year(grievances: DataFrame) -> DataFrame:
+    """Grievances with a text per (year, did, district_name)."""
     return (grievances.groupBy("year", "did", "district_name")
             .agg(F.count("grievance_text").alias("num_grievances")))
 

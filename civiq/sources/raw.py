@@ -36,18 +36,22 @@ class RawInputs:
 
 
 def read_enrollment_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw enrollment lines (one row per weekly extract line)."""
     return read_parquet_table(spark, folder, "enrollment_raw", ENROLLMENT_RAW_COLUMNS)
 
 
 def read_grievance_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw grievance records as exported, with their arrival time."""
     return read_parquet_table(spark, folder, "grievance_raw", GRIEVANCE_RAW_COLUMNS)
 
 
 def read_district_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched HTML pages that publish district lists."""
     return read_parquet_table(spark, folder, "district_pages", PAGE_COLUMNS)
 
 
 def read_grievance_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact grievance sentence to category mapping."""
     return read_parquet_table(spark, folder, "grievance_categories", CATEGORY_COLUMNS)
 
 

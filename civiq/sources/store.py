@@ -20,22 +20,26 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Folder of the table ``name``."""
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               mode: str = "overwrite") -> None:
+        """Write ``df`` as table ``name``, replacing it unless another ``mode`` is given."""
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read table ``name``; with ``schema``, its columns by name, cast, in declared order."""
         df = self.spark.read.parquet(self.path(name))
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
     def exists(self, name: str) -> bool:
+        """Whether table ``name`` has been written (file-system metadata only)."""
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

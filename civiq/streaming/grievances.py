@@ -68,14 +68,17 @@ class GrievanceStreamState:
         return self.store.read("batch_log") if self.store.exists("batch_log") else None
 
     def is_committed(self, batch_id: int) -> bool:
+        """Whether every output of micro-batch ``batch_id`` is written and logged."""
         log = self._log()
         return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
     def last_committed(self) -> int | None:
+        """Id of the latest fully written micro-batch, or None."""
         log = self._log()
         return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The latest committed version of output ``name``."""
         last = self.last_committed()
         if last is None:
             return None
@@ -84,6 +87,7 @@ class GrievanceStreamState:
     # ------------------------------------------------------------ one micro-batch
 
     def batch_matcher(self, records: DataFrame) -> DistrictMatcher:
+        """District mapping for the distinct spellings of one micro-batch."""
         names = (records.where(F.col("district_name").isNotNull())
                  .select(F.col("district_name").alias("raw")).distinct())
         # A batch's spellings are few; the mapping is cached for the batch's joins.
@@ -92,6 +96,7 @@ class GrievanceStreamState:
                                self.scorer)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch (the ``foreachBatch`` function); see the module docstring."""
         if self.is_committed(batch_id):
             return
         spark = records.sparkSession
