@@ -159,3 +159,11 @@ def test_analytics_helpers(spark):
     counts = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, n long")
     assert [tuple(r) for r in top_k(counts, "k", "n", 3).orderBy("rank").collect()] == [
         ("c", 9, 1), ("a", 5, 2), ("b", 5, 3)]
+
+
+def test_html_lists_quotes_and_case(spark):
+    # A made-up page with upper-case tags, a single-quoted name and an item without text.
+    html = "<A NAME='three'></A><UL><LI>One</LI><LI><b>bold only</b></LI><LI>Two - </LI></UL>"
+    pages = spark.createDataFrame([(7, html)], "page_id long, html string")
+    got = [tuple(r) for r in extract_named_lists(pages).orderBy("ord").collect()]
+    assert got == [(7, "three", 1, "One"), (7, "three", 2, "Two")]
