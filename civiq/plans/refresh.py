@@ -3,10 +3,11 @@
 A snapshot at week W (a Monday) holds the enrollment lines delivered by extracts up to W and
 the grievance records received before W + 7 days (UTC).
 
-Incremental merges keep the stored table as numbered versions under one folder plus a log
-table of processed weeks. A merge reads the latest logged version, writes a new version and
-only then appends its weeks to the log, so a merge that fails leaves the log untouched and
-a restart repeats exactly the unlogged weeks.
+The enrollment merge adds counts, which must happen exactly once per week: the stored table
+is kept as numbered versions plus a log of processed weeks, and a merge writes a new version
+before logging its weeks, so a failed merge leaves the log untouched and a restart repeats
+exactly the unlogged weeks. The grievance merge keeps the larger resolved flag, which is
+idempotent: it replaces only the year partitions a week touches.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from civiq.plans.schemas import (ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA, GRIEVANCE_
                                  GRIEVANCES_SCHEMA, PRIMARY_KEYS)
 from civiq.plans.star import TABLE_ORDER, build_star_tables, refresh_tables
 from civiq.sources.raw import RawInputs
-from civiq.sources.store import TableStore
+from civiq.sources.store import PartitionedTable, TableStore
 
 
 def week_end(week: dt.date) -> dt.datetime:
@@ -219,26 +220,51 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
     return target.current()
 
 
+class WeekLog:
+    """Append-only log of the weeks merged into a table."""
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+
+    def processed(self) -> set[dt.date]:
+        """Weeks already merged (one value per week, read back to the driver)."""
+        if not self.store.exists(self.name):
+            return set()
+        return {r[0] for r in self.store.read(self.name).select("week").distinct().collect()}
+
+    def append(self, weeks: Sequence[dt.date]) -> None:
+        """Record ``weeks`` as merged."""
+        entries = self.store.spark.createDataFrame([(w,) for w in weeks], "week date")
+        self.store.write(self.name, entries, mode="append")
+
+
 def merge_grievance_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
                           weeks_per_merge: int = 1, table: str = "grievances") -> DataFrame:
-    """Merge grievance records, by the Monday-starting week they were received, into the
-    stored clean grievance table.
+    """Merge grievance records, by the Monday-starting week (UTC) they were received, into
+    the stored clean grievance table.
 
     Each week's records are cleaned (bad dates set aside) and merged by key: new keys insert
-    and existing keys keep the larger resolved flag. A week already in the log is skipped;
-    applying it again would change nothing anyway, since the maximum is idempotent.
+    and existing keys keep the larger resolved flag. Only the year partitions that the
+    week's records fall in are read and replaced. Merged weeks are logged and skipped on a
+    restart; a week merged again would change nothing anyway, since the maximum is
+    idempotent.
     """
-    target = VersionedTable(store, table, GRIEVANCES_SCHEMA)
+    target = PartitionedTable(store, table, GRIEVANCES_SCHEMA, ("year",))
+    log = WeekLog(store, f"{table}_log")
     received = raw.grievance.withColumn("week", utc_week_start(F.col("received_at")))
-    weeks = pending_weeks(received, "week", target.processed_weeks())
+    weeks = pending_weeks(received, "week", log.processed())
     for chunk in _chunks(weeks, weeks_per_merge):
         records = received.where(F.col("week").isin(chunk)).drop("week")
-        store.write("grievance_quarantine", facts.quarantined_dates(records), mode="append")
+        store.write(f"grievance_quarantine/from={chunk[0]}", facts.quarantined_dates(records))
         batch = facts.clean_grievances(records, raw.categories, matcher)
-        state = target.current()
-        merged = batch if state is None else (
-            state.unionByName(batch).groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
-            .agg(F.max("resolved").alias("resolved")))
-        target.commit(merged.select(*GRIEVANCES_SCHEMA.fieldNames()), chunk, ("year",))
-    return target.current()
-
+        # The submission years of the chunk: a handful of values, read back to the driver.
+        years = [r[0] for r in batch.select("year").distinct().collect()]
+        if years:
+            current = target.read(F.col("year").isin(years))
+            merged = batch if current is None else (
+                current.unionByName(batch).groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
+                .agg(F.max("resolved").alias("resolved")))
+            target.replace_partitions(merged)
+        log.append(chunk)
+    return target.read()

@@ -44,3 +44,38 @@ class TableStore:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
+
+
+class PartitionedTable:
+    """A stored table partitioned by some columns, updated by replacing whole partitions.
+
+    ``replace_partitions`` first writes the new content of the touched partitions to a fresh
+    folder in the shared checkpoint folder, then writes it over the table with dynamic
+    partition overwrite, so only those partitions are rewritten and the table is never read
+    and overwritten by the same job. Replacing partitions with the same content again changes
+    nothing, which makes replays of a merge harmless.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: StructType, partition_by: Sequence[str]):
+        self.store = store
+        self.name = name
+        self.schema = schema
+        self.partition_by = tuple(partition_by)
+
+    def exists(self) -> bool:
+        return self.store.exists(self.name)
+
+    def read(self, where=None) -> DataFrame | None:
+        """The table (pruned to partitions matching ``where`` when given), or None if unwritten."""
+        if not self.exists():
+            return None
+        df = self.store.read(self.name, self.schema)
+        return df if where is None else df.where(where)
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Make ``df`` the complete content of every partition it holds rows for."""
+        from civiq.operators.joins import materialize
+
+        staged = materialize(df.select(*self.schema.fieldNames()), f"{self.name}-staged")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.store.path(self.name)))

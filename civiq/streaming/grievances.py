@@ -5,34 +5,37 @@ Raw grievance records arrive as files; each micro-batch is handled by ``foreachB
 1. records whose non-null submission date does not parse are written aside;
 2. the batch is cleaned exactly like the batch job (dates, year, standardised districts,
    keys, resolved flag, collapse, ``did``, category); the batch's *distinct* district
-   spellings are scored against the dictionary, so spellings never seen before are handled;
-3. the clean rows are merged into the stored fact by key (new keys insert, existing keys
-   keep the larger resolved flag);
-4. only keys new to the fact add to the live counts (grievances by year and category, and
-   by district and submission week), so a re-sent record changes no count and a record
-   received months late still updates its own year and week.
-
-Every stored output is written as a new version named by the batch id, and the batch id is
-logged only after all outputs are written. A batch that was already logged is skipped, and
-a batch that failed half-way is redone from the previous versions, so a restart after a
-stop neither loses nor double counts records. Progress through the source is kept in the
-stream's checkpoint folder.
+   spellings are scored against the district list, so spellings never seen before are
+   handled;
+3. the stored fact's partitions for the submission years in the batch are merged with the
+   clean rows by key (new keys insert, existing keys keep the larger resolved flag) and
+   replaced; other years are not touched;
+4. the counts (grievances by year and category, and by district and submission week) of
+   those years are recounted from the merged fact partitions and replaced, so a re-sent
+   record changes no count and a record received months late still updates its own year
+   and week.
+
+Every step replaces whole partitions with content computed from the stored fact and the
+batch, so running a batch again gives the same tables: a restart after a stop, which
+replays the last unfinished batch, neither loses nor double counts records. Progress
+through the source is kept in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from civiq.operators.matching import DictionaryScorer
 from civiq.plans import facts
 from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
 from civiq.plans.schemas import GRIEVANCE_KEYS, GRIEVANCES_SCHEMA
-from civiq.sources.store import TableStore
+from civiq.sources.store import PartitionedTable, TableStore
 
 GRIEVANCE_RAW_SCHEMA = StructType([
     StructField("district_name", StringType()), StructField("submission_date", StringType()),
@@ -43,6 +46,15 @@ CATEGORY_COUNTS = "grievances_by_category"
 WEEKLY_COUNTS = "weekly_district_counts"
 FACT = "grievances"
 
+CATEGORY_COUNTS_SCHEMA = StructType([
+    StructField("year", IntegerType()), StructField("category", StringType()),
+    StructField("num_grievances", LongType())])
+# Weekly counts are kept per submission year as well, so a year's partition can be recounted
+# on its own; the monitoring feed sums a week over the years it spans.
+WEEKLY_COUNTS_SCHEMA = StructType([
+    StructField("did", StringType()), StructField("week_start", DateType()),
+    StructField("num_grievances", LongType()), StructField("year", IntegerType())])
+
 
 def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Raw grievance records from Parquet files dropped into ``landing``."""
@@ -50,6 +62,8 @@ def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
+
+
 @dataclass
 class GrievanceStreamState:
     """The stored outputs of the grievance stream and the static lookups it uses."""
@@ -58,31 +72,30 @@ class GrievanceStreamState:
     dictionary: DataFrame
     dictionary_rows: int
     categories: DataFrame
+    scorer: DictionaryScorer = field(init=False)
 
     def __post_init__(self) -> None:
         self.scorer = DictionaryScorer(self.dictionary)
+        self.fact = PartitionedTable(self.store, FACT, GRIEVANCES_SCHEMA, ("year",))
+        self.by_category = PartitionedTable(self.store, CATEGORY_COUNTS, CATEGORY_COUNTS_SCHEMA, ("year",))
+        self.weekly = PartitionedTable(self.store, WEEKLY_COUNTS, WEEKLY_COUNTS_SCHEMA, ("year",))
 
-    # ------------------------------------------------------------ versioned outputs
-
-    def _log(self) -> DataFrame | None:
-        return self.store.read("batch_log") if self.store.exists("batch_log") else None
+    # ------------------------------------------------------------ outputs
 
-    def is_committed(self, batch_id: int) -> bool:
-        """Whether every output of micro-batch ``batch_id`` is written and logged."""
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+    def clean_fact(self) -> DataFrame | None:
+        """The stored clean grievance fact."""
+        return self.fact.read()
 
-    def last_committed(self) -> int | None:
-        """Id of the latest fully written micro-batch, or None."""
-        log = self._log()
-        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+    def category_counts(self) -> DataFrame | None:
+        """Report 2 kept current: (year, category, num_grievances)."""
+        df = self.by_category.read()
+        return None if df is None else df.select("year", "category", "num_grievances")
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The latest committed version of output ``name``."""
-        last = self.last_committed()
-        if last is None:
-            return None
-        return self.store.read(f"{name}/v={last}", schema)
+    def weekly_counts(self) -> DataFrame | None:
+        """Monitoring feed: (did, week_start, num_grievances) over all submission years."""
+        df = self.weekly.read()
+        return None if df is None else (df.groupBy("did", "week_start")
+                                        .agg(F.sum("num_grievances").alias("num_grievances")))
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -97,44 +110,32 @@ class GrievanceStreamState:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function); see the module docstring."""
-        if self.is_committed(batch_id):
-            return
-        spark = records.sparkSession
         self.store.write(f"quarantine/batch={batch_id}", facts.quarantined_dates(records))
         matcher = self.batch_matcher(records)
         clean = facts.clean_grievances(records, self.categories, matcher).cache()
         try:
-            current = self.read(FACT, GRIEVANCES_SCHEMA)
-            if current is None:
-                merged, new_rows = clean, clean
-            else:
-                old = current.select(*GRIEVANCE_KEYS, F.col("resolved").alias("__old"))
-                joined = clean.join(old, list(GRIEVANCE_KEYS), "left")
-                new_rows = joined.where(F.col("__old").isNull()).drop("__old")
-                merged = (current.unionByName(clean)
-                          .groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
-                          .agg(F.max("resolved").alias("resolved"))
-                          .select(*GRIEVANCES_SCHEMA.fieldNames()))
-            self.store.write(f"{FACT}/v={batch_id}", merged, ("year",))
-            by_category = (new_rows.where(F.col("grievance_text").isNotNull())
-                           .groupBy("year", "category").agg(F.count(F.lit(1)).alias("num_grievances")))
-            self._add_counts(CATEGORY_COUNTS, by_category, ["year", "category"], batch_id)
-            weekly = (new_rows.where(F.col("did").isNotNull())
-                      .groupBy("did", F.to_date(F.date_trunc("week", "submission_date")).alias("week_start"))
-                      .agg(F.count(F.lit(1)).alias("num_grievances")))
-            self._add_counts(WEEKLY_COUNTS, weekly, ["did", "week_start"], batch_id)
+            # The submission years of one batch: a handful of values, read back to the driver.
+            years = [r[0] for r in clean.select("year").distinct().collect()]
+            if not years:
+                return
+            touched = F.col("year").isin(years)
+            current = self.fact.read(touched)
+            merged = clean if current is None else (
+                current.unionByName(clean)
+                .groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
+                .agg(F.max("resolved").alias("resolved")))
+            self.fact.replace_partitions(merged)
+            fact_now = self.fact.read(touched)
+            self.by_category.replace_partitions(
+                fact_now.where(F.col("grievance_text").isNotNull())
+                .groupBy("year", "category").agg(F.count(F.lit(1)).alias("num_grievances")))
+            self.weekly.replace_partitions(
+                fact_now.where(F.col("did").isNotNull())
+                .groupBy("year", "did", F.to_date(F.date_trunc("week", "submission_date")).alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("num_grievances")))
         finally:
             clean.unpersist()
             matcher.mapping.unpersist()
-        log = spark.createDataFrame([(batch_id,)], StructType([StructField("batch_id", LongType())]))
-        self.store.write("batch_log", log, mode="append")
-
-    def _add_counts(self, name: str, delta: DataFrame, keys: list[str], batch_id: int) -> None:
-        current = self.read(name)
-        total = delta if current is None else (
-            current.unionByName(delta).groupBy(*keys)
-            .agg(F.sum("num_grievances").alias("num_grievances")))
-        self.store.write(f"{name}/v={batch_id}", total)
 
 
 def start_grievance_stream(records: DataFrame, state: GrievanceStreamState, checkpoint: str,
