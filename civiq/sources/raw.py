@@ -35,14 +35,30 @@ class RawInputs:
     categories: DataFrame
 
 
+def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over every core when its scan has fewer partitions than cores.
+
+    Per-row cleaning (date patterns, number coercion) is CPU work; a raw table delivered as a
+    few unsplittable files would otherwise run it in a few tasks. Inputs that already come
+    in at least as many partitions as there are cores are returned unchanged, so large
+    inputs are never shuffled for this.
+    """
+    cores = int(df.sparkSession.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_enrollment_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw enrollment lines (one row per weekly extract line)."""
-    return read_parquet_table(spark, folder, "enrollment_raw", ENROLLMENT_RAW_COLUMNS)
+    return spread_if_underpartitioned(
+        read_parquet_table(spark, folder, "enrollment_raw", ENROLLMENT_RAW_COLUMNS))
 
 
 def read_grievance_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw grievance records as exported, with their arrival time."""
-    return read_parquet_table(spark, folder, "grievance_raw", GRIEVANCE_RAW_COLUMNS)
+    return spread_if_underpartitioned(
+        read_parquet_table(spark, folder, "grievance_raw", GRIEVANCE_RAW_COLUMNS))
 
 
 def read_district_pages(spark: SparkSession, folder: str) -> DataFrame:
