@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from civiq.functions.dates import parse_mixed_timestamp
 from civiq.functions.numbers import is_number_like
+from civiq.functions.text import strip_space
+from civiq.operators.clustering import connected_components, similarity_links
 from civiq.operators.joins import lookup_join
 from civiq.operators.quality import count_repeats, rule_counts
 from civiq.plans import facts
@@ -105,3 +107,27 @@ def raw_row_validation(raw: RawInputs, matcher: DistrictMatcher) -> DataFrame:
     repeats = e_repeats.unionByName(g_repeats).join(totals, "source")
     return (e_counts.unionByName(g_counts).unionByName(repeats)
             .select("source", "rule", F.col("bad_rows").cast("long"), F.col("total_rows").cast("long")))
+
+
+# Links between unmatched spellings need a Jaro-Winkler score above this.
+VARIANT_LINK_THRESHOLD = 0.9
+
+
+def variant_clusters(raw: RawInputs, matcher: DistrictMatcher) -> DataFrame:
+    """(raw, cluster, size, rows): unmatched spellings grouped by mutual similarity.
+
+    A spelling's key is the value with Unicode white space trimmed and lower-cased; empty
+    keys are left out. Keys are linked when their score is above 0.9 and clusters are the
+    connected components (chains included), named by their smallest key.
+    """
+    unmatched = unmatched_districts(raw, matcher)
+    per_raw = unmatched.groupBy("raw").agg(F.sum("rows").alias("rows"))
+    keyed = per_raw.withColumn("key", F.lower(strip_space(F.col("raw")))).where(F.col("key") != "")
+    keys = keyed.select("key").distinct()
+    links = similarity_links(keys, "key", VARIANT_LINK_THRESHOLD)
+    components = connected_components(keys, "key", links)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    clustered = (keyed.join(components, keyed["key"] == components["value"])
+                 .join(sizes, "component"))
+    return clustered.select("raw", F.col("component").alias("cluster"),
+                            F.col("size").cast("long"), F.col("rows").cast("long"))

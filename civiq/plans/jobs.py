@@ -391,6 +391,12 @@ def name_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.name_variant_audit(ctx.raw, ctx.matcher)
 
 
+def variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched district spellings grouped into clusters of mutually similar names."""
+    ctx = LoadContext(spark, folder)
+    return audit.variant_clusters(ctx.raw, ctx.matcher)
+
+
 def raw_row_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each raw table breaking each input rule, before cleaning."""
     ctx = LoadContext(spark, folder)

@@ -215,3 +215,35 @@ def test_learned_categories_meet_quality_bar(spark, data_root):
                   for m, c in mapping.items() if t.startswith(m) and re.match(r"\s+\S", t[len(m):])]
         good = sum(n for t, n, c in longer if got[t] == c)
         assert good >= 0.90 * sum(n for _, n, _ in longer)
+
+
+def test_variant_clusters(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        ctx = brute.prepare(folder)
+        canonical = set(ctx["names"])
+        rows = {}
+        for column, df in (("district_name", ctx["g"]), ("district", ctx["e"])):
+            for raw, n in df[column].dropna().value_counts().items():
+                if ctx["match"][raw] not in canonical:
+                    rows[raw] = rows.get(raw, 0) + int(n)
+        key = {raw: raw.strip().lower() for raw in rows if raw.strip()}
+        keys = sorted(set(key.values()))
+        parent = {k: k for k in keys}
+
+        def find(k):
+            while parent[k] != k:
+                k = parent[k]
+            return k
+
+        for i, a in enumerate(keys):
+            for b in keys[i + 1:]:
+                if brute.jaro_winkler(a, b) > 0.9:
+                    ra, rb = find(a), find(b)
+                    parent[max(ra, rb)] = min(ra, rb)
+        members = {}
+        for k in keys:
+            members.setdefault(find(k), []).append(k)
+        smallest = {root: min(ks) for root, ks in members.items()}
+        expected = [(raw, smallest[find(k)], len(members[find(k)]), rows[raw]) for raw, k in key.items()]
+        assert _set(jobs.variant_clusters(spark, folder).collect()) == _set(expected)

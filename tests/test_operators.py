@@ -167,3 +167,16 @@ def test_html_lists_quotes_and_case(spark):
     pages = spark.createDataFrame([(7, html)], "page_id long, html string")
     got = [tuple(r) for r in extract_named_lists(pages).orderBy("ord").collect()]
     assert got == [(7, "three", 1, "One"), (7, "three", 2, "Two")]
+
+
+def test_components_follow_chains(spark):
+    from civiq.operators.clustering import connected_components, similarity_links
+
+    values = spark.createDataFrame([(v,) for v in ["abcdefgh", "abcdefgx", "abcdefxx", "zzzz", "qwerty"]],
+                                   "v string")
+    links = similarity_links(values, "v", 0.9)
+    pairs = {(r.a, r.b) for r in links.collect()}
+    assert all((b, a) in pairs for a, b in pairs)
+    got = {r.value: r.component for r in connected_components(values, "v", links).collect()}
+    assert got == {"abcdefgh": "abcdefgh", "abcdefgx": "abcdefgh", "abcdefxx": "abcdefgh",
+                   "zzzz": "zzzz", "qwerty": "qwerty"}
