@@ -3,10 +3,9 @@
 A snapshot at week W (a Monday) holds the enrollment lines delivered by extracts up to W and
 the grievance records received before W + 7 days (UTC).
 
-The enrollment merge adds counts, which must happen exactly once per week: the stored table
-is kept as numbered versions plus a log of processed weeks, and a merge writes a new version
-before logging its weeks, so a failed merge leaves the log untouched and a restart repeats
-exactly the unlogged weeks. The grievance merge keeps the larger resolved flag, which is
+The enrollment merge adds counts, which must happen exactly once per week: each merge writes
+the years it touches as a new version and only then logs its weeks and years, so a failed
+merge leaves the log untouched and a restart repeats exactly the unlogged weeks. The grievance merge keeps the larger resolved flag, which is
 idempotent: it replaces only the year partitions a week touches.
 """
 
@@ -127,8 +126,15 @@ def refresh_delta(raw: RawInputs, matcher: DistrictMatcher, week: dt.date) -> Da
 
 # ---------------------------------------------------------------- incremental merges
 
-class VersionedTable:
-    """A stored table kept as numbered versions plus a log of the weeks merged into it."""
+class YearVersionedTable:
+    """A stored table partitioned by year, kept as versions that each hold the touched years.
+
+    A merge writes the new content of the years it touches as the next version, then appends
+    one log write that records both the weeks merged and, for each touched year, that this
+    version now holds it. The table is, for every year, that year's partition in the latest
+    version logged for it. A merge that fails before its log write leaves the table as it
+    was, so a restart repeats exactly the unlogged weeks.
+    """
 
     def __init__(self, store: TableStore, name: str, schema: StructType):
         self.store = store
@@ -137,7 +143,7 @@ class VersionedTable:
         self.log_name = f"{name}_log"
 
     def log(self) -> DataFrame | None:
-        """The log of (week, version) rows, or None before the first merge."""
+        """Log rows (kind, week, version, year), or None before the first merge."""
         if not self.store.exists(self.log_name):
             return None
         return self.store.read(self.log_name)
@@ -145,28 +151,38 @@ class VersionedTable:
     def processed_weeks(self) -> set[dt.date]:
         """Weeks already merged (one value per week, read back to the driver)."""
         log = self.log()
-        return set() if log is None else {r[0] for r in log.select("week").distinct().collect()}
+        if log is None:
+            return set()
+        return {r[0] for r in log.where(F.col("kind") == "week").select("week").distinct().collect()}
 
-    def current(self) -> DataFrame | None:
-        """The latest logged version of the table, or None before the first merge."""
+    def year_versions(self) -> dict[int, int]:
+        """The version holding each year (one value per year, read back to the driver)."""
         log = self.log()
         if log is None:
+            return {}
+        held = log.where(F.col("kind") == "year").groupBy("year").agg(F.max("version").alias("v"))
+        return {r["year"]: r["v"] for r in held.collect()}
+
+    def read(self, years: Sequence[int] | None = None) -> DataFrame | None:
+        """The table (or only ``years`` of it), or None before the first merge."""
+        parts = [self.store.read(f"{self.name}/v={v}").where(F.col("year") == y)
+                 for y, v in sorted(self.year_versions().items()) if years is None or y in years]
+        if not parts:
             return None
-        version = log.agg(F.max("version")).first()[0]
-        return self.store.read(f"{self.name}/v={version}", self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def next_version(self) -> int:
-        """Number of the version the next merge writes."""
+    def commit(self, df: DataFrame, weeks: Sequence[dt.date], years: Sequence[int]) -> None:
+        """Write the touched years as the next version, then log the weeks and the years."""
         log = self.log()
-        return 1 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
-
-    def commit(self, df: DataFrame, weeks: Sequence[dt.date], partition_by: Sequence[str]) -> None:
-        """Write ``df`` as the next version, then log ``weeks`` as merged into it."""
-        version = self.next_version()
-        self.store.write(f"{self.name}/v={version}", df, partition_by)
-        entries = self.store.spark.createDataFrame([(w, version) for w in weeks],
-                                                   "week date, version int")
-        self.store.write(self.log_name, entries, mode="append")
+        version = 1 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
+        self.store.write(f"{self.name}/v={version}", df, ("year",))
+        entries = ([("week", w, version, None) for w in weeks]
+                   + [("year", None, version, int(y)) for y in years])
+        self.store.write(self.log_name, self.store.spark.createDataFrame(
+            entries, "kind string, week date, version int, year int"), mode="append")
 
 
 def pending_weeks(week_values: DataFrame, column: str, processed: set[dt.date]) -> list[dt.date]:
@@ -185,11 +201,13 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
 
     Weeks are applied in extract_week order, ``weeks_per_merge`` at a time, each once: the
     week's lines are cleaned and collapsed, then a new key inserts and an existing key adds
-    its count. Institute ids are given the first time a name appears (by week, then name,
-    after the largest id so far) and never change. Several weeks in one merge give exactly
-    the result of merging them one by one, since sums add up and ids follow first weeks.
+    its count. Only the years the week's lines fall in are read and rewritten. Institute ids
+    are kept in an append-only table: a name gets the next id the first time it appears (by
+    week, then name) and never changes. Several weeks in one merge give exactly the result of
+    merging them one by one, since sums add up and ids follow first weeks.
     """
-    target = VersionedTable(store, table, ENROLLMENTS_SCHEMA)
+    target = YearVersionedTable(store, table, ENROLLMENTS_SCHEMA)
+    id_table = f"{table}_institute_ids"
     weeks = pending_weeks(raw.enrollment, "extract_week", target.processed_weeks())
     for chunk in _chunks(weeks, weeks_per_merge):
         lines = raw.enrollment.where(F.col("extract_week").isin(chunk))
@@ -197,27 +215,31 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
                                    matcher.mapping, matcher.mapping_rows)
         kept = drop_null_keys(lines, ENROLLMENT_KEYS).withColumn(
             "enrolled", coerce_number(F.col("enrolled")))
-        first_week = kept.groupBy("institute_name").agg(F.min("extract_week").alias("first_week"))
+        # The years of a few weeks of lines: a handful of values, read back to the driver.
+        years = [r[0] for r in kept.select("year").distinct().collect()]
+        if not years:
+            target.commit(kept.limit(0).select(*ENROLLMENTS_SCHEMA.fieldNames()), chunk, [])
+            continue
         batch = kept.groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
-        state = target.current()
-        if state is None:
-            merged = batch
-            known = None
-        else:
-            merged = (state.select(*ENROLLMENT_KEYS, "enrolled").unionByName(batch)
-                      .groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled")))
-            known = state.select(F.col("institute_name"), "iid").distinct()
+        current = target.read(years)
+        merged = batch if current is None else (
+            current.select(*ENROLLMENT_KEYS, "enrolled").unionByName(batch)
+            .groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled")))
+        known = store.read(id_table) if store.exists(id_table) else None
+        first_week = kept.groupBy("institute_name").agg(F.min("extract_week").alias("first_week"))
         new_names = first_week if known is None else first_week.join(known, "institute_name", "left_anti")
         start = 0 if known is None else known.select(
             F.coalesce(F.max(F.col("iid").cast("long")), F.lit(0))).first()[0]
         numbered = consecutive_numbers(new_names, [F.col("first_week"), F.col("institute_name")], "__n")
-        new_ids = numbered.select("institute_name", zero_pad(F.col("__n") + F.lit(start)).alias("iid"))
-        ids = new_ids if known is None else known.unionByName(new_ids)
+        new_ids = materialize(numbered.select(
+            "institute_name", zero_pad(F.col("__n") + F.lit(start)).alias("iid")), "new_ids")
+        store.write(id_table, new_ids, mode="append")
+        ids = store.read(id_table)
         with_did = lookup_join(merged, matcher.did_lookup("district"), "district", "left",
-                                     lookup_rows=matcher.dictionary_rows)
+                               lookup_rows=matcher.dictionary_rows)
         result = with_did.join(ids, "institute_name", "left").select(*ENROLLMENTS_SCHEMA.fieldNames())
-        target.commit(result, chunk, ("year",))
-    return target.current()
+        target.commit(result, chunk, years)
+    return target.read()
 
 
 class WeekLog:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civiq.plans import facts, refresh
 from civiq.plans.context import LoadContext
+from civiq.plans.schemas import ENROLLMENTS_SCHEMA
 from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
 from civiq.sources.store import TableStore
@@ -36,8 +37,8 @@ def test_enrollment_merge_restart_skips_logged_weeks(spark, ctx):
     store = TableStore(spark, fresh_dir(spark, "merge_test"))
     refresh.merge_enrollment_weeks(_first_half(ctx.raw), store, ctx.matcher, weeks_per_merge=7)
     before = {r.institute_name: r.iid for r in
-              refresh.VersionedTable(store, "enrollments", None).current().select("institute_name", "iid")
-              .distinct().collect()}
+              refresh.YearVersionedTable(store, "enrollments", ENROLLMENTS_SCHEMA).read()
+              .select("institute_name", "iid").distinct().collect()}
     final = refresh.merge_enrollment_weeks(ctx.raw, store, ctx.matcher, weeks_per_merge=7)
     full = facts.clean_enrollments(ctx.raw.enrollment, ctx.matcher).fact.drop("iid")
     assert Counter(final.drop("iid").collect()) == Counter(full.collect())
