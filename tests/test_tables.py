@@ -106,3 +106,17 @@ def test_approximate_quartiles_within_bounds(spark, folder):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    names = ("clean_grievances", "parse_mixed_dates", "arrival_lag", "grievance_merge")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = {n: multiset(getattr(jobs, n)(spark, path).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["Asia/Kolkata"]
