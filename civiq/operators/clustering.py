@@ -32,11 +32,11 @@ def similarity_links(values: DataFrame, column: str, threshold: float,
     any score is computed (it is used only for thresholds of at least 0.85).
     """
     distinct = values.select(F.col(column).alias("a")).where(F.col("a").isNotNull()).distinct()
-    n = distinct.count()
-    if n > max_values:
-        raise ValueError(f"{n} values to link; at most {max_values} are compared exhaustively")
+    # At most max_values + 1 values ever reach the driver: one more proves the list too long.
+    listed = sorted(r[0] for r in distinct.limit(max_values + 1).collect())
+    if len(listed) > max_values:
+        raise ValueError(f"more than {max_values} values to link; that is the most compared exhaustively")
     spark = values.sparkSession
-    listed = sorted(r[0] for r in distinct.collect())
     shipped = spark.sparkContext.broadcast(listed)
     use_length_bound = threshold >= 0.85
 

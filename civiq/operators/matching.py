@@ -43,11 +43,12 @@ class DictionaryScorer:
     """
 
     def __init__(self, dictionary: DataFrame, max_entries: int = MAX_DICTIONARY):
-        rows = dictionary.count()
-        if rows > max_entries:
-            raise ValueError(f"canonical list has {rows} entries; at most {max_entries} are scored "
-                             "exhaustively against every value")
-        entries = dictionary.select("ord", "did", "name").orderBy("ord").collect()
+        # At most max_entries + 1 rows ever reach the driver: one more than allowed proves
+        # the list too long.
+        entries = dictionary.select("ord", "did", "name").orderBy("ord").limit(max_entries + 1).collect()
+        if len(entries) > max_entries:
+            raise ValueError(f"canonical list has more than {max_entries} entries, the most that are "
+                             "scored exhaustively against every value")
         self.size = len(entries)
         self.ords = [int(e["ord"]) for e in entries]
         self.dids = [e["did"] for e in entries]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from civiq.operators.analytics import linear_fit, optional_slice, padded_extent, relative_change, top_k
@@ -180,3 +181,14 @@ def test_components_follow_chains(spark):
     got = {r.value: r.component for r in connected_components(values, "v", links).collect()}
     assert got == {"abcdefgh": "abcdefgh", "abcdefgx": "abcdefgh", "abcdefxx": "abcdefgh",
                    "zzzz": "zzzz", "qwerty": "qwerty"}
+
+
+def test_size_checks_stop_long_lists(spark):
+    from civiq.operators.clustering import similarity_links
+
+    d = _dictionary(spark, ["A", "B", "C"])
+    with pytest.raises(ValueError):
+        DictionaryScorer(d, max_entries=2)
+    values = spark.createDataFrame([("x",), ("y",), ("z",)], "v string")
+    with pytest.raises(ValueError):
+        similarity_links(values, "v", 0.9, max_values=2)
