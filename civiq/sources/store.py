@@ -63,6 +63,7 @@ class PartitionedTable:
         self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
+        """Whether the table has been written."""
         return self.store.exists(self.name)
 
     def read(self, where=None) -> DataFrame | None:
