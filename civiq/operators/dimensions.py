@@ -24,40 +24,35 @@ def position_ids(df: DataFrame, position: str, id_col: str, width: int = ID_WIDT
 
 
 def consecutive_numbers(df: DataFrame, order: Sequence[Column], number_col: str = "n",
-                        partitions: int | None = None, stable: bool = False,
-                        total_col: str | None = None) -> DataFrame:
+                        partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Number the rows 1..N in the total ``order`` (which must be unique), at any size.
 
     A global window would pull every row into one task. Instead the rows are
-    range-partitioned and sorted on the order; each row's position inside its partition
-    comes from ``monotonically_increasing_id`` and each partition's offset from a running
-    sum over per-partition counts, a table with one row per partition that is broadcast
-    back. Both uses read the same range exchange (one set of bounds), and a re-run task
-    puts every row in the same partition and position, so lost executors change nothing.
-    With ``stable=True`` the input is checkpointed first, for inputs that are expensive to
-    recompute. ``total_col`` adds the total row count, taken from the same partition sizes.
+    range-partitioned, sorted on the order and stored once, each with its partition and its
+    position there. The stored rows are then counted per partition and joined to the running
+    sum of those counts, a table with one row per partition. Both steps read the same stored
+    positions, so the numbers do not rest on Spark planning the same exchange twice alike.
+    ``total_col`` adds the total row count, taken from the same partition sizes.
     """
     spark = df.sparkSession
     if partitions is None:
-        partitions = max(int(spark.sparkContext.defaultParallelism), 1)
-    source = materialize(df) if stable else df
-    ranged = (source.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__mono", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn(
-        "__local", F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), 33))
-    sizes = ranged.groupBy("__part").agg((F.max("__local") + 1).alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("__part", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"),
-                             F.sum("__size").over(Window.partitionBy()).alias("__total"))
-    numbered = ranged.join(F.broadcast(offsets), "__part")
-    numbered = numbered.withColumn(number_col, (F.col("__offset") + F.col("__local") + 1).cast("long"))
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         int(spark.sparkContext.defaultParallelism))
+    # monotonically_increasing_id holds the partition in its upper 31 bits and the position below.
+    ranged = materialize(df.repartitionByRange(partitions, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("__mono", F.monotonically_increasing_id()), "ranged")
+    part = F.shiftright("__mono", 33)
+    sizes = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
+                           F.sum("__size").over(Window.partitionBy()).alias("__total"))
+    numbered = ranged.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    local = F.col("__mono") - F.shiftleft("__part", 33)
+    numbered = numbered.withColumn(number_col, (F.col("__offset") + local + 1).cast("long"))
     if total_col:
         numbered = numbered.withColumn(total_col, F.col("__total"))
-    return numbered.drop("__part", "__mono", "__local", "__offset", "__total")
+    return numbered.drop("__part", "__mono", "__offset", "__total")
 
 
 def first_seen_dimension(facts: DataFrame, name: str, seen_by: Sequence[str], id_col: str,
