@@ -17,6 +17,8 @@ from civiq.operators.joins import materialize
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Characters of the normalised text behind the second grouping key.
 PREFIX_CHARS = 256
+# Tasks over which the rows of one large group are spread.
+SALTS = 64
 
 
 def normalised(text: Column) -> Column:
@@ -51,15 +53,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = materialize(scanned.select(
         "id", "n_chars", "candidate", F.monotonically_increasing_id().alias("row"),
         (digest if digest_all else F.when(F.col("candidate"), digest)).alias("text_sha256")), "digests")
-    best = F.min(F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id").alias("id"),
-                          F.col("row").alias("row")))
-    groups = (rows.where("candidate").groupBy("text_sha256")
-              .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
+    best = F.struct(-F.col("n_chars"), F.col("id").isNull(), F.col("id").alias("id"), F.col("row").alias("row"))
+    # Rows meet their group under the digest and one of SALTS buckets, so that a group with a third
+    # of all rows is spread over as many tasks; per group and bucket only one row is shuffled.
+    copies = rows.where("candidate").withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
+    parts = copies.groupBy("text_sha256", "bucket").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("n"))
+    groups = (parts.groupBy("text_sha256").agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
               .where("group_size > 1")
               .select("text_sha256", F.col("best.id").alias("keep_id"), F.col("best.row").alias("keep_row"),
                       "group_size"))
-    # A large group makes one digest hot; the join leaves splitting it to adaptive execution.
-    grouped = rows.where("candidate").join(groups, "text_sha256", "left")
+    spread = parts.select("text_sha256", "bucket").join(groups, "text_sha256")
+    grouped = copies.join(spread, ["text_sha256", "bucket"], "left")
     single = rows.where("not candidate")
     columns = ["id", "text_sha256"]
     return (grouped.select(*columns,
