@@ -26,7 +26,7 @@ from civiq.llm.tables import read_table
 # Rows whose crc32 of the id modulo 5 is 0 are held out from training.
 HOLD_OUT = (5, 0)
 # The model is fitted on at most this many labelled documents of each class.
-SAMPLE_PER_CLASS = 1_500
+SAMPLE_PER_CLASS = 1_000
 LANDMARKS, USUAL_LANDMARKS = 96, 16
 # Least log-likelihood ratio of a landmark: how much better its sentences are told by a text's class
 # than by chance. Ten sentences, all in toxic texts, reach about 7.
@@ -206,7 +206,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_toxicity(texts: list[str | None], toxic: list[int], share: float) -> ToxicityModel:
     """Fit on whole texts with 0/1 labels; ``share`` is the part of toxic texts among all labelled ones.
 
-    With one class only, the model says that class for every text.
+    With one class only, the model says that class for every text. A word with a character put in scores
+    less than the plain word, so one alone raises a text's score without deciding it.
     """
     toxic = np.array(toxic)
     if toxic.min(initial=1) == toxic.max(initial=0) or not len(toxic):
@@ -237,6 +238,9 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], share: float) -> Tox
     telling = kept
     own = set(telling)
     usual = [w for w, _ in sorted(seen[0].items(), key=lambda x: (-x[1], x[0])) if w.endswith(b"$") and not own.intersection(starts(w[1:-1]))]
+    if not telling:
+        # Nothing sets the classes apart: every text gets the share of toxic ones.
+        return ToxicityModel(None, np.zeros(0), (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0))
     landmarks = Landmarks(telling + usual[:USUAL_LANDMARKS])
     count = len(landmarks.words)
     # Sentences count as toxic where a telling word stands in a toxic text; its others say nothing.
