@@ -62,7 +62,8 @@ def pattern_regex(pattern: str) -> tuple[str, list[str]]:
             fields.append(token[0])
         else:
             parts.append(re.escape(token))
-    parts.append("$")
+    # Unlike $, \z does not match before a final newline.
+    parts.append(r"\z")
     return "".join(parts), fields
 
 

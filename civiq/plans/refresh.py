@@ -218,7 +218,7 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
         # The years of a few weeks of lines: a handful of values, read back to the driver.
         years = [r[0] for r in kept.select("year").distinct().collect()]
         if not years:
-            target.commit(kept.limit(0).select(*ENROLLMENTS_SCHEMA.fieldNames()), chunk, [])
+            target.commit(kept.sparkSession.createDataFrame([], ENROLLMENTS_SCHEMA), chunk, [])
             continue
         batch = kept.groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
         current = target.read(years)

@@ -14,7 +14,7 @@ from civiq.functions.text import clean_label
 
 # An anchor element with a name attribute. The lookahead captures, without consuming, the
 # body of the first <ul> after it, so two anchors before one list both see that list.
-_ANCHOR_LIST = (r'(?is)<a\s[^>]*?\bname\s*=\s*["\']([^"\']*)["\'][^>]*>'
+_ANCHOR_LIST = (r'(?is)<a(?=\s)[^>]*?\sname\s*=\s*["\']([^"\']*)["\'][^>]*>'
                 r'(?=(.*?<ul\b[^>]*>(.*?)</ul\s*>)?)')
 # The text of a list item up to its first child element (or its closing tag).
 _ITEM_TEXT = r"(?is)<li\b[^>]*>([^<]*)"
