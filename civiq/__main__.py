@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--output", help="write the result to this path")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--store", help="folder of the stored tables, for jobs that store some")
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     parser.add_argument("--checkpoint-dir", help="shared checkpoint folder if the session has none")
     args = parser.parse_args(argv)
@@ -42,11 +43,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.folder:
         parser.error("give a job name from --list and the folder of raw tables")
+    job = getattr(jobs, args.job)
+    if args.store and "store" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} stores no tables")
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() \
             and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = job(spark, args.folder, **({"store": args.store} if args.store else {}))
     if args.output and args.format == "csv":
         write_csv(result, args.output)
     elif args.output:

@@ -1,84 +1,65 @@
-"""Clusters of similar strings: similarity links, then connected components.
-
-The values to cluster form one list whose size is checked and which is shipped to every
-task as a broadcast variable; each task scores its share of the values against the list
-with an Arrow-batched helper and emits only the links whose score is above the threshold,
-so no table of pairs is ever built. Components are found by min-label propagation: every
-value starts with its own label, takes the smallest label among its neighbours, and the
-rounds repeat (each round's labels written to the shared folder) until nothing changes.
-"""
+"""Links between similar strings, found by an equi-join on shared characters."""
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from civiq.functions.similarity import jaro_winkler_score
-from civiq.operators.joins import materialize
+from civiq.functions.similarity import jaro_winkler_batch
+
+
+def least_shared(len_a: int, len_b: int, threshold: float) -> int:
+    """Fewest characters that strings of these lengths share if their score is above ``threshold``.
+
+    The common prefix lifts a Jaro score j above 0.7 to 0.4 + 0.6 j at most. With m matched
+    characters, j is at most (m / len_a + m / len_b + 1) / 3.
+    """
+    jaro = threshold if threshold < 0.7 else max(0.7, (threshold - 0.4) / 0.6)
+    bound = (3 * jaro - 1) * len_a * len_b / (len_a + len_b)
+    return max(1, math.floor(bound - 1e-9) + 1)
+
+
+def join_keys(value: str, lengths: list[int], threshold: float, left: bool) -> list[str]:
+    """Keys of which ``value`` shares one with every string that scores above ``threshold``.
 
-# Largest list of values linked exhaustively (each value is compared with every other).
-MAX_VALUES = 50_000
+    Characters are numbered by occurrence and put in one fixed order, rare ones first. Two strings
+    that share k of them have one in common among the first n - k + 1 of each, n being its length.
+    """
+    seen: Counter[str] = Counter()
+    marks = []
+    for ch in value:
+        seen[ch] += 1
+        marks.append((seen[ch], ch))
+    marks.sort(reverse=True)
+    keys = []
+    for other in lengths:
+        shared = least_shared(len(value), other, threshold)
+        if shared <= min(len(value), other):
+            pair = f"{len(value)} {other}" if left else f"{other} {len(value)}"
+            keys += [f"{pair} {n} {ch}" for n, ch in marks[:len(value) - shared + 1]]
+    return keys
 
 
-def similarity_links(values: DataFrame, column: str, threshold: float,
-                     max_values: int = MAX_VALUES) -> DataFrame:
+def similarity_links(values: DataFrame, column: str, threshold: float) -> DataFrame:
     """(a, b) for every pair of distinct values whose Jaro-Winkler score is above ``threshold``.
 
-    Both directions are returned. A score above 0.7 + 0.3 * 0.5 needs the shorter value to be
-    more than half as long as the longer one; that exact bound skips most comparisons before
-    any score is computed (it is used only for thresholds of at least 0.85).
+    Both directions are returned. Null and empty values have no links.
     """
-    distinct = values.select(F.col(column).alias("a")).where(F.col("a").isNotNull()).distinct()
-    # At most max_values + 1 values ever reach the driver: one more proves the list too long.
-    listed = sorted(r[0] for r in distinct.limit(max_values + 1).collect())
-    if len(listed) > max_values:
-        raise ValueError(f"more than {max_values} values to link; that is the most compared exhaustively")
-    spark = values.sparkSession
-    shipped = spark.sparkContext.broadcast(listed)
-    use_length_bound = threshold >= 0.85
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def linked(batch: pd.Series) -> pd.Series:
-        others = shipped.value
-        lengths = np.array([len(o) for o in others])
-        out = []
-        for v in batch:
-            if not v:
-                out.append([])
-                continue
-            if use_length_bound:
-                short = np.minimum(lengths, len(v))
-                long_ = np.maximum(lengths, len(v))
-                candidates = np.nonzero(2 * short > long_)[0]
-            else:
-                candidates = range(len(others))
-            out.append([others[i] for i in candidates
-                         if others[i] != v and jaro_winkler_score(v, others[i]) > threshold])
-        return pd.Series(out)
-
-    spread = distinct.repartition(max(int(spark.sparkContext.defaultParallelism), 1))
-    return spread.select("a", F.explode(linked(F.col("a"))).alias("b"))
-
-
-def connected_components(values: DataFrame, column: str, links: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
-    """(value, component): each value's component, named by its smallest value."""
-    labels = materialize(values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-                         .distinct().withColumn("label", F.col("v")), "labels")
-    edges = materialize(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
-    for _ in range(max_rounds):
-        offered = (edges.join(labels, edges["src"] == labels["v"])
-                   .select(F.col("dst").alias("v"), F.col("label")))
-        updated = materialize(labels.unionByName(offered).groupBy("v")
-                              .agg(F.min("label").alias("label")), "labels")
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not settle")
-    return labels.select(F.col("v").alias("value"), F.col("label").alias("component"))
+    distinct = values.select(F.col(column).alias("v")).where(F.col("v") != "").distinct()
+    # One number per length that occurs, read back to the driver.
+    lengths = sorted(r[0] for r in distinct.select(F.char_length("v")).distinct().collect())
+
+    def keyed(left: bool, name: str) -> DataFrame:
+        @F.pandas_udf(ArrayType(StringType()))
+        def keys(batch: pd.Series) -> pd.Series:
+            return batch.map(lambda v: join_keys(v, lengths, threshold, left))
+
+        return distinct.select(F.col("v").alias(name), F.explode(keys("v")).alias("key"))
+
+    candidates = keyed(True, "a").join(keyed(False, "b"), "key").where("a <> b").select("a", "b").distinct()
+    return candidates.where(jaro_winkler_batch("a", "b") > threshold)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from civiq.functions.dates import parse_mixed_timestamp
 from civiq.functions.numbers import is_number_like
 from civiq.functions.text import strip_space
-from civiq.operators.clustering import connected_components, similarity_links
-from civiq.operators.joins import lookup_join
+from civiq.operators.clustering import similarity_links
+from civiq.operators.components import connected_components
+from civiq.operators.joins import lookup_join, materialize
 from civiq.operators.quality import count_repeats, rule_counts
 from civiq.plans import facts
 from civiq.plans.districts import DistrictMatcher
@@ -122,12 +123,13 @@ def variant_clusters(raw: RawInputs, matcher: DistrictMatcher) -> DataFrame:
     """
     unmatched = unmatched_districts(raw, matcher)
     per_raw = unmatched.groupBy("raw").agg(F.sum("rows").alias("rows"))
-    keyed = per_raw.withColumn("key", F.lower(strip_space(F.col("raw")))).where(F.col("key") != "")
-    keys = keyed.select("key").distinct()
-    links = similarity_links(keys, "key", VARIANT_LINK_THRESHOLD)
-    components = connected_components(keys, "key", links)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    clustered = (keyed.join(components, keyed["key"] == components["value"])
-                 .join(sizes, "component"))
+    keyed = materialize(per_raw.withColumn("key", F.lower(strip_space(F.col("raw"))))
+                        .where(F.col("key") != ""), "unmatched-keys")
+    linked = connected_components(similarity_links(keyed, "key", VARIANT_LINK_THRESHOLD))
+    # A key without links is a cluster of its own.
+    named = (keyed.join(linked.withColumnRenamed("node", "key"), "key", "left")
+             .withColumn("component", F.coalesce("component", "key")))
+    sizes = named.groupBy("component").agg(F.countDistinct("key").alias("size"))
+    clustered = named.join(sizes, "component")
     return clustered.select("raw", F.col("component").alias("cluster"),
                             F.col("size").cast("long"), F.col("rows").cast("long"))

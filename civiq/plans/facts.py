@@ -89,9 +89,11 @@ def quarantined_dates(grievance_raw: DataFrame) -> DataFrame:
     return with_parsed_dates(grievance_raw).where(~F.col("date_ok")).select(*grievance_raw.columns)
 
 
-def grievance_rows(grievance_raw: DataFrame, matcher: DistrictMatcher) -> DataFrame:
+def grievance_rows(grievance_raw: DataFrame, matcher: DistrictMatcher,
+                   within: tuple[str, ...] = ()) -> DataFrame:
     """Records before the collapse: dates parsed (bad dates set aside), year added, district
-    standardised, rows missing a key dropped, resolved read as a number."""
+    standardised, rows missing a key dropped, resolved read as a number. The columns ``within``
+    are kept."""
     dated = with_parsed_dates(grievance_raw).where(F.col("date_ok"))
     typed = dated.select(
         "district_name",
@@ -99,7 +101,8 @@ def grievance_rows(grievance_raw: DataFrame, matcher: DistrictMatcher) -> DataFr
         "grievance_text",
         "submitted_by",
         F.year("parsed").cast("int").alias("year"),
-        coerce_number(F.col("resolved")).alias("resolved"))
+        coerce_number(F.col("resolved")).alias("resolved"),
+        *within)
     standardized = standardize_column(typed, "district_name", matcher.mapping, matcher.mapping_rows)
     return drop_null_keys(standardized, GRIEVANCE_KEYS)
 
@@ -115,16 +118,19 @@ def categorize(df: DataFrame, categories: DataFrame, text: str = "grievance_text
     return joined.select(*cols)
 
 
-def collapse_grievance_rows(rows: DataFrame) -> DataFrame:
-    """One row per grievance key (plus year) keeping the highest resolved flag."""
-    return (rows.groupBy(*GRIEVANCE_KEYS, "year")
+def collapse_grievance_rows(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per grievance key (plus year and ``within``) keeping the highest resolved flag."""
+    return (rows.groupBy(*GRIEVANCE_KEYS, "year", *within)
             .agg(F.max("resolved").cast("double").alias("resolved")))
 
 
 def clean_grievances(grievance_raw: DataFrame, categories: DataFrame,
-                     matcher: DistrictMatcher) -> DataFrame:
-    """The clean grievance fact: one row per key with ``did`` and ``category``."""
-    collapsed = collapse_grievance_rows(grievance_rows(grievance_raw, matcher))
+                     matcher: DistrictMatcher, within: tuple[str, ...] = ()) -> DataFrame:
+    """The clean grievance fact: one row per key with ``did`` and ``category``.
+
+    With ``within``, each group of equal values in those columns is cleaned by itself.
+    """
+    collapsed = collapse_grievance_rows(grievance_rows(grievance_raw, matcher, within), within)
     with_ids = lookup_join(collapsed, matcher.did_lookup("district_name"), "district_name", "left",
                            lookup_rows=matcher.dictionary_rows)
-    return categorize(with_ids, categories).select(*GRIEVANCES_SCHEMA.fieldNames())
+    return categorize(with_ids, categories).select(*GRIEVANCES_SCHEMA.fieldNames(), *within)

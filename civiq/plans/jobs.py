@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw Parquet tables
 (enrollment_raw, grievance_raw, district_pages, grievance_categories) and returns a DataFrame.
 
-Jobs that store tables write them under a fresh folder inside the session's shared
-checkpoint folder and return what they read back.
+Jobs that store tables write them under the folder ``store``, where a later run replaces or
+continues them. Without it they take a fresh folder inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -459,23 +459,20 @@ def district_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables
 
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, fresh_dir(spark, label))
+def _store(spark: SparkSession, label: str, root: str | None = None) -> TableStore:
+    return TableStore(spark, root or fresh_dir(spark, label))
 
 
-def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Full refresh of the four stored tables from the raw inputs, with key checks."""
     ctx = LoadContext(spark, folder)
-    return star.star_schema_build(ctx.raw, _store(spark, "star"), ctx.matcher)
+    return star.star_schema_build(ctx.raw, _store(spark, "star", store), ctx.matcher)
 
 
-def table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def table_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Replace the four stored tables with freshly cleaned data; counts as read back."""
     ctx = LoadContext(spark, folder)
-    store = _store(spark, "refresh")
-    tables = star.build_star_tables(ctx.raw, ctx.matcher).tables
-    star.refresh_tables(store, tables)  # an earlier load exists; the second one replaces it
-    return star.refresh_tables(store, tables)
+    return star.refresh_tables(_store(spark, "refresh", store), star.build_star_tables(ctx.raw, ctx.matcher).tables)
 
 
 def stored_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,20 +483,20 @@ def stored_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return star.schema_check(store)
 
 
-def report_set(spark: SparkSession, folder: str) -> DataFrame:
+def report_set(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Build the stored facts, then compute and store the six reports from them."""
     ctx = LoadContext(spark, folder)
-    store = _store(spark, "reports")
-    star.star_schema_build(ctx.raw, store, ctx.matcher)
-    return star.write_reports(store)
+    tables = _store(spark, "reports", store)
+    star.star_schema_build(ctx.raw, tables, ctx.matcher)
+    return star.write_reports(tables)
 
 
-def build_and_report(spark: SparkSession, folder: str) -> DataFrame:
+def build_and_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Clean, load the star schema, then store the reports; (name, kind, row_count)."""
     ctx = LoadContext(spark, folder)
-    store = _store(spark, "build")
-    tables = star.star_schema_build(ctx.raw, store, ctx.matcher)  # raises before any report
-    written = star.write_reports(store)
+    target = _store(spark, "build", store)
+    tables = star.star_schema_build(ctx.raw, target, ctx.matcher)  # raises before any report
+    written = star.write_reports(target)
     return (tables.select(F.col("table_name").alias("name"), F.lit("table").alias("kind"), "row_count")
             .unionByName(written.select(F.col("report").alias("name"), F.lit("report").alias("kind"),
                                         "row_count")))
@@ -525,11 +522,12 @@ def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_by_position(spark, target, GRIEVANCES_SCHEMA)
 
 
-def weekly_refresh(spark: SparkSession, folder: str, week: dt.date | None = None) -> DataFrame:
+def weekly_refresh(spark: SparkSession, folder: str, week: dt.date | None = None,
+                   store: str | None = None) -> DataFrame:
     """Rebuild the stored tables from the data received up to ``week`` (default: the latest
     extract week) with a summary against the week before."""
     ctx = LoadContext(spark, folder)
-    return refresh.weekly_refresh(ctx.raw, _store(spark, "weekly"), ctx.matcher, week)
+    return refresh.weekly_refresh(ctx.raw, _store(spark, "weekly", store), ctx.matcher, week)
 
 
 def refresh_delta(spark: SparkSession, folder: str, week: dt.date = dt.date(2024, 9, 2)) -> DataFrame:
@@ -538,18 +536,16 @@ def refresh_delta(spark: SparkSession, folder: str, week: dt.date = dt.date(2024
     return refresh.refresh_delta(ctx.raw, ctx.matcher, week)
 
 
-def enrollment_incremental_load(spark: SparkSession, folder: str, weeks_per_merge: int = 26) -> DataFrame:
+def enrollment_incremental_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the weekly enrollment extracts into the stored clean table, in week order."""
     ctx = LoadContext(spark, folder)
-    return refresh.merge_enrollment_weeks(ctx.raw, _store(spark, "incremental"), ctx.matcher,
-                                          weeks_per_merge)
+    return refresh.merge_enrollment_weeks(ctx.raw, _store(spark, "incremental", store), ctx.matcher)
 
 
-def grievance_merge(spark: SparkSession, folder: str, weeks_per_merge: int = 26) -> DataFrame:
+def grievance_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Upsert grievance records, week of receipt by week, into the stored clean table."""
     ctx = LoadContext(spark, folder)
-    return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge"), ctx.matcher,
-                                         weeks_per_merge)
+    return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge", store), ctx.matcher)
 
 
 # ---------------------------------------------------------------- further reports

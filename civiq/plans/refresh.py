@@ -3,10 +3,9 @@
 A snapshot at week W (a Monday) holds the enrollment lines delivered by extracts up to W and
 the grievance records received before W + 7 days (UTC).
 
-The enrollment merge adds counts, which must happen exactly once per week: each merge writes
-the years it touches as a new version and only then logs its weeks and years, so a failed
-merge leaves the log untouched and a restart repeats exactly the unlogged weeks. The grievance merge keeps the larger resolved flag, which is
-idempotent: it replaces only the year partitions a week touches.
+The incremental merges append each week as a batch of its own. A week counts once its batch is
+complete, so a restart goes on with the first week that is not, and no week counts twice. The rows
+of a key are combined when the table is read.
 """
 
 from __future__ import annotations
@@ -28,9 +27,12 @@ from civiq.plans import facts
 from civiq.plans.districts import DistrictMatcher
 from civiq.plans.schemas import (ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA, GRIEVANCE_KEYS,
                                  GRIEVANCES_SCHEMA, PRIMARY_KEYS)
-from civiq.plans.star import TABLE_ORDER, build_star_tables, refresh_tables
+from civiq.plans.star import TABLE_ORDER, build_star_tables, load_star
+from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
-from civiq.sources.store import PartitionedTable, TableStore
+from civiq.sources.store import BatchTable, TableStore
+
+ENROLLMENT_BATCH_SCHEMA = StructType([f for f in ENROLLMENTS_SCHEMA.fields if f.name != "iid"])
 
 
 def week_end(week: dt.date) -> dt.datetime:
@@ -71,11 +73,12 @@ def weekly_refresh(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
     """Rebuild the four stored tables from the snapshot at ``week``.
 
     Returns (table_name, rows_before, rows_after, rows_added) against the snapshot a week
-    earlier. The summary is computed and checkpointed before the stored tables are
-    overwritten; rerunning the same week rebuilds the same tables and summary.
+    earlier. The summary is computed and stored before the stored tables are overwritten, with
+    all checks of a full load; rerunning the same week rebuilds the same tables and summary.
     """
     week = week or latest_week(raw)
-    current = build_star_tables(snapshot(raw, week), matcher).tables
+    built = build_star_tables(snapshot(raw, week), matcher)
+    current = built.tables
     previous = build_star_tables(snapshot(raw, week - dt.timedelta(days=7)), matcher).tables
     parts = []
     for name in TABLE_ORDER:
@@ -99,7 +102,7 @@ def weekly_refresh(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
         F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"),
         F.max("rows_added").alias("rows_added"))
     summary = materialize(summary)
-    refresh_tables(store, current)
+    load_star(built, store)
     return summary
 
 
@@ -126,167 +129,86 @@ def refresh_delta(raw: RawInputs, matcher: DistrictMatcher, week: dt.date) -> Da
 
 # ---------------------------------------------------------------- incremental merges
 
-class YearVersionedTable:
-    """A stored table partitioned by year, kept as versions that each hold the touched years.
+def pending_weeks(rows: DataFrame, column: str, target: BatchTable) -> list[dt.date]:
+    """Distinct weeks (one value per week, read back to the driver) that ``target`` lacks, in order."""
+    merged = {label for _, label in target.complete()}
+    weeks = sorted(r[0] for r in rows.select(column).distinct().collect() if r[0] is not None)
+    return [w for w in weeks if str(w) not in merged]
 
-    A merge writes the new content of the years it touches as the next version, then appends
-    one log write that records both the weeks merged and, for each touched year, that this
-    version now holds it. The table is, for every year, that year's partition in the latest
-    version logged for it. A merge that fails before its log write leaves the table as it
-    was, so a restart repeats exactly the unlogged weeks.
-    """
 
-    def __init__(self, store: TableStore, name: str, schema: StructType):
-        self.store = store
-        self.name = name
-        self.schema = schema
-        self.log_name = f"{name}_log"
-
-    def log(self) -> DataFrame | None:
-        """Log rows (kind, week, version, year), or None before the first merge."""
-        if not self.store.exists(self.log_name):
-            return None
-        return self.store.read(self.log_name)
-
-    def processed_weeks(self) -> set[dt.date]:
-        """Weeks already merged (one value per week, read back to the driver)."""
-        log = self.log()
-        if log is None:
-            return set()
-        return {r[0] for r in log.where(F.col("kind") == "week").select("week").distinct().collect()}
-
-    def year_versions(self) -> dict[int, int]:
-        """The version holding each year (one value per year, read back to the driver)."""
-        log = self.log()
-        if log is None:
-            return {}
-        held = log.where(F.col("kind") == "year").groupBy("year").agg(F.max("version").alias("v"))
-        return {r["year"]: r["v"] for r in held.collect()}
-
-    def read(self, years: Sequence[int] | None = None) -> DataFrame | None:
-        """The table (or only ``years`` of it), or None before the first merge."""
-        parts = [self.store.read(f"{self.name}/v={v}").where(F.col("year") == y)
-                 for y, v in sorted(self.year_versions().items()) if years is None or y in years]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-    def commit(self, df: DataFrame, weeks: Sequence[dt.date], years: Sequence[int]) -> None:
-        """Write the touched years as the next version, then log the weeks and the years."""
-        log = self.log()
-        version = 1 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
-        self.store.write(f"{self.name}/v={version}", df, ("year",))
-        entries = ([("week", w, version, None) for w in weeks]
-                   + [("year", None, version, int(y)) for y in years])
-        self.store.write(self.log_name, self.store.spark.createDataFrame(
-            entries, "kind string, week date, version int, year int"), mode="append")
-
-
-def pending_weeks(week_values: DataFrame, column: str, processed: set[dt.date]) -> list[dt.date]:
-    """Distinct weeks (one value per week, read back to the driver) not yet processed."""
-    weeks = sorted(r[0] for r in week_values.select(column).distinct().collect() if r[0] is not None)
-    return [w for w in weeks if w not in processed]
-
-
-def _chunks(items: list, size: int) -> list[list]:
-    return [items[i:i + size] for i in range(0, len(items), size)] if items else []
+def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Sequence[dt.date]) -> None:
+    """Append ``cleaned`` to ``target``, one batch for each of ``weeks``, in order.
+
+    The rows are stored by week first, so a backlog is cleaned in one pass and each batch reads
+    only its own week. Rebalancing splits a large week over several files.
+    """
+    spark = cleaned.sparkSession
+    path = fresh_dir(spark, f"{target.name}-by-week")
+    cleaned.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+    by_week = spark.read.schema(cleaned.schema).parquet(path)
+    first = 1 + max((number for number, _ in target.complete()), default=0)
+    for number, week in enumerate(weeks, first):
+        target.write(number, str(week), by_week.where(F.col(column) == F.lit(week)))
 
 
 def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
-                           weeks_per_merge: int = 1, table: str = "enrollments") -> DataFrame:
-    """Merge every unprocessed weekly extract into the stored clean enrollment table.
-
-    Weeks are applied in extract_week order, ``weeks_per_merge`` at a time, each once: the
-    week's lines are cleaned and collapsed, then a new key inserts and an existing key adds
-    its count. Only the years the week's lines fall in are read and rewritten. Institute ids
-    are kept in an append-only table: a name gets the next id the first time it appears (by
-    week, then name) and never changes. Several weeks in one merge give exactly the result of
-    merging them one by one, since sums add up and ids follow first weeks.
+                           table: str = "enrollment_weeks") -> DataFrame:
+    """Merge every extract that is not merged yet, in extract_week order, and return the table.
+
+    A week's lines are cleaned and collapsed by key. In the table, a key has the sum of its weeks.
+    """
+    target = BatchTable(store, table, ENROLLMENT_BATCH_SCHEMA)
+    weeks = pending_weeks(raw.enrollment, "extract_week", target)
+    if weeks:
+        lines = standardize_column(
+            facts.enrollment_lines(raw.enrollment.where(F.col("extract_week").isin(weeks))), "district",
+            matcher.mapping, matcher.mapping_rows)
+        kept = drop_null_keys(lines, ENROLLMENT_KEYS).withColumn("enrolled", coerce_number(F.col("enrolled")))
+        collapsed = kept.groupBy("extract_week", *ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
+        cleaned = lookup_join(collapsed, matcher.did_lookup("district"), "district", "left",
+                              lookup_rows=matcher.dictionary_rows)
+        append_weeks(target, cleaned, "extract_week", weeks)
+    return merged_enrollments(target)
+
+
+def merged_enrollments(target: BatchTable) -> DataFrame:
+    """The clean enrollment table of all merged weeks.
+
+    Institutes are numbered by the batch that first holds them, then by name. Later batches have
+    higher numbers, so an institute keeps its id.
     """
-    target = YearVersionedTable(store, table, ENROLLMENTS_SCHEMA)
-    id_table = f"{table}_institute_ids"
-    weeks = pending_weeks(raw.enrollment, "extract_week", target.processed_weeks())
-    for chunk in _chunks(weeks, weeks_per_merge):
-        lines = raw.enrollment.where(F.col("extract_week").isin(chunk))
-        lines = standardize_column(facts.enrollment_lines(lines), "district",
-                                   matcher.mapping, matcher.mapping_rows)
-        kept = drop_null_keys(lines, ENROLLMENT_KEYS).withColumn(
-            "enrolled", coerce_number(F.col("enrolled")))
-        # The years of a few weeks of lines: a handful of values, read back to the driver.
-        years = [r[0] for r in kept.select("year").distinct().collect()]
-        if not years:
-            target.commit(kept.sparkSession.createDataFrame([], ENROLLMENTS_SCHEMA), chunk, [])
-            continue
-        batch = kept.groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
-        current = target.read(years)
-        merged = batch if current is None else (
-            current.select(*ENROLLMENT_KEYS, "enrolled").unionByName(batch)
-            .groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled")))
-        known = store.read(id_table) if store.exists(id_table) else None
-        first_week = kept.groupBy("institute_name").agg(F.min("extract_week").alias("first_week"))
-        new_names = first_week if known is None else first_week.join(known, "institute_name", "left_anti")
-        start = 0 if known is None else known.select(
-            F.coalesce(F.max(F.col("iid").cast("long")), F.lit(0))).first()[0]
-        numbered = consecutive_numbers(new_names, [F.col("first_week"), F.col("institute_name")], "__n")
-        new_ids = materialize(numbered.select(
-            "institute_name", zero_pad(F.col("__n") + F.lit(start)).alias("iid")), "new_ids")
-        store.write(id_table, new_ids, mode="append")
-        ids = store.read(id_table)
-        with_did = lookup_join(merged, matcher.did_lookup("district"), "district", "left",
-                               lookup_rows=matcher.dictionary_rows)
-        result = with_did.join(ids, "institute_name", "left").select(*ENROLLMENTS_SCHEMA.fieldNames())
-        target.commit(result, chunk, years)
-    return target.read()
-
-
-class WeekLog:
-    """Append-only log of the weeks merged into a table."""
-
-    def __init__(self, store: TableStore, name: str):
-        self.store = store
-        self.name = name
-
-    def processed(self) -> set[dt.date]:
-        """Weeks already merged (one value per week, read back to the driver)."""
-        if not self.store.exists(self.name):
-            return set()
-        return {r[0] for r in self.store.read(self.name).select("week").distinct().collect()}
-
-    def append(self, weeks: Sequence[dt.date]) -> None:
-        """Record ``weeks`` as merged."""
-        entries = self.store.spark.createDataFrame([(w,) for w in weeks], "week date")
-        self.store.write(self.name, entries, mode="append")
+    rows = target.read()
+    first_seen = rows.groupBy("institute_name").agg(F.min("batch").alias("first_batch"))
+    ids = consecutive_numbers(first_seen, [F.col("first_batch"), F.col("institute_name")], "__n")\
+        .select("institute_name", zero_pad(F.col("__n")).alias("iid"))
+    merged = rows.groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"),
+                                                F.max_by("did", "batch").alias("did"))
+    return merged.join(ids, "institute_name", "left").select(*ENROLLMENTS_SCHEMA.fieldNames())
 
 
 def merge_grievance_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
-                          weeks_per_merge: int = 1, table: str = "grievances") -> DataFrame:
-    """Merge grievance records, by the Monday-starting week (UTC) they were received, into
-    the stored clean grievance table.
-
-    Each week's records are cleaned (bad dates set aside) and merged by key: new keys insert
-    and existing keys keep the larger resolved flag. Only the year partitions that the
-    week's records fall in are read and replaced. Merged weeks are logged and skipped on a
-    restart; a week merged again would change nothing anyway, since the maximum is
-    idempotent.
+                          table: str = "grievance_weeks") -> DataFrame:
+    """Merge the records of every week of receipt (from Monday, UTC) that is not merged yet, in order.
+
+    Records whose date does not parse are written aside by week. In the table, a key has the
+    larger resolved flag, so merging a week again changes nothing.
     """
-    target = PartitionedTable(store, table, GRIEVANCES_SCHEMA, ("year",))
-    log = WeekLog(store, f"{table}_log")
+    target = BatchTable(store, table, GRIEVANCES_SCHEMA)
     received = raw.grievance.withColumn("week", utc_week_start(F.col("received_at")))
-    weeks = pending_weeks(received, "week", log.processed())
-    for chunk in _chunks(weeks, weeks_per_merge):
-        records = received.where(F.col("week").isin(chunk)).drop("week")
-        store.write(f"grievance_quarantine/from={chunk[0]}", facts.quarantined_dates(records))
-        batch = facts.clean_grievances(records, raw.categories, matcher)
-        # The submission years of the chunk: a handful of values, read back to the driver.
-        years = [r[0] for r in batch.select("year").distinct().collect()]
-        if years:
-            current = target.read(F.col("year").isin(years))
-            merged = batch if current is None else (
-                current.unionByName(batch).groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
-                .agg(F.max("resolved").alias("resolved")))
-            target.replace_partitions(merged)
-        log.append(chunk)
-    return target.read()
+    weeks = pending_weeks(received, "week", target)
+    if weeks:
+        start = dt.datetime.combine(weeks[0], dt.time(), tzinfo=dt.timezone.utc)
+        records = received.where((F.col("received_at") >= F.lit(start)) & F.col("week").isin(weeks))
+        (facts.quarantined_dates(records).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(store.path(f"{table}_quarantine")))
+        cleaned = facts.clean_grievances(records, raw.categories, matcher, ("week",))
+        append_weeks(target, cleaned, "week", weeks)
+    return merged_grievances(target)
+
+
+def merged_grievances(target: BatchTable) -> DataFrame:
+    """The clean grievance table of all merged batches: the larger resolved flag of each key."""
+    return (target.read().groupBy(*GRIEVANCE_KEYS, "year")
+            .agg(F.max("resolved").alias("resolved"), F.max_by("did", "batch").alias("did"),
+                 F.max_by("category", "batch").alias("category"))
+            .select(*GRIEVANCES_SCHEMA.fieldNames()))

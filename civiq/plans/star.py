@@ -50,7 +50,7 @@ def build_star_tables(raw: RawInputs, matcher: DistrictMatcher | None = None) ->
     matcher = matcher or facts.build_matcher(raw)
     core = materialize(facts.enrollment_core(raw.enrollment, matcher))
     institutes = materialize(facts.institute_dimension(core))
-    enrollments = facts.attach_institute_ids(core, institutes)
+    enrollments = materialize(facts.attach_institute_ids(core, institutes))
     grievances = materialize(facts.clean_grievances(raw.grievance, raw.categories, matcher))
     tables = {
         "districts": matcher.dictionary.select("did", "name"),
@@ -127,7 +127,11 @@ def star_schema_build(raw: RawInputs, store: TableStore,
     dates are written aside; foreign-key orphans are written as a report table; after the
     load, the stored schemas are validated. Returns (table_name, row_count).
     """
-    star = build_star_tables(raw, matcher)
+    return load_star(build_star_tables(raw, matcher), store)
+
+
+def load_star(star: StarTables, store: TableStore) -> DataFrame:
+    """Check, store and validate built tables; see :func:`star_schema_build`."""
     check_primary_keys(star.tables)
     store.write("grievance_quarantine", star.quarantine)
     store.write("fk_orphans", orphan_report(star.tables))

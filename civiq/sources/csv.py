@@ -8,6 +8,10 @@ strings and only unquoted empty fields become null.
 
 from __future__ import annotations
 
+from csv import reader
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,22 +45,42 @@ def read_csv_by_position(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line (only the first line of a file is read)."""
-    return spark.read.options(**{**READ_OPTIONS, "multiLine": "false"}).csv(path).columns
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files under ``path`` by their header line.
+
+    Line ids rise within a file, so the header is the line with the smallest id of a file's first
+    block. One line per distinct header and one path per file reach the driver.
+    """
+    lines = (spark.read.text(path)
+             .select("value", "_metadata.file_path", "_metadata.file_block_start",
+                     F.monotonically_increasing_id().alias("id"))
+             .where("file_block_start = 0"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "id").alias("header"))
+    grouped = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    return {r["header"]: [unquote(f) for f in r["files"]] for r in grouped}
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
                      null_tokens: tuple[str, ...] | None = NULL_TOKENS) -> DataFrame:
     """Read CSV files binding columns by header name to the declared ``schema``.
 
-    Every field is read as text under a schema declared from the header (no inference),
-    values equal to a missing-value token become null, then each declared column is cast
-    to its declared type, in declared order.
+    Files may order their columns differently: those with the same header are read together.
+    Every field is read as text (no inference), values equal to a missing-value token become
+    null, then each declared column is cast to its declared type, in declared order.
     """
-    names = header_columns(spark, path)
-    as_text = StructType([StructField(n, StringType(), True) for n in names])
-    df = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path)
+    groups = files_by_header(spark, path)
+    if not groups:
+        return spark.createDataFrame([], schema)
+    parts = []
+    for header, files in groups.items():
+        names = next(reader([header.removeprefix("\ufeff")]))
+        as_text = StructType([StructField(n, StringType(), True) for n in names])
+        df = spark.read.schema(as_text).options(**READ_OPTIONS).csv(path if len(groups) == 1 else files)
+        parts.append(_typed(df, schema, null_tokens))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed(df: DataFrame, schema: StructType, null_tokens: tuple[str, ...] | None) -> DataFrame:
     cols = []
     for field in schema.fields:
         value = F.col(field.name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 class TableStore:
@@ -38,45 +38,46 @@ class TableStore:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return df
 
-    def exists(self, name: str) -> bool:
-        """Whether table ``name`` has been written (file-system metadata only)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
 
+class BatchTable:
+    """A stored table kept as a series of batches, which readers combine by key.
 
-class PartitionedTable:
-    """A stored table partitioned by some columns, updated by replacing whole partitions.
-
-    ``replace_partitions`` first writes the new content of the touched partitions to a fresh
-    folder in the shared checkpoint folder, then writes it over the table with dynamic
-    partition overwrite, so only those partitions are rewritten and the table is never read
-    and overwritten by the same job. Replacing partitions with the same content again changes
-    nothing, which makes replays of a merge harmless.
+    Every batch has a number, a label and a folder of its own, and counts only once Spark's
+    success marker is in that folder. Adding a batch costs no more than the batch. A stop at any
+    moment leaves the earlier batches as they were, and writing the unfinished batch again
+    replaces only its own folder.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: StructType, partition_by: Sequence[str]):
+    def __init__(self, store: TableStore, name: str, schema: StructType):
         self.store = store
         self.name = name
         self.schema = schema
-        self.partition_by = tuple(partition_by)
-
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return self.store.exists(self.name)
-
-    def read(self, where=None) -> DataFrame | None:
-        """The table (pruned to partitions matching ``where`` when given), or None if unwritten."""
-        if not self.exists():
-            return None
-        df = self.store.read(self.name, self.schema)
-        return df if where is None else df.where(where)
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Make ``df`` the complete content of every partition it holds rows for."""
-        from civiq.operators.joins import materialize
-
-        staged = materialize(df.select(*self.schema.fieldNames()), f"{self.name}-staged")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.store.path(self.name)))
+
+    def _folder(self, number: int | str, label: str) -> str:
+        return f"{self.store.path(self.name)}/batch={number}/label={label}"
+
+    def complete(self) -> dict[tuple[int, str], str]:
+        """Folders of the complete batches by (number, label), from file-system metadata."""
+        context = self.store.spark.sparkContext
+        marker = context._jvm.org.apache.hadoop.fs.Path(self._folder("*", "*") + "/_SUCCESS")
+        found = marker.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marker)
+        folders = {}
+        for status in found or ():
+            folder = status.getPath().getParent()
+            number = int(folder.getParent().getName().removeprefix("batch="))
+            label = folder.getName().removeprefix("label=")
+            folders[number, label] = self._folder(number, label)
+        return folders
+
+    def write(self, number: int, label: str, df: DataFrame) -> None:
+        """Store ``df`` as the batch ``number``, replacing what an earlier attempt left of it."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(number, label))
+
+    def read(self) -> DataFrame:
+        """Rows of all complete batches with their batch number in ``batch``; none before the first one."""
+        schema = StructType([*self.schema.fields, StructField("batch", IntegerType())])
+        folders = sorted(self.complete().values())
+        if not folders:
+            return self.store.spark.createDataFrame([], schema)
+        return (self.store.spark.read.schema(schema).option("basePath", self.store.path(self.name))
+                .parquet(*folders).select(*schema.fieldNames()))

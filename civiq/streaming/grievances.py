@@ -7,18 +7,15 @@ Raw grievance records arrive as files; each micro-batch is handled by ``foreachB
    keys, resolved flag, collapse, ``did``, category); the batch's *distinct* district
    spellings are scored against the district list, so spellings never seen before are
    handled;
-3. the stored fact's partitions for the submission years in the batch are merged with the
-   clean rows by key (new keys insert, existing keys keep the larger resolved flag) and
-   replaced; other years are not touched;
-4. the counts (grievances by year and category, and by district and submission week) of
-   those years are recounted from the merged fact partitions and replaced, so a re-sent
-   record changes no count and a record received months late still updates its own year
-   and week.
-
-Every step replaces whole partitions with content computed from the stored fact and the
-batch, so running a batch again gives the same tables: a restart after a stop, which
-replays the last unfinished batch, neither loses nor double counts records. Progress
-through the source is kept in the stream's checkpoint folder.
+3. the clean rows are appended to the stored fact as one batch, numbered like the micro-batch.
+
+A key's rows are combined when the fact is read: the larger resolved flag counts. The counts by
+category and by week come from the fact as read, so a re-sent record changes no count and a record
+received months late still updates its own year and week.
+
+A batch counts once it is complete, and writing it again replaces only itself. After a stop, the
+stream repeats its unfinished batch and neither loses nor double counts records. Progress through
+the source is kept in the stream's checkpoint folder, which belongs to one store.
 """
 
 from __future__ import annotations
@@ -28,33 +25,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from civiq.operators.matching import DictionaryScorer
 from civiq.plans import facts
 from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
-from civiq.plans.schemas import GRIEVANCE_KEYS, GRIEVANCES_SCHEMA
-from civiq.sources.store import PartitionedTable, TableStore
+from civiq.plans.refresh import merged_grievances
+from civiq.plans.schemas import GRIEVANCES_SCHEMA
+from civiq.sources.store import BatchTable, TableStore
 
 GRIEVANCE_RAW_SCHEMA = StructType([
     StructField("district_name", StringType()), StructField("submission_date", StringType()),
     StructField("grievance_text", StringType()), StructField("submitted_by", StringType()),
     StructField("resolved", StringType()), StructField("received_at", TimestampType())])
 
-CATEGORY_COUNTS = "grievances_by_category"
-WEEKLY_COUNTS = "weekly_district_counts"
-FACT = "grievances"
-
-CATEGORY_COUNTS_SCHEMA = StructType([
-    StructField("year", IntegerType()), StructField("category", StringType()),
-    StructField("num_grievances", LongType())])
-# Weekly counts are kept per submission year as well, so a year's partition can be recounted
-# on its own; the monitoring feed sums a week over the years it spans.
-WEEKLY_COUNTS_SCHEMA = StructType([
-    StructField("did", StringType()), StructField("week_start", DateType()),
-    StructField("num_grievances", LongType()), StructField("year", IntegerType())])
-
 
 def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Raw grievance records from Parquet files dropped into ``landing``."""
@@ -62,8 +46,6 @@ def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-
-
 @dataclass
 class GrievanceStreamState:
     """The stored outputs of the grievance stream and the static lookups it uses."""
@@ -76,26 +58,24 @@ class GrievanceStreamState:
 
     def __post_init__(self) -> None:
         self.scorer = DictionaryScorer(self.dictionary)
-        self.fact = PartitionedTable(self.store, FACT, GRIEVANCES_SCHEMA, ("year",))
-        self.by_category = PartitionedTable(self.store, CATEGORY_COUNTS, CATEGORY_COUNTS_SCHEMA, ("year",))
-        self.weekly = PartitionedTable(self.store, WEEKLY_COUNTS, WEEKLY_COUNTS_SCHEMA, ("year",))
+        self.fact = BatchTable(self.store, "grievances", GRIEVANCES_SCHEMA)
 
     # ------------------------------------------------------------ outputs
 
-    def clean_fact(self) -> DataFrame | None:
+    def clean_fact(self) -> DataFrame:
         """The stored clean grievance fact."""
-        return self.fact.read()
+        return merged_grievances(self.fact)
 
-    def category_counts(self) -> DataFrame | None:
-        """Report 2 kept current: (year, category, num_grievances)."""
-        df = self.by_category.read()
-        return None if df is None else df.select("year", "category", "num_grievances")
+    def category_counts(self) -> DataFrame:
+        """Current number of grievances by (year, category)."""
+        return (self.clean_fact().where(F.col("grievance_text").isNotNull())
+                .groupBy("year", "category").agg(F.count(F.lit(1)).alias("num_grievances")))
 
-    def weekly_counts(self) -> DataFrame | None:
-        """Monitoring feed: (did, week_start, num_grievances) over all submission years."""
-        df = self.weekly.read()
-        return None if df is None else (df.groupBy("did", "week_start")
-                                        .agg(F.sum("num_grievances").alias("num_grievances")))
+    def weekly_counts(self) -> DataFrame:
+        """Current number of grievances by (did, week_start), the Monday of the submission week."""
+        week = F.to_date(F.date_trunc("week", "submission_date")).alias("week_start")
+        return (self.clean_fact().where(F.col("did").isNotNull())
+                .groupBy("did", week).agg(F.count(F.lit(1)).alias("num_grievances")))
 
     # ------------------------------------------------------------ one micro-batch
 
@@ -112,29 +92,9 @@ class GrievanceStreamState:
         """Handle one micro-batch (the ``foreachBatch`` function); see the module docstring."""
         self.store.write(f"quarantine/batch={batch_id}", facts.quarantined_dates(records))
         matcher = self.batch_matcher(records)
-        clean = facts.clean_grievances(records, self.categories, matcher).cache()
         try:
-            # The submission years of one batch: a handful of values, read back to the driver.
-            years = [r[0] for r in clean.select("year").distinct().collect()]
-            if not years:
-                return
-            touched = F.col("year").isin(years)
-            current = self.fact.read(touched)
-            merged = clean if current is None else (
-                current.unionByName(clean)
-                .groupBy(*GRIEVANCE_KEYS, "year", "did", "category")
-                .agg(F.max("resolved").alias("resolved")))
-            self.fact.replace_partitions(merged)
-            fact_now = self.fact.read(touched)
-            self.by_category.replace_partitions(
-                fact_now.where(F.col("grievance_text").isNotNull())
-                .groupBy("year", "category").agg(F.count(F.lit(1)).alias("num_grievances")))
-            self.weekly.replace_partitions(
-                fact_now.where(F.col("did").isNotNull())
-                .groupBy("year", "did", F.to_date(F.date_trunc("week", "submission_date")).alias("week_start"))
-                .agg(F.count(F.lit(1)).alias("num_grievances")))
+            self.fact.write(batch_id, "stream", facts.clean_grievances(records, self.categories, matcher))
         finally:
-            clean.unpersist()
             matcher.mapping.unpersist()
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from civiq.functions.dates import parse_mixed_timestamp
 from civiq.operators.dimensions import consecutive_numbers, ntile_buckets
+from civiq.sources.csv import read_csv_by_name
 from civiq.sources.html import extract_named_lists
 
 
@@ -29,3 +31,12 @@ def test_numbers_do_not_rest_on_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(got) == (1, 30_000, 30_000) and sorted(r["count"] for r in buckets) == [7_500] * 4
+
+
+def test_csv_columns_follow_each_files_header(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('district,program\n"North, East",Welder\nSouth,NA\n')
+    (tmp_path / "c.csv").write_text("program,district\nFitter,West\n")
+    (tmp_path / "empty.csv").write_text("program,district\n")
+    schema = StructType([StructField("district", StringType()), StructField("program", StringType())])
+    got = {tuple(r) for r in read_csv_by_name(spark, str(tmp_path), schema).collect()}
+    assert got == {("North, East", "Welder"), ("South", None), ("West", "Fitter")}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from civiq.operators.analytics import linear_fit, optional_slice, padded_extent, relative_change, top_k
+from civiq.operators.clustering import similarity_links
 from civiq.operators.collapse import collapse
+from civiq.operators.components import connected_components
 from civiq.operators.dimensions import (consecutive_numbers, extend_ordered, first_seen_dimension,
                                         ntile_buckets)
 from civiq.operators.joins import lookup_join
@@ -171,24 +175,26 @@ def test_html_lists_quotes_and_case(spark):
 
 
 def test_components_follow_chains(spark):
-    from civiq.operators.clustering import connected_components, similarity_links
-
-    values = spark.createDataFrame([(v,) for v in ["abcdefgh", "abcdefgx", "abcdefxx", "zzzz", "qwerty"]],
-                                   "v string")
-    links = similarity_links(values, "v", 0.9)
+    words = ["abcdefgh", "abcdefgx", "abcdefxx", "zzzz", "qwerty", "", None]
+    links = similarity_links(spark.createDataFrame([(v,) for v in words], "v string"), "v", 0.9)
     pairs = {(r.a, r.b) for r in links.collect()}
     assert all((b, a) in pairs for a, b in pairs)
-    got = {r.value: r.component for r in connected_components(values, "v", links).collect()}
-    assert got == {"abcdefgh": "abcdefgh", "abcdefgx": "abcdefgh", "abcdefxx": "abcdefgh",
-                   "zzzz": "zzzz", "qwerty": "qwerty"}
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {"abcdefgh": "abcdefgh", "abcdefgx": "abcdefgh", "abcdefxx": "abcdefgh"}
 
 
-def test_size_checks_stop_long_lists(spark):
-    from civiq.operators.clustering import similarity_links
+@pytest.mark.parametrize("threshold", [0.3, 0.65, 0.75, 0.85, 0.9, 0.95])
+def test_similarity_links_equal_all_pairs(spark, threshold):
+    # Made-up words over few letters, so that many pairs lie near each threshold.
+    rng = random.Random(5)
+    words = sorted({"".join(rng.choices("abcde", k=rng.randint(1, 11))) for _ in range(150)}
+                   | {"abcd", "abcdefghij"})
+    links = similarity_links(spark.createDataFrame([(w,) for w in words], "v string"), "v", threshold)
+    assert {(r.a, r.b) for r in links.collect()} == {
+        (a, b) for a in words for b in words if a != b and jaro_winkler_score(a, b) > threshold}
 
+
+def test_size_checks_stop_long_lists(spark):
     d = _dictionary(spark, ["A", "B", "C"])
     with pytest.raises(ValueError):
         DictionaryScorer(d, max_entries=2)
-    values = spark.createDataFrame([("x",), ("y",), ("z",)], "v string")
-    with pytest.raises(ValueError):
-        similarity_links(values, "v", 0.9, max_values=2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from civiq.plans import facts, refresh
 from civiq.plans.context import LoadContext
-from civiq.plans.schemas import ENROLLMENTS_SCHEMA
 from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
-from civiq.sources.store import TableStore
+from civiq.sources.store import BatchTable, TableStore
 from tests import brute
 
 
@@ -24,48 +24,75 @@ def ctx(spark, small):
     return LoadContext(spark, small)
 
 
-def _first_half(raw: RawInputs) -> RawInputs:
-    weeks = sorted(r[0] for r in raw.enrollment.select("extract_week").distinct().collect())
-    cut = weeks[len(weeks) // 2]
-    received_cut = dt.datetime.combine(cut, dt.time(), tzinfo=dt.timezone.utc)
-    return RawInputs(raw.enrollment.where(F.col("extract_week") < F.lit(cut)),
-                     raw.grievance.where(F.col("received_at") < F.lit(received_cut)),
-                     raw.pages, raw.categories)
+def _rows(df) -> Counter:
+    return Counter(df.collect())
 
 
-def test_enrollment_merge_restart_skips_logged_weeks(spark, ctx):
-    store = TableStore(spark, fresh_dir(spark, "merge_test"))
-    refresh.merge_enrollment_weeks(_first_half(ctx.raw), store, ctx.matcher, weeks_per_merge=7)
-    before = {r.institute_name: r.iid for r in
-              refresh.YearVersionedTable(store, "enrollments", ENROLLMENTS_SCHEMA).read()
-              .select("institute_name", "iid").distinct().collect()}
-    final = refresh.merge_enrollment_weeks(ctx.raw, store, ctx.matcher, weeks_per_merge=7)
-    full = facts.clean_enrollments(ctx.raw.enrollment, ctx.matcher).fact.drop("iid")
-    assert Counter(final.drop("iid").collect()) == Counter(full.collect())
-    after = {r.institute_name: r.iid for r in final.select("institute_name", "iid").distinct().collect()}
-    assert all(after[name] == iid for name, iid in before.items())
-    assert len(set(after.values())) == len(after)
-    # Running again with nothing new changes nothing.
-    again = refresh.merge_enrollment_weeks(ctx.raw, store, ctx.matcher, weeks_per_merge=7)
-    assert Counter(again.collect()) == Counter(final.collect())
+def _first_weeks(raw: RawInputs, count: int) -> RawInputs:
+    weeks = sorted(r[0] for r in raw.enrollment.select("extract_week").distinct().collect())[:count]
+    end = dt.datetime.combine(weeks[-1] + dt.timedelta(days=7), dt.time(), tzinfo=dt.timezone.utc)
+    return RawInputs(raw.enrollment.where(F.col("extract_week").isin(weeks)),
+                     raw.grievance.where(F.col("received_at") < F.lit(end)), raw.pages, raw.categories)
+
+
+def _stop_after(monkeypatch, batches: int) -> None:
+    """Let ``batches`` batches complete, then leave a half-written one and fail."""
+    write = BatchTable.write
+    written = []
 
+    def failing(self, number, label, df):
+        write(self, number, label, df)
+        written.append(label)
+        if len(written) > batches:
+            Path(self._folder(number, label).removeprefix("file:"), "_SUCCESS").unlink()
+            raise RuntimeError("stopped")
 
-def test_weekly_merge_granularity_does_not_matter(spark, ctx):
-    # The first 20 extract weeks, merged one by one and nine at a time.
-    weeks = sorted(r[0] for r in ctx.raw.enrollment.select("extract_week").distinct().collect())[:20]
-    raw = RawInputs(ctx.raw.enrollment.where(F.col("extract_week").isin(weeks)), ctx.raw.grievance,
-                    ctx.raw.pages, ctx.raw.categories)
-    one = refresh.merge_enrollment_weeks(raw, TableStore(spark, fresh_dir(spark, "w1")), ctx.matcher, 1)
-    many = refresh.merge_enrollment_weeks(raw, TableStore(spark, fresh_dir(spark, "w9")), ctx.matcher, 9)
-    assert Counter(one.collect()) == Counter(many.collect())
+    monkeypatch.setattr(BatchTable, "write", failing)
+
+
+def test_enrollment_merge_goes_on_after_a_stop(spark, ctx, monkeypatch):
+    raw = _first_weeks(ctx.raw, 12)
+    store = TableStore(spark, fresh_dir(spark, "merge_test"))
+    with monkeypatch.context() as patch:
+        _stop_after(patch, 5)
+        with pytest.raises(RuntimeError):
+            refresh.merge_enrollment_weeks(raw, store, ctx.matcher)
+    target = BatchTable(store, "enrollment_weeks", refresh.ENROLLMENT_BATCH_SCHEMA)
+    assert len(target.complete()) == 5
+    before = {r.institute_name: r.iid for r in refresh.merged_enrollments(target).collect()}
+    final = refresh.merge_enrollment_weeks(raw, store, ctx.matcher)
+    assert len(target.complete()) == 12
+    assert _rows(final.drop("iid")) == _rows(facts.clean_enrollments(raw.enrollment, ctx.matcher).fact.drop("iid"))
+    after = {r.institute_name: r.iid for r in final.collect()}
+    assert before.items() <= after.items() and len(set(after.values())) == len(after)
+    # Running again with nothing new changes nothing.
+    assert _rows(refresh.merge_enrollment_weeks(raw, store, ctx.matcher)) == _rows(final)
 
 
-def test_grievance_merge_restart(spark, ctx):
+def test_grievance_merge_goes_on_after_a_stop(spark, ctx, monkeypatch):
+    raw = _first_weeks(ctx.raw, 12)
     store = TableStore(spark, fresh_dir(spark, "gmerge_test"))
-    refresh.merge_grievance_weeks(_first_half(ctx.raw), store, ctx.matcher, weeks_per_merge=10)
-    final = refresh.merge_grievance_weeks(ctx.raw, store, ctx.matcher, weeks_per_merge=10)
-    full = facts.clean_grievances(ctx.raw.grievance, ctx.raw.categories, ctx.matcher)
-    assert Counter(final.collect()) == Counter(full.collect())
+    with monkeypatch.context() as patch:
+        _stop_after(patch, 3)
+        with pytest.raises(RuntimeError):
+            refresh.merge_grievance_weeks(raw, store, ctx.matcher)
+    final = refresh.merge_grievance_weeks(raw, store, ctx.matcher)
+    assert _rows(final) == _rows(facts.clean_grievances(raw.grievance, raw.categories, ctx.matcher))
+    bad = store.read("grievance_weeks_quarantine").drop("week")
+    assert _rows(bad.select(*raw.grievance.columns)) == _rows(facts.quarantined_dates(raw.grievance))
+
+
+def test_weeks_without_complete_lines_merge(spark, data_root):
+    odd = LoadContext(spark, os.path.join(data_root, "odd"))
+    keys = ["year", "district", "institute_name", "program", "gender"]
+    complete = facts.enrollment_lines(odd.raw.enrollment).dropna(subset=keys).select("extract_week").distinct()
+    empty = odd.raw.enrollment.select("extract_week").distinct().join(complete, "extract_week", "left_anti")
+    weeks = [r[0] for r in empty.collect()] + [r[0] for r in complete.orderBy("extract_week").limit(8).collect()]
+    assert len(weeks) > 8
+    raw = RawInputs(odd.raw.enrollment.where(F.col("extract_week").isin(weeks)), odd.raw.grievance,
+                    odd.raw.pages, odd.raw.categories)
+    merged = refresh.merge_enrollment_weeks(raw, TableStore(spark, fresh_dir(spark, "odd")), odd.matcher)
+    assert _rows(merged.drop("iid")) == _rows(facts.clean_enrollments(raw.enrollment, odd.matcher).fact.drop("iid"))
 
 
 def test_weekly_refresh_is_repeatable(spark, ctx):
