@@ -7,8 +7,12 @@ the full sets confirm it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +28,102 @@ from civiq.operators.joins import materialize
 
 # Documents are linked from this similarity of their shingle sets on.
 SIMILARITY = Fraction(85, 100)
-# Values kept per sketch, and how many neighbouring ones make a key of an inverted list. Two sets of
-# similarity 0.85 miss every common run of 4 in 48 values about once in a million pairs.
-SKETCH_VALUES = 48
-RUN_VALUES = 4
-# Sets of up to this many shingles also use runs of 3, which makes small sets exact.
-SMALL_SET = 7
-# Similarity below which the estimate from two union sketches rules a pair out (over 5 deviations).
-ESTIMATE_FLOOR = 0.5
+# Cleaning a corpus removes near copies from this similarity on.
+CLEANING_SIMILARITY = Fraction(8, 10)
+# Longest run of neighbouring sketch values that makes a key of an inverted list.
+LONGEST_RUN = 4
+# Sketches hold so many values that two similar sets lack a common run less often than this.
+MISSED_PAIRS = 1e-6
+# An estimate from two union sketches rules a pair out this far below the similarity (over 5 deviations).
+ESTIMATE_MARGIN = 0.35
 # Shingles compared in one task; larger groups are compared in pairs of blocks.
 BLOCK_SHINGLES = 1_000_000
 _LARGEST = np.uint64((1 << 64) - 1)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, nodes, keys, counts = [], [], [], []
-        for piece in pieces(batch.column("text"), WHITE_SPACE):
-            hashes, bounds = distinct_shingles(piece)
-            size = np.diff(bounds)
-            sizes.append(size)
-            nodes.append(mix(row_sums(mix(hashes), bounds) + size.astype(np.uint64)))
-            kept = np.minimum(size, SKETCH_VALUES)
-            for width, limit in ((RUN_VALUES, None), (RUN_VALUES - 1, SMALL_SET)):
-                runs = np.maximum(kept - width + 1, 0)
-                if limit:
-                    runs[size > limit] = 0
-                at = np.repeat(bounds[:-1] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-                key = np.full(len(at), width, np.uint64)
-                for i in range(width):
-                    key = mix(key * np.uint64(31) + hashes[at + i])
-                keys.append((np.repeat(np.arange(piece.rows) + piece.first, runs), key))
-        rows, key = (np.concatenate(x) for x in zip(*keys)) if keys else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        order = np.argsort(rows, kind="stable")
-        edges = np.searchsorted(rows[order], np.arange(len(batch) + 1)).astype(np.int32)
-        join = lambda x, t: np.concatenate(x).astype(t) if x else np.zeros(0, t)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("content"), pa.array(join(sizes, np.int64)),
-             pa.array(join(nodes, np.uint64).view(np.int64)),
-             pa.ListArray.from_arrays(edges, pa.array(key[order].view(np.int64)))],
-            ["id", "content", "n_shingles", "node", "keys"])
+@dataclass(frozen=True)
+class SketchPlan:
+    """What sketches must hold to find all pairs of a similarity.
+
+    ``values`` are kept per sketch. ``runs`` has the lengths of the runs that make keys, each with the
+    size of the largest sets that use it (None for all sets).
+    """
+
+    similarity: Fraction
+    values: int
+    runs: tuple[tuple[int, int | None], ...]
+
+
+def _chance_without_run(similarity: float, run: int, values: int) -> float:
+    """Chance that the sketches of two large sets of this similarity have no common run."""
+    states, missed = {(0, 0, 0): 1.0}, 0.0
+    alone = (1 - similarity) / 2
+    while states:
+        after = defaultdict(float)
+        for (one, other, length), chance in states.items():
+            if max(one, other) == values:
+                missed += chance
+                continue
+            if length + 1 < run:
+                after[one + 1, other + 1, length + 1] += chance * similarity
+            after[one + 1, other, 0] += chance * alone
+            after[one, other + 1, 0] += chance * alone
+        states = after
+    return missed
+
+
+@lru_cache
+def sketch_plan(similarity: Fraction) -> SketchPlan:
+    """The sketches for a similarity between 0 and 1.
+
+    Values outside the common part cut it into runs. In small sets the longest of them can be shorter
+    than the usual key: sets of 5 and 4 shingles may share only runs of 2. Sets up to the size where
+    that happens use shorter runs as well, so that no pair of completely sketched sets is missed.
+    """
+    if not 0 < similarity < 1:
+        raise ValueError(f"similarity must be between 0 and 1, not {similarity}")
+    run = min(LONGEST_RUN, max(1, math.floor(similarity / (1 - similarity))))
+    values = 16
+    while _chance_without_run(float(similarity), run, values) > MISSED_PAIRS:
+        values += 16
+    largest = {}
+    for union in range(2, 2 * values):
+        for common in range(max(1, math.ceil(similarity * union)), union):
+            shared = -(-common // (union - common + 1))
+            if shared < run:
+                largest[shared] = max(largest.get(shared, 0), min(union, values))
+    return SketchPlan(similarity, values, ((run, None), *sorted(largest.items(), reverse=True)))
+
+
+def _sketches(plan: SketchPlan) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, nodes, keys, counts = [], [], [], []
+            for piece in pieces(batch.column("text"), WHITE_SPACE):
+                hashes, bounds = distinct_shingles(piece)
+                size = np.diff(bounds)
+                sizes.append(size)
+                nodes.append(mix(row_sums(mix(hashes), bounds) + size.astype(np.uint64)))
+                kept = np.minimum(size, plan.values)
+                for width, limit in plan.runs:
+                    runs = np.maximum(kept - width + 1, 0)
+                    if limit:
+                        runs[size > limit] = 0
+                    at = np.repeat(bounds[:-1] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+                    key = np.full(len(at), width, np.uint64)
+                    for i in range(width):
+                        key = mix(key * np.uint64(31) + hashes[at + i])
+                    keys.append((np.repeat(np.arange(piece.rows) + piece.first, runs), key))
+            rows, key = (np.concatenate(x) for x in zip(*keys)) if keys else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+            order = np.argsort(rows, kind="stable")
+            edges = np.searchsorted(rows[order], np.arange(len(batch) + 1)).astype(np.int32)
+            join = lambda x, t: np.concatenate(x).astype(t) if x else np.zeros(0, t)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("content"), pa.array(join(sizes, np.int64)),
+                 pa.array(join(nodes, np.uint64).view(np.int64)),
+                 pa.ListArray.from_arrays(edges, pa.array(key[order].view(np.int64)))],
+                ["id", "content", "n_shingles", "node", "keys"])
+    return run
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +136,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), sets], ["node", "shingles"])
 
 
-def _links(group: pa.Table) -> pa.Table:
+def _links(group: pa.Table, plan: SketchPlan) -> pa.Table:
     """Links that join the group's similar sets into trees, each confirmed on the full sets.
 
     A search from each set visits all sets it is similar to, directly or through others. Only sets not
@@ -89,13 +149,14 @@ def _links(group: pa.Table) -> pa.Table:
     start = np.concatenate([[0], np.cumsum(size)])
     flags = np.zeros(len(values), bool)
     # Sketches side by side; shorter sets are filled up with the largest value, which never counts.
-    slot = np.arange(SKETCH_VALUES)
+    slot = np.arange(plan.values)
     inside = slot < size[:, None]
     places = np.where(inside, start[:-1, None] + slot, 0)
     sketch_codes = codes[places]
     sketch = np.where(inside, values[sketch_codes], _LARGEST)
     found, waiting = [], np.arange(len(nodes))
-    low, high = SIMILARITY.numerator, SIMILARITY.denominator
+    low, high = plan.similarity.numerator, plan.similarity.denominator
+    floor = float(plan.similarity) - ESTIMATE_MARGIN
     while len(waiting):
         queue, waiting = [waiting[0]], waiting[1:]
         while queue and len(waiting):
@@ -104,12 +165,12 @@ def _links(group: pa.Table) -> pa.Table:
             flags[mine] = True
             near = waiting[(size[waiting] * high >= size[one] * low) & (size[one] * high >= size[waiting] * low)]
             # Both sketches are complete up to the smaller of their last values.
-            upto = np.minimum(np.where(size[near] > SKETCH_VALUES, sketch[near, -1], _LARGEST - 1),
-                              sketch[one, -1] if size[one] > SKETCH_VALUES else _LARGEST - 1)
+            upto = np.minimum(np.where(size[near] > plan.values, sketch[near, -1], _LARGEST - 1),
+                              sketch[one, -1] if size[one] > plan.values else _LARGEST - 1)
             known = sketch[near] <= upto[:, None]
             both = (flags[sketch_codes[near]] & known).sum(1)
             union = known.sum(1) + np.searchsorted(sketch[one], upto, "right") - both
-            near = near[both >= ESTIMATE_FLOOR * union]
+            near = near[both >= floor * union]
             if len(near):
                 ends = np.cumsum(size[near])
                 at = np.repeat(start[near] - ends + size[near], size[near]) + np.arange(ends[-1])
@@ -122,10 +183,11 @@ def _links(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
 
-def similar_links(docs: DataFrame, sketched: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, sketched: DataFrame, plan: SketchPlan) -> DataFrame:
     """Confirmed links (a, b) between different shingle sets; they join all similar sets into groups.
 
-    ``docs`` has text and content (a hash of the text), ``sketched`` the rows of ``_sketches``.
+    ``docs`` has text and content (a hash of the text), ``sketched`` the rows of ``_sketches`` with
+    the same ``plan``.
     """
     sets = (sketched.where("n_shingles > 0").groupBy("node")
             .agg(F.min("content").alias("content"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n")))
@@ -146,28 +208,34 @@ def similar_links(docs: DataFrame, sketched: DataFrame) -> DataFrame:
                           build_filter(wanted, F.col("content")), "wanted")
              .where("wanted").select("text").mapInArrow(_full_sets, "node bigint, shingles binary")
              .dropDuplicates(["node"]))
+
+    def links(group: pa.Table) -> pa.Table:
+        return _links(group, plan)
+
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = (members.select("leader", "node").join(groups, "leader").join(texts, "node")
               .withColumn("mine", mine)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (placed.select("leader", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"),
                           "node", "shingles")
-            .groupBy("leader", "x", "y").applyInArrow(_links, "a bigint, b bigint"))
+            .groupBy("leader", "x", "y").applyInArrow(links, "a bigint, b bigint"))
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                similarity: Fraction = SIMILARITY) -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable over links), kept.
 
-    Documents are linked when their sets of distinct five-word shingles have a similarity of 0.85 or
+    Documents are linked when their sets of distinct five-word shingles have this ``similarity`` or
     more. Equal sets are one node from the start and never meet as pairs. Null and empty texts have no
     shingles and stand alone. Rows without an id take part; a group without any id has a null
     component. Rows repeated whole each get their row.
     """
+    plan = sketch_plan(similarity)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("content"))
     id_type = docs.schema[id_col].dataType.simpleString()
     sketched = materialize(source.mapInArrow(
-        _sketches, f"id {id_type}, content bigint, n_shingles bigint, node bigint, keys array<bigint>"), "sketches")
-    parts = materialize(connected_components(similar_links(source, sketched)), "parts")
+        _sketches(plan), f"id {id_type}, content bigint, n_shingles bigint, node bigint, keys array<bigint>"), "sketches")
+    parts = materialize(connected_components(similar_links(source, sketched, plan)), "parts")
     nodes = (sketched.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first"))
              .join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
     names = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -180,9 +248,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, similarity: Fraction = CLEANING_SIMILARITY) -> DataFrame:
     """The documents with one left of each group of near copies, columns unchanged."""
-    return drop_keys(docs, near_groups(docs).where("not kept").select("doc_id"), "doc_id")
+    return drop_keys(docs, near_groups(docs, similarity=similarity).where("not kept").select("doc_id"), "doc_id")
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,17 @@ def test_near_groups(docs, empty):
     assert near.near_groups(empty).count() == near.drop_near_copies(empty).count() == 0
 
 
+def test_cleaning_drops_copies_from_eight_tenths_on(spark):
+    # Made-up texts: 40 pairs of 5 and 4 shingles (0.8) and 20 pairs of 100 with two changed words (0.82).
+    short = [" ".join(f"s{i}x{j}" for j in range(9)) for i in range(40)]
+    long = [" ".join(f"l{i}x{j}" for j in range(104)) for i in range(20)]
+    texts = short + long + [t.rsplit(" ", 1)[0] for t in short] + [
+        t.replace("x30 ", "y30 ").replace("x70 ", "y70 ") for t in long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in near.drop_near_copies(docs).collect()) == list(range(60))
+    assert near.near_groups(docs).where("kept").count() == 120
+
+
 def test_license_places(docs, empty):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (got[8].n_base, got[8].first_word, got[8].base_labels, got[8].score) == (1, 1, "mit", 1.0)
