@@ -1,42 +1,51 @@
-"""Long passages that repeat across documents, found with a sparse suffix array.
+"""Long passages that repeat across documents, found by sorting the windows that may repeat.
 
-Only suffixes that start at minimisers are kept: the smallest run hash of each window of runs. Equal
-passages choose equal places, so every repeated passage keeps some suffix in each of its documents.
-The suffixes are sorted over the whole cluster, each is compared with its neighbours, and the match is
-extended to the left and right of the place where it starts.
+A word belongs to a repeated passage when some window of ``PASSAGE_WORDS`` words around it occurs in
+another document. Every window has an anchor, the place of the smallest run hash near its start, and
+equal windows have equal anchors. Only windows whose anchor is followed by the same words elsewhere
+are sorted over the whole cluster, where equal ones become neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiq.llm.keyfilter import build_filter, flag_members
 from civiq.llm.tables import read_table
-from civiq.llm.wordhash import WHITE_SPACE, Piece, pieces
+from civiq.llm.wordhash import WHITE_SPACE, Piece, mix, pieces
 from civiq.operators.joins import materialize
 
 # Shortest passage that counts, in words.
 PASSAGE_WORDS = 50
-# Words whose hash picks the kept places, and how many neighbouring runs compete. Any passage of
-# RUN_WORDS + WINDOW_RUNS - 1 = 47 words keeps a place inside itself.
-RUN_WORDS, WINDOW_RUNS = 8, 40
-LEFT_WORDS = PASSAGE_WORDS - RUN_WORDS
-# Where one run repeats without a break, a place is kept this often.
-REPEAT_STEP = 20
+# Words whose hash picks the anchors, and how many runs from a window's start on compete.
+RUN_WORDS, WINDOW_RUNS = 8, 24
+# Words from an anchor on that lie in every window it belongs to.
+KEY_WORDS = PASSAGE_WORDS - WINDOW_RUNS + 1
 _PLACE_BITS = np.uint64(24)
+# Leading bits of a window's hash that come from its anchor, so that neighbouring windows sort together.
+_ANCHOR_BITS = np.uint64(24)
 
 
-def kept_places(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Minimiser places of a piece and the hashes of the runs that start there."""
-    runs = piece.runs(RUN_WORDS)
-    if len(runs) < WINDOW_RUNS:
-        return np.zeros(0, np.int64), runs[:0]
+def _span_hashes(runs: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
+    """Hash of the ``words`` words from each place on, put together from hashes of runs."""
+    total = np.zeros(len(at), np.uint64)
+    for step in range(0, words, RUN_WORDS):
+        total = mix(total + runs[at + min(step, words - RUN_WORDS)])
+    return total
+
+
+def _anchors(piece: Piece) -> tuple[np.ndarray, ...]:
+    """Run hashes, all places where a window starts, the first window of each anchor, and the anchors."""
+    runs, none = piece.runs(RUN_WORDS), np.zeros(0, np.int64)
+    start = np.flatnonzero(piece.owner(PASSAGE_WORDS) >= 0)
+    if not len(start):
+        return runs, none, none, none
     mask = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
     # The place in the low bits makes the minimum name its place.
     low = (runs & ~mask) | (np.arange(len(runs), dtype=np.uint64) & mask)
@@ -44,103 +53,99 @@ def kept_places(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     while width < WINDOW_RUNS:
         step = min(width, WINDOW_RUNS - width)
         low, width = np.minimum(low[:-step], low[step:]), width + step
-    inside = piece.owner(RUN_WORDS + WINDOW_RUNS - 1)[:len(low)] >= 0
-    start = np.flatnonzero(inside)
-    places = np.unique(start + ((low[inside] - start.astype(np.uint64)) & mask).astype(np.int64))
-    new = np.ones(len(places), bool)
-    new[1:] = runs[places[1:]] != runs[places[:-1]]
-    # Steps count from where a run starts to repeat, which is the same in every copy.
-    step = (places - places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))]) // REPEAT_STEP
-    new[1:] |= step[1:] != step[:-1]
-    places = places[new]
-    return places, runs[places]
-
-
-def _context(piece: Piece, places: np.ndarray, steps: np.ndarray) -> pa.Array:
-    """16 bits of each word at ``steps`` from each place; 0 outside the document."""
-    bounds, owner = piece.bounds, piece.owner()[places]
-    at = places[:, None] + steps
-    inside = (at >= bounds[owner][:, None]) & (at < bounds[owner + 1][:, None])
-    words = (piece.hashes[np.where(inside, at, 0)] >> np.uint64(48)).astype(np.uint16)
-    values = np.where(inside, np.maximum(words, 1), 0).astype(">u2")
-    return pa.Array.from_buffers(pa.binary(), len(places), [
-        None, pa.py_buffer((np.arange(len(places) + 1) * 2 * len(steps)).astype(np.int32)), pa.py_buffer(values.tobytes())])
-
-
-def _suffixes(with_words: bool) -> object:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch.column("text"), WHITE_SPACE):
-                places, keys = kept_places(piece)
-                if not with_words:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
-                    continue
-                owner = piece.owner()[places]
-                rows = pa.array(owner + piece.first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), batch.column("id").take(rows), batch.column("doc").take(rows),
-                     pa.array(places - piece.bounds[owner]), _context(piece, places, np.arange(PASSAGE_WORDS)),
-                     _context(piece, places, -1 - np.arange(LEFT_WORDS))],
-                    ["key", "id", "doc", "place", "right", "left"])
-    return run
-
-
-def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Number of equal words from the start on, for each pair of rows."""
-    differ = (one != other) | (one == 0)
-    return np.where(differ.any(1), differ.argmax(1), one.shape[1])
-
-
-def _ends(table: pa.Table, last: bool) -> pa.Table:
-    """The first (or last) row of a sorted table and the nearest one to it from another document."""
-    doc = table["doc"].to_numpy()
-    rows = np.arange(len(doc))[::-1] if last else np.arange(len(doc))
-    other = np.flatnonzero(doc[rows] != doc[rows[0]])[:1]
-    return table.take(np.sort(rows[np.append(0, other)]))
+    anchor = start + ((low[start] - start.astype(np.uint64)) & mask).astype(np.int64)
+    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    return runs, start, first, anchor[first]
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of the words from each anchor on, once per document."""
+    for batch in batches:
+        for piece in pieces(batch.column("text"), WHITE_SPACE):
+            runs, _, _, anchors = _anchors(piece)
+            keys, owner = _span_hashes(runs, anchors, KEY_WORDS), piece.owner()[anchors]
+            order = np.lexsort([keys, owner])
+            keys, owner = keys[order], owner[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64))], ["key"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per anchor: its key, and the hashes of its windows, which start at ``place`` and the words after it."""
+    for batch in batches:
+        for piece in pieces(batch.column("text"), WHITE_SPACE):
+            runs, start, first, anchors = _anchors(piece)
+            keys = _span_hashes(runs, anchors, KEY_WORDS)
+            edges = np.append(first, len(start))
+            shift = np.uint64(64) - _ANCHOR_BITS
+            hashes = (np.repeat(keys >> shift << shift, np.diff(edges))
+                      | (_span_hashes(runs, start, PASSAGE_WORDS) >> _ANCHOR_BITS))
+            owner = piece.owner()[anchors]
+            rows = pa.array(owner + piece.first)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column("id").take(rows), batch.column("doc").take(rows),
+                 pa.array(start[first] - piece.bounds[owner]),
+                 pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(hashes.view(np.int64)))],
+                ["key", "id", "doc", "place", "windows"])
+
+
+_COLUMNS = ["id", "doc", "begin", "end", "other", "window", "place"]
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every sorted suffix with its nearest neighbours from other documents.
+    """Find the windows that another document has too, in rows sorted by window, document and place.
 
-    Yields matches (id, doc, begin, end, other), and the suffixes at both ends of the partition with
-    begin left null, for a comparison across partitions.
+    Yields passages (id, doc, begin, end, other), and the rows of the first and the last document of the
+    partition's outermost windows with begin left null, for a comparison across partitions. Equal
+    windows of one document must be in one partition.
     """
-    carried = first = None
+    carried, head, tail = None, [], None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = (table if carried is None else pa.concat_tables([carried, table])).combine_chunks()
-        if not len(table):
+        if not len(batch):
             continue
-        if first is None:
-            first = _ends(table, False)
-        carried = _ends(table, True)
-        doc, key, place = (table[c].to_numpy() for c in ("doc", "key", "place"))
-        starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+        fresh = pa.Table.from_batches([batch])
+        if not head:
+            edge = batch["window"][0].as_py(), batch["doc"][0].as_py()
+        leading = (fresh["window"].to_numpy() == edge[0]) & (fresh["doc"].to_numpy() == edge[1])
+        if leading.any():
+            head.append(fresh.filter(pa.array(leading)))
+        table = (fresh if carried is None else pa.concat_tables([carried, fresh])).combine_chunks()
+        window, doc, place = (table[c].to_numpy() for c in ("window", "doc", "place"))
+        last = (window == window[-1]) & (doc == doc[-1])
+        tail = table.filter(pa.array(last))
+        # The row before them shows whether the last document already has company.
+        carried = table.slice(max(len(table) - len(tail) - 1, 0))
+        starts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (window[1:] != window[:-1])))
         size = np.diff(np.append(starts, len(doc)))
         before, after = np.repeat(starts - 1, size), np.repeat(np.append(starts[1:], -1), size)
         row, other = np.tile(np.arange(len(doc)), 2), np.append(before, after)
-        alike = (other >= 0) & (key[row] == key[other])
-        row, other = row[alike], other[alike]
-        right, left = (np.frombuffer(b"".join(table[c].to_pylist()), ">u2").reshape(len(table), -1) for c in ("right", "left"))
-        ahead, behind = _shared(right[row], right[other]), _shared(left[row], left[other])
-        long = ahead + behind >= PASSAGE_WORDS
-        row, other = row[long], other[long]
-        ids = table["id"].combine_chunks()
-        yield _matches(ids.take(pa.array(row)), doc[row], place[row] - behind[long], place[row] + ahead[long],
-                       ids.take(pa.array(other)))
-    for end in (first, carried):
-        if end is not None:
-            yield from end.append_column("begin", pa.nulls(len(end), pa.int64())).append_column(
-                "end", pa.nulls(len(end), pa.int64())).append_column("other", pa.nulls(len(end), end["id"].type)).select(
-                _COLUMNS).combine_chunks().to_batches()
-
-
-_COLUMNS = ["id", "doc", "begin", "end", "other", "key", "place", "right", "left"]
-
-
-def _matches(ids: pa.Array, doc: np.ndarray, begin: np.ndarray, end: np.ndarray, other: pa.Array) -> pa.RecordBatch:
-    none, bare = pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.binary())
-    return pa.RecordBatch.from_arrays([ids, *map(pa.array, (doc, begin, end)), other, none, none, bare, bare], _COLUMNS)
+        alike = (other >= 0) & (window[row] == window[other])
+        if alike.any():
+            yield _passages(table["id"].combine_chunks(), doc, place, row[alike], other[alike])
+    for end in (*head, tail):
+        if end is not None and len(end):
+            empty = pa.nulls(len(end), pa.int64())
+            yield from (end.append_column("begin", empty).append_column("end", empty)
+                        .append_column("other", pa.nulls(len(end), end["id"].type)).select(_COLUMNS).combine_chunks().to_batches())
+
+
+def _passages(ids: pa.Array, doc: np.ndarray, place: np.ndarray, row: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Passages of the windows ``row``, neighbouring ones joined, each with the smallest id among ``other``."""
+    order = np.lexsort([place[row], doc[row]])
+    row, other = row[order], other[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (doc[row[1:]] != doc[row[:-1]]) | (place[row[1:]] > place[row[:-1]] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(row)) - 1
+    by_id = pc.sort_indices(ids).to_numpy()
+    rank = np.empty(len(ids), np.int64)
+    rank[by_id] = np.arange(len(ids))
+    least = by_id[np.minimum.reduceat(rank[other], first)]
+    none = pa.nulls(len(first), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(row[first])), pa.array(doc[row[first]]), pa.array(place[row[first]]),
+         pa.array(place[row[last]] + PASSAGE_WORDS), ids.take(pa.array(least)), none, none], _COLUMNS)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,30 +156,28 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     count as a-z. Null, empty and shorter texts have no passages. Rows that agree in id and text
     are one document; repeats inside a document alone don't count.
 
-    A first scan counts the kept run hashes; those that occur once drop out in the second scan, before
-    their suffixes are shuffled. Sorting by content spreads a passage that very many documents share.
+    A first scan counts the documents of each anchor's words; anchors of one document drop out in the
+    second scan, before their windows are shuffled. Sorting by window and document spreads a passage
+    that very many documents share.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    keys = source.select("text").mapInArrow(_suffixes(False), "key bigint")
+    keys = source.select("text").mapInArrow(_keys, "key bigint")
     repeated = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "keys")
-    suffixes = source.mapInArrow(
-        _suffixes(True), f"key bigint, id {id_type}, doc bigint, place bigint, right binary, left binary")
-    kept = flag_members(suffixes, F.col("key"), build_filter(repeated, F.col("key")), "shared").where("shared").drop("shared")
-    kept = materialize(kept, "suffixes")
+    anchors = source.mapInArrow(_windows, f"key bigint, id {id_type}, doc bigint, place bigint, windows array<bigint>")
+    kept = flag_members(anchors, F.col("key"), build_filter(repeated, F.col("key")), "shared").where("shared")
+    kept = materialize(kept.select("id", "doc", "place", "windows"), "windows")
+    windows = (kept.select("id", "doc", "place", F.posexplode("windows").alias("step", "window"))
+               .select("window", "id", "doc", (F.col("place") + F.col("step")).alias("place")))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = (f"id {id_type}, doc bigint, begin bigint, end bigint, other {id_type}, key bigint, place bigint, "
-              "right binary, left binary")
-    parts = []
-    # Sorted by what follows, the neighbour shares most to the right; sorted by what precedes, to the left.
-    for order in (["key", "right", "left", "doc", "place"], ["key", "left", "right", "doc", "place"]):
-        inner = materialize(kept.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                            .mapInArrow(_neighbours, schema), "matches")
-        # A handful of suffixes per partition, so one task can compare them in order.
-        across = (inner.where("begin is null").select("key", "id", "doc", "place", "right", "left").coalesce(1)
-                  .sortWithinPartitions(*order).mapInArrow(_neighbours, schema))
-        parts += [inner.where("begin is not null"), across.where("begin is not null")]
-    found = (reduce(DataFrame.unionByName, parts)
+    schema = f"id {id_type}, doc bigint, begin bigint, end bigint, other {id_type}, window bigint, place bigint"
+    order = ["window", "doc", "place"]
+    inner = materialize(windows.repartitionByRange(partitions, "window", "doc").sortWithinPartitions(*order)
+                        .mapInArrow(_neighbours, schema), "matches")
+    # A handful of windows per partition, so one task can compare them in order.
+    across = (inner.where("begin is null").select("window", "id", "doc", "place").coalesce(1)
+              .sortWithinPartitions(*order).mapInArrow(_neighbours, schema))
+    found = (inner.where("begin is not null").unionByName(across.where("begin is not null"))
              .groupBy("id", "doc").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"),
                                        F.min("other").alias("other_id")))
     # Spans that touch become one passage.

@@ -132,6 +132,31 @@ def test_repeated_passages(docs, empty):
     assert set(got) == {1, 2, 3, 4} and passages.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_in_edited_copies(spark):
+    # Made-up copies of one text, each with other words changed, and two texts that repeat one word.
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(200):
+        words = [f"c{j}" for j in range(150)]
+        for j in range(int(rng.integers(20)), 150, int(rng.integers(18, 60))):
+            words[j] = f"e{i}x{j}"
+        texts.append(words)
+    texts += [["again"] * 300, ["other"] + ["again"] * 120]
+    owners = {}
+    for i, words in enumerate(texts):
+        for j in range(len(words) - 49):
+            owners.setdefault(tuple(words[j:j + 50]), set()).add(i)
+    expected = {}
+    for i, words in enumerate(texts):
+        inside = {k for j in range(len(words) - 49) if len(owners[tuple(words[j:j + 50])]) > 1 for k in range(j, j + 50)}
+        if inside:
+            expected[i] = inside
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: {k for p in r.passages for k in range(p.start, p.start + p.length)}
+           for r in passages.repeated_passages(docs).collect()}
+    assert got == expected
+
+
 def test_shards(docs, empty):
     got = sharding.assign_shards(docs, 4).toPandas()
     assert sorted(got["size"]) == sorted(len((t or "").encode()) + 1 for _, t in TEXTS)
