@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiq.llm.keyfilter import drop_keys
+from civiq.llm.keyfilter import drop_rows, row_key
 from civiq.llm.tables import read_table
 from civiq.llm.wordhash import PUNCTUATION, pieces
 
@@ -174,15 +174,16 @@ def matched_words() -> F.Column:
                          s.words + greatest(0L, m.b - greatest(s.upto, m.a)) as words)).words""")
 
 
-def judged(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Matches with n_hit (matched words) and contaminated (a 20th of the words or more matched)."""
-    return (benchmark_matches(docs, benchmark).withColumn("n_hit", matched_words())
+    return (benchmark_matches(docs, benchmark, id_col).withColumn("n_hit", matched_words())
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * MIN_SHARE >= F.col("n_words"))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, columns unchanged. Rows that share an id go together."""
-    return drop_keys(docs, judged(docs, benchmark).where("contaminated").select("doc_id"), "doc_id")
+    """The documents that are not contaminated, columns unchanged."""
+    found = judged(docs.select(row_key().alias("key"), "text"), benchmark, "key")
+    return drop_rows(docs, found.where("contaminated"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

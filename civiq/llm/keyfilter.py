@@ -39,13 +39,22 @@ def flag_members(df: DataFrame, key_hash: Column, bitmap: DataFrame, flag: str,
             .drop("__place", "__word", "__bits"))
 
 
-def drop_keys(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is not in ``dropped`` (same column name), columns unchanged.
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Id and text hash of a row, which tell apart texts that share an id or have none."""
+    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                    F.xxhash64(text_col).alias("content"))
 
-    Rows that the filter clears pass straight from the scan; only the rest is joined. A null key
+
+def drop_rows(df: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` whose ``row_key`` is not in the column ``key`` of ``dropped``, columns unchanged.
+
+    Rows that the filter clears pass straight from the scan; only the rest is joined. A null id
     counts as a value like any other.
     """
-    keys = materialize(dropped.select(F.col(key).alias("__key")).distinct(), "dropped")
-    flagged = flag_members(df, F.xxhash64(key), build_filter(keys, F.xxhash64("__key")), "__maybe")
-    stay = flagged.where("__maybe").join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_anti")
+    keys = materialize(dropped.select(F.col("key.id").alias("__id"), F.col("key.content").alias("__content")).distinct(),
+                       "dropped")
+    flagged = flag_members(df, F.xxhash64(F.col(id_col), F.xxhash64(text_col)),
+                           build_filter(keys, F.xxhash64("__id", "__content")), "__maybe")
+    stay = flagged.where("__maybe").join(
+        keys, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__content")), "left_anti")
     return flagged.where("not __maybe").select(df.columns).unionByName(stay.select(df.columns))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiq.llm.keyfilter import build_filter, drop_keys, flag_members
+from civiq.llm.keyfilter import build_filter, drop_rows, flag_members, row_key
 from civiq.llm.shingles import distinct_shingles, row_sums
 from civiq.llm.tables import read_table
 from civiq.llm.wordhash import WHITE_SPACE, mix, pieces
@@ -250,7 +250,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, similarity: Fraction = CLEANING_SIMILARITY) -> DataFrame:
     """The documents with one left of each group of near copies, columns unchanged."""
-    return drop_keys(docs, near_groups(docs, similarity=similarity).where("not kept").select("doc_id"), "doc_id")
+    groups = near_groups(docs.select(row_key().alias("key"), "text"), "key", similarity=similarity)
+    return drop_rows(docs, groups.where("not kept"))
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,17 @@ def test_cleaning_drops_copies_from_eight_tenths_on(spark):
     assert near.near_groups(docs).where("kept").count() == 120
 
 
+def test_rows_that_share_an_id_or_have_none_are_dropped_one_by_one(spark):
+    # Made-up texts: a near copy without an id and one with a repeated id, each beside a clean text.
+    copied = " ".join(WORDS[:200])
+    clean = [(None, "a clean text without an id"), (7, "a clean text under a repeated id")]
+    copies = [(None, copied.replace("w199", "one")), (7, copied.replace("w199", "two"))]
+    docs = spark.createDataFrame([(1, copied), *clean, *copies], "doc_id long, text string")
+    assert {tuple(r) for r in near.drop_near_copies(docs).collect()} == {(1, copied), *clean}
+    benchmark = spark.createDataFrame([(1, " ".join(WORDS[50:100]))], "item_id long, text string")
+    assert {tuple(r) for r in contamination.drop_contaminated(docs, benchmark).collect()} == set(clean)
+
+
 def test_license_places(docs, empty):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (got[8].n_base, got[8].first_word, got[8].base_labels, got[8].score) == (1, 1, "mit", 1.0)
