@@ -47,7 +47,7 @@ NEW_LETTERS = (
 # Words of more bytes than this find their lowest rank with a heap instead of scanning.
 SHORT_BYTES = 48
 # Words kept with their ids in each Python worker; when full, the store starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 _NONE = np.int32(2**31 - 1)
 
 
@@ -205,7 +205,7 @@ class BytePairs:
 
 _loaded: dict[str, BytePairs] = {}
 # Texts are encoded together up to about this many characters.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 20
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
@@ -223,22 +223,20 @@ def _coder(definition: object, with_ids: bool) -> Callable[[Iterator[pa.RecordBa
             _loaded[name] = BytePairs(text)
         pairs = _loaded[name]
         for batch in batches:
-            counts, digests, decoded, kept = [], [], [], []
-            column = batch.column("text")
-            for start, size in _slices(column):
-                for ids in pairs.encode([t or "" for t in column.slice(start, size).to_pylist()]):
-                    counts.append(len(ids) // 4)
-                    digests.append(hashlib.sha256(ids).hexdigest())
-                    decoded.append(hashlib.sha256(pairs.decode(ids).encode()).hexdigest())
-                    if with_ids:
-                        kept.append(np.frombuffer(ids, "<i4"))
-            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()),
-                       pa.array(decoded, pa.string())]
-            names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if with_ids:
-                columns.append(pa.array(kept, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            # One result per slice: what is held at a time does not grow with the rows of a batch.
+            for start, size in _slices(batch.column("text")):
+                texts = [t or "" for t in batch.column("text").slice(start, size).to_pylist()]
+                encoded = pairs.encode(texts)
+                columns = [batch.column("id").slice(start, size),
+                           pa.array([len(ids) // 4 for ids in encoded], pa.int64()),
+                           pa.array([hashlib.sha256(ids).hexdigest() for ids in encoded], pa.string()),
+                           pa.array([hashlib.sha256(pairs.decode(ids).encode()).hexdigest() for ids in encoded], pa.string())]
+                names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
+                if with_ids:
+                    edges = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(edges, pa.array(np.frombuffer(b"".join(encoded), "<i4"))))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names)
     return run
 
 
