@@ -34,6 +34,11 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def tidy_space(col: Column) -> Column:
+    """Remove Unicode white space at both ends and turn each inner run of it into one space."""
+    return F.regexp_replace(strip_space(col), r"(?U)\s+", " ")
+
+
 def clean_label(col: Column) -> Column:
     """Clean a list label: delete every ' - ', strip the ends, then turn newlines into spaces.
 

@@ -106,3 +106,31 @@ def ntile_buckets(df: DataFrame, order: Sequence[Column], buckets: int = 4,
     bucket = (F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1)
               .otherwise(r + F.floor((rank - big - 1) / q) + 1))
     return numbered.withColumn(bucket_col, bucket.cast("int")).drop("__rank", "__rows")
+
+
+def running_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str,
+                   number_col: str = "position", below_col: str = "lower",
+                   partitions: int | None = None) -> DataFrame:
+    """Number the rows of each group from 1 in ``order`` and add up ``value`` over the rows before.
+
+    A plain window puts a whole group into one task. Here the rows are range-partitioned by group and
+    order and stored, so a large group lies in several partitions; each part is numbered by itself
+    and continues where the parts before it end. Nulls in ``group`` form a group of their own.
+    """
+    spark = df.sparkSession
+    partitions = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                   int(spark.sparkContext.defaultParallelism))
+    keys = [F.col(c) for c in group]
+    ranged = materialize(df.repartitionByRange(partitions, *keys, *order)
+                         .withColumn("__part", F.spark_partition_id()), "ranged")
+    sizes = (ranged.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__sum")))
+    earlier = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.struct(*group).alias("__group"), F.col("__part").alias("__at"),
+                          F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__n"),
+                          F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__sum"))
+    local = Window.partitionBy(*group, "__part").orderBy(*order)
+    below = F.coalesce(F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = ranged.withColumn("__row", F.row_number().over(local)).withColumn("__below", below)
+    joined = parts.join(starts, (F.col("__part") == F.col("__at")) & F.struct(*group).eqNullSafe(F.col("__group")))
+    return joined.select(*df.columns, (F.col("__n") + F.col("__row")).alias(number_col),
+                         (F.col("__sum") + F.col("__below")).alias(below_col))

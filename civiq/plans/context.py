@@ -8,24 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiq.plans import facts
 from civiq.plans.districts import DistrictMatcher
-from civiq.sources.raw import RawInputs, read_raw_inputs
+from civiq.sources.raw import FACT_INPUTS, RawInputs, read_raw_inputs
 
 
 class LoadContext:
     """Raw inputs read from ``folder`` and the pieces every job derives from them.
 
     The district matcher (dictionary and spelling mapping) is checkpointed once and shared
-    by both facts. Facts are lazy plans; jobs that store them write and read them back.
+    by both facts. Facts are lazy plans; jobs that store them write and read them back. A job that
+    needs only one of the two facts names it in ``uses``; the other raw table is then neither opened
+    nor scanned for spellings, and may be absent.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raw: RawInputs | None = None):
+    def __init__(self, spark: SparkSession, folder: str, raw: RawInputs | None = None,
+                 uses: tuple[str, ...] = FACT_INPUTS):
         self.spark = spark
         self.folder = folder
-        self.raw = raw if raw is not None else read_raw_inputs(spark, folder)
+        self.raw = raw if raw is not None else read_raw_inputs(spark, folder, uses)
 
     @cached_property
     def matcher(self) -> DistrictMatcher:
-        """District list and the mapping of every raw spelling of both inputs."""
+        """District list and the mapping of every raw spelling of the inputs in use."""
         return facts.build_matcher(self.raw)
 
     @cached_property

@@ -12,7 +12,7 @@ from civiq.functions.numbers import coerce_number
 from civiq.functions.text import nullify_tokens
 from civiq.operators.collapse import collapse, drop_null_keys
 from civiq.operators.dimensions import first_seen_dimension
-from civiq.operators.joins import lookup_join
+from civiq.operators.joins import lookup_join, materialize
 from civiq.operators.matching import standardize_column
 from civiq.plans.districts import DistrictMatcher
 from civiq.plans.schemas import ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA, GRIEVANCE_KEYS, GRIEVANCES_SCHEMA
@@ -22,9 +22,9 @@ ENROLLMENT_STRING_COLUMNS = ("district", "institute_name", "program", "gender",
 
 
 def build_matcher(raw: RawInputs) -> DistrictMatcher:
-    """District dictionary plus the mapping of every raw spelling in both raw tables."""
-    return DistrictMatcher.build(raw.pages, [(raw.grievance, "district_name"),
-                                             (raw.enrollment, "district")])
+    """District dictionary plus the mapping of every raw spelling in the raw tables at hand."""
+    columns = [(raw.grievance, "district_name"), (raw.enrollment, "district")]
+    return DistrictMatcher.build(raw.pages, [(df, name) for df, name in columns if df is not None])
 
 
 # ---------------------------------------------------------------- enrollments
@@ -69,8 +69,12 @@ class EnrollmentBuild:
 
 
 def clean_enrollments(enrollment_raw: DataFrame, matcher: DistrictMatcher) -> EnrollmentBuild:
-    """The clean enrollment fact with district and institute ids, and the institute dimension."""
-    core = enrollment_core(enrollment_raw, matcher)
+    """The clean enrollment fact with district and institute ids, and the institute dimension.
+
+    The fact without institute ids is stored first, since numbering the institutes and attaching
+    their ids both read it.
+    """
+    core = materialize(enrollment_core(enrollment_raw, matcher), "enrollment-core")
     institutes = institute_dimension(core)
     return EnrollmentBuild(attach_institute_ids(core, institutes), institutes)
 

@@ -24,7 +24,7 @@ from civiq.operators.dimensions import consecutive_numbers, position_ids
 from civiq.operators.joins import materialize
 from civiq.operators.matching import DictionaryScorer, distinct_values, standardize_column
 from civiq.operators.quality import key_violations, orphans
-from civiq.plans import audit, districts, facts, refresh, reports, star
+from civiq.plans import audit, districts, facts, monitoring, planning, refresh, reports, spellings, star
 from civiq.plans.context import LoadContext
 from civiq.plans.schemas import (DISTRICTS_SCHEMA, ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA,
                                  GRIEVANCE_KEYS, GRIEVANCES_SCHEMA, INSTITUTES_SCHEMA,
@@ -37,12 +37,15 @@ from civiq.sources.raw import (read_district_pages, read_enrollment_raw, read_gr
 from civiq.sources.staging import load_csv_folder
 from civiq.sources.store import TableStore
 
+# The raw inputs of jobs that need only one of the two facts.
+ENROLLMENT, GRIEVANCE = ("enrollment",), ("grievance",)
+
 
 # ---------------------------------------------------------------- clean facts
 
 def clean_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Clean enrollment fact, stored partitioned by year and read back."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
     store = TableStore(spark, fresh_dir(spark, "clean_enrollments"))
     store.write("enrollments", ctx.enrollment_build.fact, ("year",))
     return store.read("enrollments", ENROLLMENTS_SCHEMA)
@@ -50,7 +53,7 @@ def clean_enrollments(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_grievances(spark: SparkSession, folder: str) -> DataFrame:
     """Clean grievance fact, stored partitioned by year (bad dates set aside) and read back."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
     store = TableStore(spark, fresh_dir(spark, "clean_grievances"))
     store.write("grievance_quarantine", facts.quarantined_dates(ctx.raw.grievance))
     store.write("grievances", ctx.grievances, ("year",))
@@ -61,12 +64,12 @@ def clean_grievances(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrollment_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Report 1: total enrollment of the clean enrollment fact by year and gender."""
-    return reports.enrollment_by_gender(LoadContext(spark, folder).enrollment_core)
+    return reports.enrollment_by_gender(LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core)
 
 
 def grievances_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Report 2: clean grievances with a text, by year and category."""
-    return reports.grievances_by_category(LoadContext(spark, folder).grievances)
+    return reports.grievances_by_category(LoadContext(spark, folder, uses=GRIEVANCE).grievances)
 
 
 def rate_per_thousand(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,22 +92,22 @@ def screen_high_low(spark: SparkSession, folder: str) -> DataFrame:
 
 def grievances_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Report 5: grievance counts by year, district id, district name and category."""
-    return reports.grievances_by_district(LoadContext(spark, folder).grievances)
+    return reports.grievances_by_district(LoadContext(spark, folder, uses=GRIEVANCE).grievances)
 
 
 def enrollment_by_program(spark: SparkSession, folder: str) -> DataFrame:
     """Report 6: enrollment by year, district and program, newest year and smallest first."""
-    return reports.enrollment_by_program(LoadContext(spark, folder).enrollment_core)
+    return reports.enrollment_by_program(LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core)
 
 
 def mean_of_period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of yearly enrollment totals per district, over the years with rows."""
-    return reports.mean_of_period_totals(LoadContext(spark, folder).enrollment_core)
+    return reports.mean_of_period_totals(LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core)
 
 
 def quantile_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Quartile of each district by mean yearly enrollment, with a fixed tie-break."""
-    return reports.enrollment_quartiles(LoadContext(spark, folder).enrollment_core)
+    return reports.enrollment_quartiles(LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core)
 
 
 # ---------------------------------------------------------------- raw-level cleaning
@@ -201,7 +204,7 @@ def district_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def institute_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The institute dimension (iid, name) in first-seen order, stored replacing the previous one."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
     store = TableStore(spark, fresh_dir(spark, "institutes"))
     store.write("institutes", facts.institute_dimension(ctx.enrollment_core))
     return store.read("institutes", INSTITUTES_SCHEMA)
@@ -209,7 +212,7 @@ def institute_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_dimension_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per district name of the clean grievance fact: its district id (or null) and rows."""
-    g = LoadContext(spark, folder).grievances
+    g = LoadContext(spark, folder, uses=GRIEVANCE).grievances
     return g.groupBy("district_name", "did").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -230,7 +233,7 @@ def fuzzy_best_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw enrollment line with its district rewritten to the standardised spelling."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
     return standardize_column(ctx.raw.enrollment, "district", ctx.matcher.mapping,
                               ctx.matcher.mapping_rows)
 
@@ -239,7 +242,7 @@ def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Grievance keys repeated before the collapse, with their number of rows."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
     return key_violations(facts.grievance_rows(ctx.raw.grievance, ctx.matcher), GRIEVANCE_KEYS)
 
 
@@ -341,7 +344,7 @@ def measure_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k most frequent grievance categories over all years."""
-    counts = (LoadContext(spark, folder).grievances.groupBy("category")
+    counts = (LoadContext(spark, folder, uses=GRIEVANCE).grievances.groupBy("category")
               .agg(F.count(F.lit(1)).alias("num_grievances")))
     return analytics.top_k(counts, "category", "num_grievances", k)\
         .select("rank", "category", "num_grievances")
@@ -349,7 +352,7 @@ def top_categories(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Total enrollment per year and its relative change from the year before."""
-    totals = (LoadContext(spark, folder).enrollment_core.groupBy("year")
+    totals = (LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core.groupBy("year")
               .agg(F.sum("enrolled").cast("double").alias("total")))
     return analytics.relative_change(totals, "year", "total")\
         .select("year", "total", "prev_total", "change")
@@ -357,7 +360,7 @@ def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_institutes(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct institutes per (year, did), via HyperLogLog++."""
-    e = LoadContext(spark, folder).enrollment_core.where(F.col("did").isNotNull())
+    e = LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core.where(F.col("did").isNotNull())
     return e.groupBy("year", "did").agg(
         F.approx_count_distinct("institute_name", rsd=0.01).alias("institutes"))
 
@@ -368,7 +371,7 @@ def approx_enrollment_percentiles(spark: SparkSession, folder: str) -> DataFrame
     Institute ids are a one-to-one renaming of institute names, so totals are taken per
     (year, institute_name) without building the id dimension.
     """
-    e = LoadContext(spark, folder).enrollment_core
+    e = LoadContext(spark, folder, uses=ENROLLMENT).enrollment_core
     totals = e.groupBy("year", "institute_name").agg(F.sum("enrolled").alias("total"))
     q = F.percentile_approx("total", [0.25, 0.5, 0.75], 10000)
     per_year = totals.groupBy("year").agg(F.count(F.lit(1)).alias("institutes"), q.alias("q"))
@@ -515,7 +518,7 @@ def directory_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the clean grievance fact as CSV (skipped if present in mode 'ignore'); read back."""
-    g = LoadContext(spark, folder).grievances
+    g = LoadContext(spark, folder, uses=GRIEVANCE).grievances
     target = fresh_dir(spark, "grievances_csv")
     write_csv(g, target, mode="ignore")   # the folder is new: written
     write_csv(g, target, mode="ignore")   # the folder exists now: skipped
@@ -538,21 +541,112 @@ def refresh_delta(spark: SparkSession, folder: str, week: dt.date = dt.date(2024
 
 def enrollment_incremental_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the weekly enrollment extracts into the stored clean table, in week order."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
     return refresh.merge_enrollment_weeks(ctx.raw, _store(spark, "incremental", store), ctx.matcher)
 
 
 def grievance_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Upsert grievance records, week of receipt by week, into the stored clean table."""
-    ctx = LoadContext(spark, folder)
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
     return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge", store), ctx.matcher)
 
 
+# ---------------------------------------------------------------- merged spellings
+
+def program_spellings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every program spelling with its standard name; report 6 and the program counts are stored
+    over the standard names."""
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
+    tables = _store(spark, "programs", store)
+    tables.write("program_spellings", spellings.program_spellings(ctx.raw.enrollment))
+    names = tables.read("program_spellings")
+    merged = spellings.with_standard_names(ctx.enrollment_core, "program", names, "program")
+    star.write_ordered(tables, "enrollment_by_program", reports.enrollment_by_program(merged))
+    tables.write("enrollment_summary", analytics.slice_summary(
+        tables.read("enrollment_by_program"), ["year", "district"], "enrollment", "program", "total", "programs"))
+    return names
+
+
+def institute_spellings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every institute spelling with its standard name; the institute dimension is stored over the
+    standard names."""
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
+    tables = _store(spark, "institute-names", store)
+    tables.write("institute_spellings", spellings.institute_spellings(ctx.raw.enrollment))
+    names = tables.read("institute_spellings")
+    merged = spellings.with_standard_names(ctx.enrollment_core, "institute_name", names, "institute")
+    tables.write("institutes", facts.institute_dimension(merged))
+    return names
+
+
+def gender_codes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every gender spelling with its code; report 1 and its stacked series are stored over the codes."""
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
+    tables = _store(spark, "genders", store)
+    tables.write("gender_codes", spellings.gender_codes(ctx.raw.enrollment))
+    tables.write("enrollment_by_gender", reports.enrollment_by_gender(spellings.with_gender_codes(ctx.enrollment_core)))
+    tables.write("stacked_series", analytics.stacked_bounds(
+        tables.read("enrollment_by_gender"), ["year"], [F.col("gender").asc()], "enrollment"))
+    return tables.read("gender_codes")
+
+
+def program_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly enrollment, change, female share, institutes and districts per program, spellings merged."""
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
+    lines = ctx.raw.enrollment
+    merged = spellings.with_standard_names(
+        ctx.enrollment_core, "program", materialize(spellings.program_spellings(lines), "programs"), "program")
+    merged = spellings.with_standard_names(
+        merged, "institute_name", materialize(spellings.institute_spellings(lines), "institutes"), "institute")
+    return spellings.program_trends(spellings.with_gender_codes(merged))
+
+
+def growth_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's yearly change by institutes that appear, disappear, grow and shrink."""
+    ctx = LoadContext(spark, folder, uses=ENROLLMENT)
+    names = materialize(spellings.institute_spellings(ctx.raw.enrollment), "institutes")
+    merged = spellings.with_standard_names(ctx.enrollment_core, "institute_name", names, "institute")
+    fine = merged.groupBy("institute_name", "did", "year").agg(F.sum("enrolled").alias("enrolled"))
+    return spellings.growth_sources(materialize(fine, "institute-years"))
+
+
+# ---------------------------------------------------------------- monitoring and planning
+
+def grievance_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Grievances received, resolved and still open per district and week."""
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
+    return monitoring.grievance_backlog(ctx.raw.grievance, ctx.matcher)
+
+
+def grievance_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a district receives unusually many grievances of one category."""
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
+    return monitoring.grievance_surges(ctx.raw.grievance, ctx.raw.categories, ctx.matcher)
+
+
+def enrollment_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's enrollment total after every weekly extract, against the year before at that age."""
+    return monitoring.enrollment_revisions(read_enrollment_raw(spark, folder))
+
+
+def dashboard_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar of the dashboard for every year and district selection."""
+    ctx = LoadContext(spark, folder)
+    return planning.dashboard_bars(ctx.enrollment_core, ctx.grievances)
+
+
+def investment_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Grievances per 1,000 students by year, kind of problem and district, ranked."""
+    ctx = LoadContext(spark, folder)
+    return planning.investment_priorities(ctx.enrollment_core, ctx.grievances, ctx.matcher.dictionary,
+                                          ctx.raw.categories)
+
+
 # ---------------------------------------------------------------- further reports
 
 def resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of clean grievances marked resolved, by year and district."""
-    return reports.resolution_rate(LoadContext(spark, folder).grievances)
+    return reports.resolution_rate(LoadContext(spark, folder, uses=GRIEVANCE).grievances)
 
 
 # Arrival delay classes in days between submission and receipt, as (label, lower bound).

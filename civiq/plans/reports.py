@@ -6,15 +6,24 @@ Each report aggregates a fact to its grain first; the rate report aggregates bot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiq.operators.dimensions import ntile_buckets
 
 REPORT_NAMES = ("enrollment_by_gender", "grievances_by_category", "rate_per_thousand",
                 "screen_high_high", "grievances_by_district", "enrollment_by_program")
-# Reports whose rows come in a stated order.
-ORDERED_REPORTS = ("rate_per_thousand", "screen_high_high", "enrollment_by_program")
+# Reports whose rows come in a stated order: their sort columns, "-" for largest first.
+ORDERED_REPORTS = {
+    "rate_per_thousand": ("year", "-grievances_pc", "did"),
+    "screen_high_high": ("-avg_enrolled", "did"),
+    "enrollment_by_program": ("-year", "enrollment", "district", "program"),
+}
+
+
+def report_order(name: str) -> list[Column]:
+    """The stated order of a report; nulls come last where the largest value comes first."""
+    return [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc() for c in ORDERED_REPORTS[name]]
 
 
 def enrollment_by_gender(enrollments: DataFrame) -> DataFrame:
@@ -48,14 +57,16 @@ def rate_per_thousand(enrollments: DataFrame, grievances: DataFrame) -> DataFram
     either side are absent. A zero enrollment gives a null rate. Ordered by year, then the
     highest rate first (nulls last), then did.
     """
-    e = enrollment_per_district_year(enrollments)
-    g = grievances_per_district_year(grievances).select("year", "did", "num_grievances")
-    joined = e.join(g, ["year", "did"], "inner")
+    return district_rates(enrollment_per_district_year(enrollments), grievances_per_district_year(grievances))
+
+
+def district_rates(enrollment: DataFrame, grievances: DataFrame) -> DataFrame:
+    """Report 3 from the yearly totals of both facts; see :func:`rate_per_thousand`."""
+    joined = enrollment.join(grievances.select("year", "did", "num_grievances"), ["year", "did"], "inner")
     rate = F.try_divide(F.col("num_grievances").cast("double"), F.col("enrollment")) * 1000
     return (joined.select("year", "did", "district", "num_grievances", "enrollment",
                           rate.alias("grievances_pc"))
-            .orderBy(F.col("year").asc(), F.col("grievances_pc").desc_nulls_last(),
-                     F.col("did").asc()))
+            .orderBy(*report_order("rate_per_thousand")))
 
 
 def mean_of_period_totals(enrollments: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def quantile_screen(enrollments: DataFrame, grievances: DataFrame,
         F.col("bucket").between(*grievance_buckets) & F.col("did").isNotNull())
     joined = e.join(g.select("did", "num_grievances"), "did", "inner")
     return (joined.select("did", "district", "avg_enrolled", "num_grievances")
-            .orderBy(F.col("avg_enrolled").desc(), F.col("did").asc()))
+            .orderBy(*report_order("screen_high_high")))
 
 
 def screen_high_high(enrollments: DataFrame, grievances: DataFrame) -> DataFrame:
@@ -119,8 +130,7 @@ def enrollment_by_program(enrollments: DataFrame) -> DataFrame:
     """Report 6: enrollment by year, district and program; newest year first, then smallest."""
     return (enrollments.groupBy("year", "district", "program")
             .agg(F.sum("enrolled").cast("double").alias("enrollment"))
-            .orderBy(F.col("year").desc(), F.col("enrollment").asc(), F.col("district").asc(),
-                     F.col("program").asc()))
+            .orderBy(*report_order("enrollment_by_program")))
 
 
 def report_set(enrollments: DataFrame, grievances: DataFrame) -> dict[str, DataFrame]:

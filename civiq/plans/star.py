@@ -141,14 +141,24 @@ def load_star(star: StarTables, store: TableStore) -> DataFrame:
     return counts
 
 
+def write_ordered(store: TableStore, name: str, report: DataFrame) -> None:
+    """Store a sorted report so that reading it back returns its order.
+
+    A report is an aggregate (years, districts and programs at most), so one task can sort it whole:
+    its rows are brought together first and sorted there, into one file.
+    """
+    store.write(name, report.repartition(1).sortWithinPartitions(*reports.report_order(name)))
+
+
 def write_reports(store: TableStore) -> DataFrame:
     """Compute the six reports from the stored facts and store each; (report, row_count)."""
     e = store.read("enrollments", ENROLLMENTS_SCHEMA)
     g = store.read("grievances", GRIEVANCES_SCHEMA)
     built = reports.report_set(e, g)
     for name, df in built.items():
-        # A report is an aggregate (years x districts x programs at most); ordered reports
-        # are written as one file so that reading the file returns the stated order.
-        store.write(name, df.coalesce(1) if name in reports.ORDERED_REPORTS else df)
+        if name in reports.ORDERED_REPORTS:
+            write_ordered(store, name, df)
+        else:
+            store.write(name, df)
     return stored_counts(store, reports.REPORT_NAMES)\
         .withColumnRenamed("table_name", "report")

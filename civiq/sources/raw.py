@@ -16,6 +16,8 @@ GRIEVANCE_RAW_COLUMNS = ("district_name", "submission_date", "grievance_text", "
                          "resolved", "received_at")
 PAGE_COLUMNS = ("page_id", "url", "fetched_at", "html")
 CATEGORY_COLUMNS = ("text", "category")
+# The raw inputs behind the two facts.
+FACT_INPUTS = ("enrollment", "grievance")
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str,
@@ -27,12 +29,12 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str,
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The four raw inputs of one load."""
+    """The raw inputs of one load; those that a job does not use are None."""
 
-    enrollment: DataFrame
-    grievance: DataFrame
+    enrollment: DataFrame | None
+    grievance: DataFrame | None
     pages: DataFrame
-    categories: DataFrame
+    categories: DataFrame | None
 
 
 def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
@@ -71,11 +73,11 @@ def read_grievance_categories(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, folder, "grievance_categories", CATEGORY_COLUMNS)
 
 
-def read_raw_inputs(spark: SparkSession, folder: str) -> RawInputs:
-    """All four raw inputs from one folder of Parquet tables."""
+def read_raw_inputs(spark: SparkSession, folder: str, uses: tuple[str, ...] = FACT_INPUTS) -> RawInputs:
+    """The raw inputs from one folder of Parquet tables; only tables that the facts in ``uses`` need."""
     return RawInputs(
-        enrollment=read_enrollment_raw(spark, folder),
-        grievance=read_grievance_raw(spark, folder),
+        enrollment=read_enrollment_raw(spark, folder) if "enrollment" in uses else None,
+        grievance=read_grievance_raw(spark, folder) if "grievance" in uses else None,
         pages=read_district_pages(spark, folder),
-        categories=read_grievance_categories(spark, folder),
+        categories=read_grievance_categories(spark, folder) if "grievance" in uses else None,
     )
