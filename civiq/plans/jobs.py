@@ -33,9 +33,9 @@ from civiq.session import fresh_dir
 from civiq.sources.csv import read_csv_by_position, write_csv
 from civiq.sources.html import extract_named_lists, raw_item_texts
 from civiq.sources.raw import (read_district_pages, read_enrollment_raw, read_grievance_categories,
-                               read_grievance_raw)
+                               read_grievance_raw, read_raw_files)
 from civiq.sources.staging import load_csv_folder
-from civiq.sources.store import TableStore
+from civiq.sources.store import TableSet, TableStore
 
 # The raw inputs of jobs that need only one of the two facts.
 ENROLLMENT, GRIEVANCE = ("enrollment",), ("grievance",)
@@ -472,6 +472,20 @@ def star_schema_build(spark: SparkSession, folder: str, store: str | None = None
     return star.star_schema_build(ctx.raw, _store(spark, "star", store), ctx.matcher)
 
 
+def raw_files_to_store(spark: SparkSession, folder: str, enrollment_csv: str, grievance_json: str,
+                       store: str, json_lines: bool = False) -> DataFrame:
+    """The full run: exported CSV and JSON files in, the four stored tables out.
+
+    ``folder`` holds the list pages and categories. The tables in ``store`` are replaced as one set
+    (see :class:`TableSet`): readers keep the earlier ones until the new ones are stored and checked,
+    and for good if a check fails. Returns the totals of the tables as stored.
+    """
+    raw = read_raw_files(spark, folder, enrollment_csv, grievance_json, json_lines)
+    tables = TableSet(spark, store)
+    tables.replace(lambda free: star.star_schema_build(raw, free))
+    return star.stored_totals(tables.current())
+
+
 def table_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Replace the four stored tables with freshly cleaned data; counts as read back."""
     ctx = LoadContext(spark, folder)

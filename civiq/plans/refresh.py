@@ -11,7 +11,7 @@ of a key are combined when the table is read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +136,22 @@ def pending_weeks(rows: DataFrame, column: str, target: BatchTable) -> list[dt.d
     return [w for w in weeks if str(w) not in merged]
 
 
-def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Sequence[dt.date]) -> None:
-    """Append ``cleaned`` to ``target``, one batch for each of ``weeks``, in order.
+def grown_weeks(rows: DataFrame, column: str, target: BatchTable) -> dict[dt.date, str]:
+    """Weeks with more rows than any complete batch of theirs had, in order, with the new batch's label.
+
+    A label holds the week and its number of rows (both read back to the driver), so a week that was
+    merged before it had ended, or that received late records, is merged again.
+    """
+    merged: dict[str, int] = {}
+    for _, label in target.complete():
+        week, _, count = label.partition("_")
+        merged[week] = max(merged.get(week, 0), int(count))
+    counts = sorted((r[0], r[1]) for r in rows.groupBy(column).count().collect())
+    return {week: f"{week}_{n}" for week, n in counts if n > merged.get(str(week), 0)}
+
+
+def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Mapping[dt.date, str]) -> None:
+    """Append ``cleaned`` to ``target``, one batch for each of ``weeks`` under its label, in order.
 
     The rows are stored by week first, so a backlog is cleaned in one pass and each batch reads
     only its own week. Rebalancing splits a large week over several files.
@@ -147,8 +161,8 @@ def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Seq
     cleaned.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
     by_week = spark.read.schema(cleaned.schema).parquet(path)
     first = 1 + max((number for number, _ in target.complete()), default=0)
-    for number, week in enumerate(weeks, first):
-        target.write(number, str(week), by_week.where(F.col(column) == F.lit(week)))
+    for number, (week, label) in enumerate(weeks.items(), first):
+        target.write(number, label, by_week.where(F.col(column) == F.lit(week)))
 
 
 def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
@@ -167,7 +181,7 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
         collapsed = kept.groupBy("extract_week", *ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
         cleaned = lookup_join(collapsed, matcher.did_lookup("district"), "district", "left",
                               lookup_rows=matcher.dictionary_rows)
-        append_weeks(target, cleaned, "extract_week", weeks)
+        append_weeks(target, cleaned, "extract_week", {week: str(week) for week in weeks})
     return merged_enrollments(target)
 
 
@@ -188,17 +202,18 @@ def merged_enrollments(target: BatchTable) -> DataFrame:
 
 def merge_grievance_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
                           table: str = "grievance_weeks") -> DataFrame:
-    """Merge the records of every week of receipt (from Monday, UTC) that is not merged yet, in order.
+    """Merge the records of every week of receipt (from Monday, UTC) that has new ones, in order.
 
-    Records whose date does not parse are written aside by week. In the table, a key has the
-    larger resolved flag, so merging a week again changes nothing.
+    A week merged before it had ended is merged again once it has more records. Records whose date
+    does not parse are written aside by week. In the table, a key has the larger resolved flag, so
+    merging a week again changes nothing.
     """
     target = BatchTable(store, table, GRIEVANCES_SCHEMA)
     received = raw.grievance.withColumn("week", utc_week_start(F.col("received_at")))
-    weeks = pending_weeks(received, "week", target)
+    weeks = grown_weeks(received, "week", target)
     if weeks:
-        start = dt.datetime.combine(weeks[0], dt.time(), tzinfo=dt.timezone.utc)
-        records = received.where((F.col("received_at") >= F.lit(start)) & F.col("week").isin(weeks))
+        start = dt.datetime.combine(min(weeks), dt.time(), tzinfo=dt.timezone.utc)
+        records = received.where((F.col("received_at") >= F.lit(start)) & F.col("week").isin(list(weeks)))
         (facts.quarantined_dates(records).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(store.path(f"{table}_quarantine")))
         cleaned = facts.clean_grievances(records, raw.categories, matcher, ("week",))

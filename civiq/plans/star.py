@@ -141,6 +141,22 @@ def load_star(star: StarTables, store: TableStore) -> DataFrame:
     return counts
 
 
+def stored_totals(store: TableStore) -> DataFrame:
+    """(table_name, year, row_count, matched, total) of the four tables as stored.
+
+    Facts have a row per year: how many rows have a listed district, and the sum of their measure.
+    Dimensions have one row each with the count alone.
+    """
+    def fact(name: str, measure: str) -> DataFrame:
+        return (store.read(name, STORED_SCHEMAS[name]).groupBy("year")
+                .agg(F.count(F.lit(1)).alias("row_count"), F.count("did").alias("matched"),
+                     F.sum(measure).cast("double").alias("total"))
+                .select(F.lit(name).alias("table_name"), "year", "row_count", "matched", "total"))
+
+    facts_stored = fact("enrollments", "enrolled").unionByName(fact("grievances", "resolved"))
+    return facts_stored.unionByName(stored_counts(store, ("districts", "institutes")), allowMissingColumns=True)
+
+
 def write_ordered(store: TableStore, name: str, report: DataFrame) -> None:
     """Store a sorted report so that reading it back returns its order.
 

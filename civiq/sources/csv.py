@@ -8,9 +8,9 @@ strings and only unquoted empty fields become null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from csv import reader
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from civiq.functions.text import NULL_TOKENS, null_if_token
 
+# Files whose header lines are read at the same time.
+HEADER_READERS = 16
 _TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"',
@@ -48,16 +50,34 @@ def read_csv_by_position(spark: SparkSession, path: str, schema: StructType) ->
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Files under ``path`` by their header line.
 
-    Line ids rise within a file, so the header is the line with the smallest id of a file's first
-    block. One line per distinct header and one path per file reach the driver.
+    Only the first bytes of each file are read, several files at a time; their rows are not touched.
+    Hidden and empty files are left out.
     """
-    lines = (spark.read.text(path)
-             .select("value", "_metadata.file_path", "_metadata.file_block_start",
-                     F.monotonically_increasing_id().alias("id"))
-             .where("file_block_start = 0"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "id").alias("header"))
-    grouped = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    return {r["header"]: [unquote(f) for f in r["files"]] for r in grouped}
+    context = spark.sparkContext
+    jvm, conf = context._jvm, context._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    files, listing = [], fs.listFiles(folder, True)
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            files.append(file)
+
+    def header(file) -> str | None:
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        try:
+            text = codec.createInputStream(stream) if codec else stream
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, line in zip(files, pool.map(header, files)):
+            if line is not None:
+                groups.setdefault(line, []).append(file.toString())
+    return groups
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,

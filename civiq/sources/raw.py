@@ -9,11 +9,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-ENROLLMENT_RAW_COLUMNS = ("year", "district", "institute_name", "program", "gender", "enrolled",
-                          "extract_week")
-GRIEVANCE_RAW_COLUMNS = ("district_name", "submission_date", "grievance_text", "submitted_by",
-                         "resolved", "received_at")
+from pyspark.sql.types import (DateType, IntegerType, StringType, StructField, StructType,
+                               TimestampType)
+
+from civiq.operators.joins import materialize
+from civiq.sources.csv import read_csv_by_name
+from civiq.sources.json import read_json
+
+ENROLLMENT_RAW_SCHEMA = StructType([
+    StructField("year", IntegerType()), StructField("district", StringType()),
+    StructField("institute_name", StringType()), StructField("program", StringType()),
+    StructField("gender", StringType()), StructField("enrolled", StringType()),
+    StructField("extract_week", DateType())])
+GRIEVANCE_RAW_SCHEMA = StructType([
+    StructField("district_name", StringType()), StructField("submission_date", StringType()),
+    StructField("grievance_text", StringType()), StructField("submitted_by", StringType()),
+    StructField("resolved", StringType()), StructField("received_at", TimestampType())])
 PAGE_COLUMNS = ("page_id", "url", "fetched_at", "html")
 CATEGORY_COLUMNS = ("text", "category")
 # The raw inputs behind the two facts.
@@ -54,13 +65,13 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
 def read_enrollment_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw enrollment lines (one row per weekly extract line)."""
     return spread_if_underpartitioned(
-        read_parquet_table(spark, folder, "enrollment_raw", ENROLLMENT_RAW_COLUMNS))
+        read_parquet_table(spark, folder, "enrollment_raw", tuple(ENROLLMENT_RAW_SCHEMA.names)))
 
 
 def read_grievance_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw grievance records as exported, with their arrival time."""
     return spread_if_underpartitioned(
-        read_parquet_table(spark, folder, "grievance_raw", GRIEVANCE_RAW_COLUMNS))
+        read_parquet_table(spark, folder, "grievance_raw", tuple(GRIEVANCE_RAW_SCHEMA.names)))
 
 
 def read_district_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +92,20 @@ def read_raw_inputs(spark: SparkSession, folder: str, uses: tuple[str, ...] = FA
         pages=read_district_pages(spark, folder),
         categories=read_grievance_categories(spark, folder) if "grievance" in uses else None,
     )
+
+
+def read_raw_files(spark: SparkSession, folder: str, enrollment_csv: str, grievance_json: str,
+                   json_lines: bool = False) -> RawInputs:
+    """The raw inputs as they are exported: enrollment lines in CSV files, grievance records in JSON.
+
+    CSV columns bind by header name, whatever their order in a file. JSON files hold one array each,
+    or one object a line with ``json_lines``. List pages and categories come from the Parquet tables
+    in ``folder``. Both files are parsed once into stored tables, which all later steps read.
+    """
+    lines = read_csv_by_name(spark, enrollment_csv, ENROLLMENT_RAW_SCHEMA)
+    records = read_json(spark, grievance_json, GRIEVANCE_RAW_SCHEMA, whole_documents=not json_lines)
+    return RawInputs(
+        enrollment=spread_if_underpartitioned(materialize(lines, "enrollment-lines")),
+        grievance=spread_if_underpartitioned(materialize(records, "grievance-records")),
+        pages=read_district_pages(spark, folder),
+        categories=read_grievance_categories(spark, folder))

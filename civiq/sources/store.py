@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 
 class TableStore:
@@ -81,3 +81,43 @@ class BatchTable:
             return self.store.spark.createDataFrame([], schema)
         return (self.store.spark.read.schema(schema).option("basePath", self.store.path(self.name))
                 .parquet(*folders).select(*schema.fieldNames()))
+
+
+RUN_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
+
+
+class TableSet:
+    """Stored tables that are replaced together, so readers see one run's tables and never a mixture.
+
+    The folder has two places for a set of tables. A run fills the place that is not in use; when all
+    of its tables are stored, a record in the table ``runs`` puts them into force. A run that fails or
+    stops before that leaves the earlier tables as they were, and the next run overwrites its remains.
+    """
+
+    PLACES = ("first", "second")
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = TableStore(spark, root)
+        self.runs = BatchTable(self.root, "runs", RUN_SCHEMA)
+
+    def _latest(self) -> tuple[int, str]:
+        return max(self.runs.complete(), default=(0, self.PLACES[1]))
+
+    def current(self) -> TableStore:
+        """The tables of the latest complete run; raises ``LookupError`` before the first one."""
+        number, place = self._latest()
+        if not number:
+            raise LookupError(f"no complete set of tables in {self.root.root}")
+        return TableStore(self.root.spark, self.root.path(place))
+
+    def replace(self, load: Callable[[TableStore], DataFrame]) -> TableStore:
+        """Let ``load`` store a new set of tables and put it into force.
+
+        ``load`` gets the place to fill and returns (table_name, row_count), which is kept as the
+        run's record. If it raises, nothing changes for readers.
+        """
+        number, place = self._latest()
+        free = self.PLACES[1 - self.PLACES.index(place)]
+        counts = load(TableStore(self.root.spark, self.root.path(free)))
+        self.runs.write(number + 1, free, counts)
+        return self.current()

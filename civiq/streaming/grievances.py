@@ -25,21 +25,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from civiq.operators.matching import DictionaryScorer
 from civiq.plans import facts
 from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
 from civiq.plans.refresh import merged_grievances
 from civiq.plans.schemas import GRIEVANCES_SCHEMA
+from civiq.sources.raw import GRIEVANCE_RAW_SCHEMA
 from civiq.sources.store import BatchTable, TableStore
 
-GRIEVANCE_RAW_SCHEMA = StructType([
-    StructField("district_name", StringType()), StructField("submission_date", StringType()),
-    StructField("grievance_text", StringType()), StructField("submitted_by", StringType()),
-    StructField("resolved", StringType()), StructField("received_at", TimestampType())])
-
-
 def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Raw grievance records from Parquet files dropped into ``landing``."""
     return (spark.readStream.schema(GRIEVANCE_RAW_SCHEMA)
