@@ -1,16 +1,14 @@
 """Fuzzy standardisation of names against a canonical list.
 
-Only *distinct* raw values are scored. The canonical list is one published list, so its size
-is checked and it is shipped once to every task as a broadcast variable; each distinct value
-is scored against every entry by an Arrow-batched helper, which returns the scores as an
-array in list order. The best entry, and the raw -> matched mapping, are then read off that
-array with built-in array functions, and the mapping is joined back to the fact rows. Cost
-is (distinct values) x (list size), independent of the number of fact rows.
+Only *distinct* raw values are matched. A list of ordinary size is shipped once to every task as a
+broadcast variable; a longer one is searched in blocks. An Arrow-batched helper looks up each value's
+most similar entry through an inverted index (:mod:`civiq.operators.nearest`), and the raw -> matched
+mapping is joined back to the fact rows. Cost is independent of the number of fact rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from civiq.functions.similarity import jaro_winkler_score
-from civiq.operators.joins import lookup_join
+from civiq.operators.joins import lookup_join, materialize
+from civiq.operators.nearest import SCORE_DECIMALS, NameIndex
 
-# Largest canonical list scored exhaustively (entries are shipped to every task).
+# Largest canonical list that is shipped to every task.
 MAX_DICTIONARY = 100_000
-# Decimals kept on scores before ranking and thresholding, so ties are exact.
-SCORE_DECIMALS = 12
+# Values searched in one task when the list is longer than that.
+BLOCK_VALUES = 20_000
+BEST_SCHEMA = "raw string, best string, score double, best_ord int, best_did string"
 
 
 def distinct_values(frames: Iterable[tuple[DataFrame, str]], alias: str = "raw") -> DataFrame:
@@ -38,70 +38,99 @@ def distinct_values(frames: Iterable[tuple[DataFrame, str]], alias: str = "raw")
 class DictionaryScorer:
     """Scores values against a canonical list with columns (ord, did, name).
 
-    The list is read once (after its row count is checked against ``max_entries``) and
-    broadcast to the executors; entries keep their ``ord`` order, which breaks score ties.
+    A list of up to ``max_entries`` is read once and broadcast. A longer one stays distributed and is
+    searched block by block. Entries keep their ``ord`` order, which breaks score ties.
     """
 
     def __init__(self, dictionary: DataFrame, max_entries: int = MAX_DICTIONARY):
+        self.dictionary = dictionary.select("ord", "did", "name")
+        self.max_entries = max_entries
         # At most max_entries + 1 rows ever reach the driver: one more than allowed proves
-        # the list too long.
-        entries = dictionary.select("ord", "did", "name").orderBy("ord").limit(max_entries + 1).collect()
-        if len(entries) > max_entries:
-            raise ValueError(f"canonical list has more than {max_entries} entries, the most that are "
-                             "scored exhaustively against every value")
-        self.size = len(entries)
-        self.ords = [int(e["ord"]) for e in entries]
-        self.dids = [e["did"] for e in entries]
-        self.names = [e["name"] for e in entries]
-        self._names = dictionary.sparkSession.sparkContext.broadcast(self.names)
-
-    def _score_udf(self):
-        shipped = self._names
+        # the list too long to be broadcast.
+        entries = self.dictionary.orderBy("ord").limit(max_entries + 1).collect()
+        self.fits = len(entries) <= max_entries
+        self.size = len(entries) if self.fits else self.dictionary.count()
+        context = dictionary.sparkSession.sparkContext
+        self._entries = context.broadcast([tuple(e) for e in entries]) if self.fits else None
+
+    def pairs(self, names: DataFrame, raw: str = "raw") -> DataFrame:
+        """(raw, ord, did, name, score): every value with every entry (the full score table)."""
+        if not self.fits:
+            raise ValueError(f"canonical list has more than {self.max_entries} entries, too many for a table "
+                             "of every value with every entry")
+        shipped = self._entries
 
         @F.pandas_udf(ArrayType(DoubleType()))
         def scores(values: pd.Series) -> pd.Series:
-            entries = shipped.value
-            return pd.Series([None if v is None else [jaro_winkler_score(v, e) for e in entries]
+            return pd.Series([None if v is None else [jaro_winkler_score(v, name) for _, _, name in shipped.value]
                               for v in values])
 
-        return scores
+        exploded = self._spread(names, raw).select("raw", F.posexplode(scores(F.col("raw"))).alias("pos", "score"))
+        at = self.dictionary.sparkSession.createDataFrame(
+            [(i, *entry) for i, entry in enumerate(shipped.value)], "pos int, ord int, did string, name string")
+        return exploded.join(F.broadcast(at), "pos").select(
+            "raw", "ord", "did", "name", F.round("score", SCORE_DECIMALS).alias("score"))
 
-    def score_arrays(self, names: DataFrame, raw: str = "raw") -> DataFrame:
-        """(raw, scores): one row per value with its rounded score against every entry."""
+    def best(self, names: DataFrame, threshold: float, raw: str = "raw") -> DataFrame:
+        """Per value: the best entry (highest score, earliest in the list) and the match.
+
+        ``matched`` is the best name when its score is strictly above ``threshold``, else the
+        value unchanged. Nothing is trimmed or case-folded first.
+        """
+        found = self._best_of_broadcast(names, raw) if self.fits else self._best_in_blocks(names, raw)
+        return found.select("raw", "best", "score", "best_ord", "best_did",
+                            F.when(F.col("score") > threshold, F.col("best")).otherwise(F.col("raw")).alias("matched"))
+
+    def _spread(self, names: DataFrame, raw: str) -> DataFrame:
         # Scoring costs CPU, not bytes: spread the values over every core first, since
         # adaptive execution would otherwise coalesce them into one small task.
-        spread = names.select(F.col(raw).alias("raw")).repartition(
+        return names.select(F.col(raw).alias("raw")).repartition(
             max(int(names.sparkSession.sparkContext.defaultParallelism), 1))
-        scores = self._score_udf()(F.col("raw"))
-        return spread.select("raw", F.transform(scores, lambda s: F.round(s, SCORE_DECIMALS)).alias("scores"))
 
-    def _entry(self, values: list, position: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in values]), position)
+    def _best_of_broadcast(self, names: DataFrame, raw: str) -> DataFrame:
+        shipped = self._entries
 
-    def pairs(self, names: DataFrame, raw: str = "raw") -> DataFrame:
-        """(raw, ord, did, name, score): every value with every entry (the full score table)."""
-        exploded = self.score_arrays(names, raw).select(
-            "raw", F.posexplode("scores").alias("pos", "score"))
-        at = F.col("pos") + 1
-        return exploded.select("raw", self._entry(self.ords, at).alias("ord"),
-                               self._entry(self.dids, at).alias("did"),
-                               self._entry(self.names, at).alias("name"), "score")
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            index = NameIndex([name for _, _, name in shipped.value])
+            for batch in batches:
+                yield _best_rows(batch["raw"], shipped.value, index)
 
-    def best(self, names: DataFrame, threshold: float, raw: str = "raw") -> DataFrame:
-        """Per value: the best entry (highest score, earliest in the list) and the match.
+        return self._spread(names, raw).where(F.col("raw").isNotNull()).mapInPandas(search, BEST_SCHEMA)
 
-        ``matched`` is the best name when its score is strictly above ``threshold``, else the
-        value unchanged. Nothing is trimmed or case-folded first.
+    def _best_in_blocks(self, names: DataFrame, raw: str) -> DataFrame:
+        """The best entry of each block of the list, then the best of those.
+
+        Both sides are dealt out by hash, so that a task holds at most about ``BLOCK_VALUES`` values and
+        ``max_entries`` entries, however many there are.
         """
-        arrays = self.score_arrays(names, raw)
-        top = F.array_max("scores")
-        at = F.array_position("scores", top).cast("int")
-        best = arrays.select("raw", top.alias("score"), self._entry(self.names, at).alias("best"),
-                             self._entry(self.ords, at).alias("best_ord"),
-                             self._entry(self.dids, at).alias("best_did"))
-        return best.select("raw", "best", "score", "best_ord", "best_did",
-                           F.when(F.col("score") > threshold, F.col("best"))
-                           .otherwise(F.col("raw")).alias("matched"))
+        values = materialize(names.select(F.col(raw).alias("raw")).where(F.col(raw).isNotNull()), "values")
+        blocks = -(-self.size // self.max_entries)
+        slots = -(-values.count() // BLOCK_VALUES)
+
+        def dealt(column: str, parts: int) -> Column:
+            return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+
+        def every(parts: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))
+
+        def search(part: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+            rows = list(entries.sort_values("ord")[["ord", "did", "name"]].itertuples(index=False, name=None))
+            return _best_rows(part["raw"] if rows else part["raw"][:0], rows, NameIndex([name for _, _, name in rows]))
+
+        left = values.withColumn("slot", dealt("raw", max(slots, 1))).withColumn("block", every(blocks))
+        right = self.dictionary.withColumn("block", dealt("ord", blocks)).withColumn("slot", every(slots))
+        found = (left.groupBy("slot", "block").cogroup(right.groupBy("slot", "block")).applyInPandas(search, BEST_SCHEMA))
+        top = F.max_by(F.struct("best", "score", "best_ord", "best_did"), F.struct("score", -F.col("best_ord")))
+        return found.groupBy("raw").agg(top.alias("top")).select("raw", "top.*")
+
+
+def _best_rows(values: pd.Series, entries: list[tuple], index: NameIndex) -> pd.DataFrame:
+    rows = []
+    for value in values:
+        position, score = index.best(value) if entries else (0, None)
+        number, did, name = entries[position] if entries else (None, None, None)
+        rows.append((value, name, score, number, did))
+    return pd.DataFrame(rows, columns=["raw", "best", "score", "best_ord", "best_did"])
 
 
 def standardize_column(df: DataFrame, column: str, mapping: DataFrame,

@@ -194,7 +194,23 @@ def test_similarity_links_equal_all_pairs(spark, threshold):
         (a, b) for a in words for b in words if a != b and jaro_winkler_score(a, b) > threshold}
 
 
-def test_size_checks_stop_long_lists(spark):
-    d = _dictionary(spark, ["A", "B", "C"])
+def test_a_long_list_is_searched_in_blocks(spark):
+    # Made-up names over few letters, so that ties and misses are common.
+    rng = random.Random(5)
+    entries = ["".join(rng.choices("abcdé ", k=rng.randint(0, 9))) for _ in range(400)]
+    values = sorted({"".join(rng.choices("abcdéx ", k=rng.randint(0, 9))) for _ in range(300)} | {"zzz"})
+    expected = {}
+    for v in values:
+        scores = [round(jaro_winkler_score(v, e), 12) for e in entries]
+        at = scores.index(max(scores))
+        expected[v] = (entries[at], scores[at], at + 1, f"{at + 1:04d}")
+    d, names = _dictionary(spark, entries), spark.createDataFrame([(v,) for v in values] + [(None,)], "raw string")
+    for most in (1000, 60):
+        scorer = DictionaryScorer(d, max_entries=most)
+        got = {r.raw: (r.best, r.score, r.best_ord, r.best_did) for r in scorer.best(names, 0.8).collect()}
+        assert got == expected and scorer.size == 400
     with pytest.raises(ValueError):
-        DictionaryScorer(d, max_entries=2)
+        scorer.pairs(names)
+    nothing = DictionaryScorer(d.limit(0)).best(names, 0.8).where("raw = 'zzz'").first()
+    assert (nothing.best, nothing.matched) == (None, "zzz")
+

@@ -33,7 +33,7 @@ def test_fact_plans_have_no_python(ctx):
 def test_scoring_runs_above_a_distinct(ctx):
     names = distinct_values([(ctx.raw.grievance, "district_name"), (ctx.raw.enrollment, "district")])
     plan = _plan(DictionaryScorer(district_dimension(ctx.raw.pages)).best(names, 0.8))
-    python_at = plan.index("ArrowEvalPython")
+    python_at = plan.index("MapInPandas")
     # The distinct (an aggregate without functions) sits below the scoring node, and no
     # join pairs values with entries.
     assert "HashAggregate" in plan[python_at:]
