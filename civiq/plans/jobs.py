@@ -638,6 +638,12 @@ def grievance_surges(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.grievance_surges(ctx.raw.grievance, ctx.raw.categories, ctx.matcher)
 
 
+def uncovered_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's most frequent phrases in grievances outside the category list."""
+    ctx = LoadContext(spark, folder, uses=GRIEVANCE)
+    return monitoring.uncovered_topics(ctx.grievances, ctx.raw.categories)
+
+
 def enrollment_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's enrollment total after every weekly extract, against the year before at that age."""
     return monitoring.enrollment_revisions(read_enrollment_raw(spark, folder))

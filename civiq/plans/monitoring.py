@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from civiq.functions.numbers import coerce_number
 from civiq.operators.asof import as_of_join
 from civiq.operators.collapse import drop_null_keys
-from civiq.operators.joins import lookup_join
+from civiq.operators.joins import lookup_join, materialize
+from civiq.operators.phrases import word_phrases
 from civiq.plans import facts
 from civiq.plans.districts import DistrictMatcher
 from civiq.plans.refresh import utc_week_start
@@ -18,6 +19,8 @@ from civiq.plans.schemas import ENROLLMENT_KEYS, GRIEVANCE_KEYS
 SURGE_ROOTS = 3
 # Weeks whose mean is the usual number.
 USUAL_WEEKS = 8
+# Phrases reported for each year.
+TOPICS = 50
 
 
 def grievance_events(grievance_raw: DataFrame, matcher: DistrictMatcher) -> DataFrame:
@@ -87,6 +90,31 @@ def grievance_surges(grievance_raw: DataFrame, categories: DataFrame, matcher: D
         "did", "category", "week_start", "num_grievances", "usual", F.row_number().over(in_run).alias("running"))
 
 
+def uncovered_topics(grievances: DataFrame, categories: DataFrame, top: int = TOPICS) -> DataFrame:
+    """Each year's most frequent three-word phrases in grievances outside the category list.
+
+    They are candidates for extending the list. Phrases of listed sentences are left out, so known
+    complaints in another spelling don't show up. ``grievances`` counts rows, each once; ``previous`` is
+    the same count in the year before and ``districts`` the number of listed districts. Equal texts are
+    brought together first, so each is cut into phrases once a year and district.
+    """
+    listed = categories.select(F.col("text").alias("grievance_text")).distinct()
+    texts = (grievances.join(listed, "grievance_text", "left_anti")
+             .groupBy("year", "did", F.lower("grievance_text").alias("text")).agg(F.count(F.lit(1)).alias("n")))
+    known = categories.select(F.explode(word_phrases(F.col("text"))).alias("phrase")).distinct()
+    counts = materialize(
+        texts.select("year", "did", "n", F.explode(word_phrases(F.col("text"))).alias("phrase"))
+        .groupBy("year", "phrase", "did").agg(F.sum("n").alias("n"))
+        .groupBy("year", "phrase").agg(F.sum("n").alias("grievances"), F.count("did").alias("districts"))
+        .join(known, "phrase", "left_anti"), "phrases")
+    # Spark keeps only the first rows of each year in every task before it brings a year together.
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.col("grievances").desc(), F.col("phrase").asc()))
+    frequent = counts.withColumn("position", place).where(F.col("position") <= top)
+    before = counts.select((F.col("year") + 1).alias("year"), "phrase", F.col("grievances").alias("previous"))
+    return frequent.join(before, ["year", "phrase"], "left").select(
+        "year", "position", "phrase", "grievances", F.coalesce("previous", F.lit(0)).cast("long").alias("previous"), "districts")
+
+
 def enrollment_revisions(enrollment_raw: DataFrame) -> DataFrame:
     """How each year's enrollment total grew with every weekly extract.
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+import regex
 
 from civiq.plans import jobs
 from tests import brute
@@ -205,6 +206,30 @@ def test_grievance_surges(case):
     assert rounded(jobs.grievance_surges(spark, folder).collect()) == rounded(expected)
 
 
+def phrases(text):
+    """Distinct runs of three words of a text with nothing but white space between them."""
+    words = list(regex.finditer(r"[\p{L}\p{M}\p{Nd}]+", text.lower()))
+    return {" ".join(w[0] for w in words[i:i + 3]) for i in range(len(words) - 2)
+            if all(text.lower()[a.end():b.start()].isspace() for a, b in zip(words[i:i + 2], words[i + 1:i + 3]))}
+
+
+def test_uncovered_topics(case):
+    spark, folder, _, g = case
+    listed = set(pd.read_parquet(os.path.join(folder, "grievance_categories.parquet"))["text"])
+    known = set().union(*map(phrases, listed))
+    counts, places = Counter(), defaultdict(set)
+    for r in g:
+        if r["grievance_text"] not in listed:
+            for phrase in phrases(r["grievance_text"]) - known:
+                counts[r["year"], phrase] += 1
+                places[r["year"], phrase].add(r["did"])
+    expected = []
+    for year in {y for y, _ in counts}:
+        ranked = sorted((-n, p) for (y, p), n in counts.items() if y == year)[:50]
+        expected += [(year, i, p, -n, counts[year - 1, p], len(places[year, p] - {None})) for i, (n, p) in enumerate(ranked, 1)]
+    assert Counter(tuple(r) for r in jobs.uncovered_topics(spark, folder).collect()) == Counter(expected)
+
+
 def test_enrollment_revisions(case):
     spark, folder, e, _ = case
     raw = pd.read_parquet(os.path.join(folder, "enrollment_raw.parquet"))
