@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civiq.llm.keyfilter import drop_rows, row_key
 from civiq.llm.tables import read_table
-from civiq.llm.wordhash import PUNCTUATION, pieces
+from civiq.llm.wordhash import PUNCTUATION, mix, pieces
 
 # A match has this many words in a row, or all words of a shorter item.
 WINDOW_WORDS = 13
@@ -54,6 +54,12 @@ class ItemSuffixes:
         empty = np.zeros(0, np.int64)
         self.words = np.concatenate([*words, np.zeros(WINDOW_WORDS, np.uint64)])
         self.starts, self.item, self.depth = (np.concatenate([empty, *x]) for x in (starts, item, depth))
+        # An item that repeats a window needs it once: matches then grow with the places in a document alone.
+        window = np.zeros(len(self.starts), np.uint64)
+        for i in range(WINDOW_WORDS):
+            window = np.where(i < self.depth, mix(window + self.words[self.starts + i]), window)
+        once = np.unique(np.stack([self.item.astype(np.uint64), window]), axis=1, return_index=True)[1]
+        self.starts, self.item, self.depth = self.starts[once], self.item[once], self.depth[once]
         self.seen = np.zeros(1 << _SEEN_BITS, bool)
         if guards:
             self.seen[np.concatenate(guards)[self.starts] >> np.uint64(64 - _SEEN_BITS)] = True
@@ -96,15 +102,16 @@ def _search(column: np.ndarray, low: np.ndarray, high: np.ndarray, word: np.ndar
 
 
 def longest_matches(suffixes: ItemSuffixes, piece) -> tuple[np.ndarray, ...]:
-    """Longest verbatim matches as (row, item, first word in the row, words), sorted by row."""
+    """Longest verbatim matches as (row, item, first word in the row, words), sorted by row.
+
+    A match goes on while the window from each next word stands in the item as well.
+    """
     suffix, place = suffixes.matches(piece)
-    item, depth = suffixes.item[suffix], suffixes.depth[suffix]
-    diagonal = place - suffixes.starts[suffix]
-    order = np.lexsort([place, diagonal, item])
-    item, depth, place, diagonal = item[order], depth[order], place[order], diagonal[order]
+    order = np.lexsort([place, suffixes.item[suffix]])
+    item, depth, place = suffixes.item[suffix][order], suffixes.depth[suffix][order], place[order]
     new = np.ones(len(item), bool)
     row = piece.owner()[place]
-    new[1:] = (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (np.diff(place) != 1) | (np.diff(row) != 0)
+    new[1:] = (np.diff(item) != 0) | (np.diff(place) != 1) | (np.diff(row) != 0)
     head = np.flatnonzero(new)
     tail = np.append(head[1:], len(item))[:len(head)] - 1
     length = place[tail] - place[head] + depth[tail]
