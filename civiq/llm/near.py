@@ -36,7 +36,7 @@ LONGEST_RUN = 4
 MISSED_PAIRS = 1e-6
 # An estimate from two union sketches rules a pair out this far below the similarity (over 5 deviations).
 ESTIMATE_MARGIN = 0.35
-# Shingles compared in one task; larger groups are compared in pairs of blocks.
+# Shingles compared in one task; larger groups are compared in blocks.
 BLOCK_SHINGLES = 1_000_000
 _LARGEST = np.uint64((1 << 64) - 1)
 
@@ -183,6 +183,26 @@ def _links(group: pa.Table, plan: SketchPlan) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
 
+def _links_and_rest(group: pa.Table, plan: SketchPlan) -> pa.Table:
+    """Links of one block (leader, a, b), and a row without b for each set that the leader does not reach.
+
+    A group of one block has no such rows: all its sets have met.
+    """
+    leader = group["leader"][0].as_py()
+    nodes = group["node"].to_numpy()
+    # The search starts at the first set, so the leader's whole part is linked before any other.
+    found = _links(group.take(np.argsort(nodes != leader, kind="stable")), plan)
+    a, b = found["a"].to_pylist(), found["b"].to_pylist()
+    if group["blocks"][0].as_py() > 1:
+        reached = {leader}
+        for one, other in zip(a, b):
+            if one in reached:
+                reached.add(other)
+        rest = [n for n in nodes.tolist() if n not in reached]
+        a, b = a + rest, b + [None] * len(rest)
+    return pa.table({"leader": pa.array([leader] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def similar_links(docs: DataFrame, sketched: DataFrame, plan: SketchPlan) -> DataFrame:
     """Confirmed links (a, b) between different shingle sets; they join all similar sets into groups.
 
@@ -212,13 +232,29 @@ def similar_links(docs: DataFrame, sketched: DataFrame, plan: SketchPlan) -> Dat
     def links(group: pa.Table) -> pa.Table:
         return _links(group, plan)
 
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (members.select("leader", "node").join(groups, "leader").join(texts, "node")
-              .withColumn("mine", mine)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (placed.select("leader", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"),
-                          "node", "shingles")
-            .groupBy("leader", "x", "y").applyInArrow(links, "a bigint, b bigint"))
+    def links_and_rest(group: pa.Table) -> pa.Table:
+        return _links_and_rest(group, plan)
+
+    columns = ["leader", "blocks", "block", "node", "shingles"]
+    sets = materialize(members.select("leader", "node").join(groups, "leader").join(texts, "node")
+                       .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+                       .select(*columns), "sets")
+
+    def sent_around(rows: DataFrame) -> DataFrame:
+        """``rows`` once for each block of their group but their own."""
+        others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
+        return rows.where("blocks > 1").withColumn("block", F.explode(others)).select(*columns)
+
+    # Every block meets the leader. Sets that the leader's copies do not reach there meet all other blocks.
+    found = materialize(sets.unionByName(sent_around(sets.where("node = leader"))).groupBy("leader", "block")
+                        .applyInArrow(links_and_rest, "leader bigint, a bigint, b bigint"), "links")
+    confirmed, rest = found.where("b is not null").select("a", "b"), found.where("b is null")
+    if rest.isEmpty():
+        return confirmed
+    rest = sets.join(rest.select("leader", F.col("a").alias("node")), ["leader", "node"], "left_semi")
+    residents = sets.join(rest.select("leader").distinct(), "leader", "left_semi")
+    return confirmed.unionByName(residents.unionByName(sent_around(rest)).groupBy("leader", "block")
+                                 .applyInArrow(links, "a bigint, b bigint"))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

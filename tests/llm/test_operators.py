@@ -94,6 +94,59 @@ def test_cleaning_drops_copies_from_eight_tenths_on(spark):
     assert near.near_groups(docs).where("kept").count() == 120
 
 
+@pytest.mark.parametrize("block", [3_000, 1_000_000])
+def test_large_groups_in_blocks_lose_no_link(spark, monkeypatch, block):
+    # Made-up texts: copies of one text that drift apart in steps, so that many are similar only
+    # through others, and all of them share a long passage.
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
+    rng = np.random.default_rng(8)
+    texts, words = [], [f"d{j}" for j in range(120)]
+    for i in range(150):
+        if i % 10 == 0:
+            words = [f"d{j}" if j < 60 else f"n{i}x{j}" for j in range(120)]
+        words = list(words)
+        words[int(rng.integers(60, 120))] = f"e{i}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(116)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near.near_groups(docs).collect()} == dict(enumerate(group))
+
+
+def plain_hits(text, items):
+    """Hit words and items of a document, by comparing every window of every item with every place."""
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
+
+    own, hit, found = words(text), set(), set()
+    for number, item in items:
+        w = words(item)
+        width = min(13, len(w))
+        windows = {tuple(w[i:i + width]) for i in range(len(w) - width + 1)} if w else set()
+        for i in range(len(own) - width + 1):
+            if tuple(own[i:i + width]) in windows:
+                hit.update(range(i, i + width))
+                found.add(number)
+    return len(own), len(hit), found
+
+
+def test_contamination_equals_plain_version(spark):
+    # Made-up texts over few words, so that windows repeat within items and documents.
+    rng = np.random.default_rng(6)
+    pool = [" ".join(rng.choice(["a", "b", "C"], int(n))) for n in rng.integers(1, 60, 30)]
+    items = [(i, t) for i, t in enumerate(pool[:12])] + [(50, "again " * 200), (51, "!"), (52, None)]
+    texts = [f"{pool[i % 30]} x, {pool[(i * 7) % 30]}" for i in range(60)] + ["again " * 100_000, None, "", "again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, {m.item_id for m in r.matches}) for r in contamination.judged(docs, benchmark).collect()}
+    assert got == {i: plain_hits(t, items) for i, t in enumerate(texts)}
+
+
 def test_rows_that_share_an_id_or_have_none_are_dropped_one_by_one(spark):
     # Made-up texts: a near copy without an id and one with a repeated id, each beside a clean text.
     copied = " ".join(WORDS[:200])
