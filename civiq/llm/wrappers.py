@@ -39,11 +39,15 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "
                "aside", "complementary", "contentinfo", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal",
                "comment", "comments", "disqus", "share", "social", "related", "newsletter", "subscribe", "signup",
                "login", "search", "pagination", "widget"}
+# Blocks that hold lines of text. One is left out only if a whole name marks it ("advert", not "search-engines").
+TEXT_BLOCKS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "td", "th", "blockquote", "pre", "figcaption"}
+# With one of these in its name, a "header" is the headline part of an article and no page header.
+OWN_PARTS = {"entry", "post", "article", "story"}
 MAIN = {"article", "main"}
 # Opening one of these closes an open one of the same kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# A wrapper follows its heaviest child while that holds this share of the text.
-MAIN_SHARE = 0.6
+# Characters of a text that wrappers keep, to tell texts that differ between pages.
+KEPT_CHARS = 40
 # Wrapper paths are broadcast while they stay below this size, else joined by host.
 BROADCAST_BYTES = 16 << 20
 SALTS = 32
@@ -61,8 +65,7 @@ def elements(source: str) -> Iterator[tuple[str, str, object]]:
         if source.startswith("</", found.start()):
             yield "close", tag, None
             continue
-        words = {w for m in NAMED.finditer(found[2]) for w in re.split(r"[^a-z0-9]+", (m[2] or m[3] or m[4] or "").lower())}
-        yield "open", tag, words - {""}
+        yield "open", tag, {n for m in NAMED.finditer(found[2]) for n in (m[2] or m[3] or m[4] or "").lower().split()}
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -71,6 +74,15 @@ def elements(source: str) -> Iterator[tuple[str, str, object]]:
         yield "text", source[at:], None
 
 
+def marked_aside(tag: str, names: set[str] | None) -> bool:
+    """Whether names in class, id or role mark an element that is no part of an article."""
+    for name in names or ():
+        words = set(re.split(r"[^a-z0-9]+", name))
+        if name in ASIDE_NAMES if tag in TEXT_BLOCKS else words & (ASIDE_NAMES - {"header"} if words & OWN_PARTS else ASIDE_NAMES):
+            return True
+    return False
+
+
 def leaves(source: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
     """Text of a page outside menus, forms and the like: (path of block elements, block number, raw text)."""
     stack: list[tuple[str, bool]] = []
@@ -85,7 +97,7 @@ def leaves(source: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             if not hidden:
                 yield path, block, " "
             continue
-        if value in INLINE and not (names and names & ASIDE_NAMES):
+        if value in INLINE and not marked_aside(value, names):
             if kind == "open" or all(t != value or not h for t, h in stack):
                 continue
         block += value not in INLINE
@@ -95,7 +107,7 @@ def leaves(source: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             if value in SELF_CLOSING and stack and stack[-1][0] == value:
                 hidden -= stack.pop()[1]
                 path = path[:-1]
-            aside = value in ASIDE or bool(names & ASIDE_NAMES) and value not in ("html", "body", *MAIN)
+            aside = value in ASIDE or value not in ("html", "body", *MAIN) and marked_aside(value, names)
             stack.append((value, aside))
             hidden += aside
             path += ("main" if "main" in names and value == "div" else value,)
@@ -121,7 +133,7 @@ def page_wrapper(source: str) -> list:
             if not node[4] or node[4][-1][0] != tag:
                 node[4].append([tag, "1", "", 0, []])
             node = node[4][-1]
-        node[2] = text[:40] if node[3] == 0 else None
+        node[2] = text[:KEPT_CHARS] if node[3] == 0 else None
         node[3] += len(text)
     return root
 
@@ -145,8 +157,18 @@ def align(one: list, other: list) -> list:
     return [one[0], often, one[2] if one[2] == other[2] else None, one[3] + other[3], folded]
 
 
+def is_template(node: list) -> bool:
+    """Whether an element only holds short texts that several pages have alike."""
+    own = not node[3] or node[2] is not None and len(node[2]) < min(node[3], KEPT_CHARS)
+    return own and all(map(is_template, node[4]))
+
+
 def article_path(wrapper: list) -> list[str]:
-    """Path of the element that holds the articles: the largest ``article`` or ``main``, else the heaviest."""
+    """Path of the element that holds the articles, then "-tag" for each kind of template text right below it.
+
+    The largest ``article`` or ``main`` is taken; without one, the lowest element that holds all text
+    which differs between the host's pages.
+    """
     def size(node: list) -> int:
         return node[3] + sum(map(size, node[4]))
 
@@ -160,22 +182,28 @@ def article_path(wrapper: list) -> list[str]:
     if found := max(named(wrapper, []), default=None, key=lambda x: (x[0], x[1], x[2])):
         return found[2]
     node, path = wrapper, []
-    while node[4]:
-        heaviest = max(node[4], key=lambda c: (size(c), c[0]))
-        if size(heaviest) < MAIN_SHARE * size(node) or heaviest[0] in ("p", "ul", "ol", "table"):
-            break
-        node, path = heaviest, [*path, heaviest[0]]
-    return path
+    while True:
+        varying = [c for c in node[4] if not is_template(c)]
+        alone = len(varying) == 1 and sum(c[0] == varying[0][0] for c in node[4]) == 1
+        if node[3] or not alone or varying[0][0] in (*TEXT_BLOCKS, "ul", "ol", "table"):
+            kept = {c[0] for c in varying}
+            return path + sorted({f"-{c[0]}" for c in node[4] if c[0] not in kept} if varying else ())
+        node, path = varying[0], [*path, varying[0][0]]
+
+
+def below(found: list[tuple], path: list[str]) -> list[tuple]:
+    """The leaves that an article's path (see ``article_path``) selects."""
+    tags = [t for t in path if not t.startswith("-")]
+    left_out, depth = {t[1:] for t in path if t.startswith("-")}, len(tags)
+    return [x for x in found if list(x[0][:depth]) == tags and not left_out.intersection(x[0][depth:depth + 1])]
 
 
 def extract(source: str | None, path: list[str] | None) -> str:
     """Text of a page below ``path``, one line per block; a page without that element is judged by itself."""
     found = list(leaves(source or ""))
-    depth = len(path or [])
-    inside = [x for x in found if list(x[0][:depth]) == path]
-    if not path or not any(x[2].strip() for x in inside):
-        own = article_path(page_wrapper(source or ""))
-        inside = [x for x in found if list(x[0][:len(own)]) == own]
+    inside = below(found, path) if path else []
+    if not any(x[2].strip() for x in inside):
+        inside = below(found, article_path(page_wrapper(source or "")))
     blocks: dict[int, list[str]] = {}
     for _, block, raw in inside:
         blocks.setdefault(block, []).append(raw)

@@ -256,6 +256,23 @@ def test_page_texts(spark):
     assert got == {i: f"Title {i}\nOne & two three\nFour" for i in range(5)} | {5: "", 6: "", 7: "Plain"}
 
 
+def test_names_do_not_cost_an_article_its_text(spark):
+    # Invented pages: article parts whose names hold words like "header", and hosts without an article element.
+    article = ('<body><div class="site-header">Site</div><article><div class="entry-header"><h1 class="entry-header">Headline {0}</h1></div>'
+               '<p class="search-engines">Body one {0}</p><p>Body two</p><p class="advert">Buy</p><div class="post-comments">Me</div></article></body>')
+    plain = ("<body><ul><li>Home</li></ul><h1>Headline {0}</h1><p>Lead {0}</p><div class='body'><p>Long text {0} goes on and on</p><p>End</p></div>"
+             "<table><tr><td>Imprint</td></tr></table></body>")
+    rows = [(i, "http://a.example/", article.format(i)) for i in range(4)]
+    rows += [(i, "http://b.example/", plain.format(i)) for i in range(4, 8)] + [(8, "http://c.example/", plain.format(8))]
+    rows += [(9, "http://d.example/", "<article><p>" + "word &amp; " * 100_000 + "</p></article>"), rows[0]]
+    pages = spark.createDataFrame([(*r, "t") for r in rows], "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in wrappers.page_texts(pages).collect()}
+    texts = "Headline {0}\nLead {0}\nLong text {0} goes on and on\nEnd"
+    assert got == ({i: f"Headline {i}\nBody one {i}\nBody two" for i in range(4)} | {i: texts.format(i) for i in range(4, 8)}
+                   | {8: f"Home\n{texts.format(8)}\nImprint", 9: ("word & " * 100_000).strip()})
+    assert wrappers.page_texts(pages.limit(0)).count() == 0 and wrappers.page_texts(pages).count() == len(rows)
+
+
 def test_wrappers_mark_optional_and_repeated_groups():
     one, other = (wrappers.page_wrapper(f"<body><article>{x}</article></body>") for x in ("<p>a</p><p>b</p>", "<h1>t</h1><p>c</p>"))
     article = wrappers.align(one, other)[4][0][4][0]
