@@ -565,6 +565,17 @@ def grievance_merge(spark: SparkSession, folder: str, store: str | None = None)
     return refresh.merge_grievance_weeks(ctx.raw, _store(spark, "merge", store), ctx.matcher)
 
 
+def compact_store(spark: SparkSession, folder: str, store: str | None = None,
+                  joined: str | None = None) -> DataFrame:
+    """Merge all weeks into ``store``, then join its weekly batches in the new folder ``joined``, where
+    every record is stored once; rows and totals of both facts by year, as stored there."""
+    ctx = LoadContext(spark, folder)
+    weekly = _store(spark, "weekly", store)
+    refresh.merge_enrollment_weeks(ctx.raw, weekly, ctx.matcher)
+    refresh.merge_grievance_weeks(ctx.raw, weekly, ctx.matcher)
+    return refresh.join_weeks(weekly, _store(spark, "joined", joined))
+
+
 # ---------------------------------------------------------------- merged spellings
 
 def program_spellings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ the grievance records received before W + 7 days (UTC).
 
 The incremental merges append each week as a batch of its own. A week counts once its batch is
 complete, so a restart goes on with the first week that is not, and no week counts twice. The rows
-of a key are combined when the table is read.
+of a key are combined when the table is read; :func:`join_weeks` stores them combined.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from civiq.functions.formatting import zero_pad
 from civiq.functions.numbers import coerce_number
@@ -32,7 +32,9 @@ from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
 from civiq.sources.store import BatchTable, TableStore
 
-ENROLLMENT_BATCH_SCHEMA = StructType([f for f in ENROLLMENTS_SCHEMA.fields if f.name != "iid"])
+# ``since`` is the batch that first held a row's key, where batches were joined; else null.
+ENROLLMENT_BATCH_SCHEMA = StructType([*(f for f in ENROLLMENTS_SCHEMA.fields if f.name != "iid"),
+                                      StructField("since", IntegerType())])
 
 
 def week_end(week: dt.date) -> dt.datetime:
@@ -131,7 +133,7 @@ def refresh_delta(raw: RawInputs, matcher: DistrictMatcher, week: dt.date) -> Da
 
 def pending_weeks(rows: DataFrame, column: str, target: BatchTable) -> list[dt.date]:
     """Distinct weeks (one value per week, read back to the driver) that ``target`` lacks, in order."""
-    merged = {label for _, label in target.complete()}
+    merged = target.labels()
     weeks = sorted(r[0] for r in rows.select(column).distinct().collect() if r[0] is not None)
     return [w for w in weeks if str(w) not in merged]
 
@@ -143,7 +145,7 @@ def grown_weeks(rows: DataFrame, column: str, target: BatchTable) -> dict[dt.dat
     merged before it had ended, or that received late records, is merged again.
     """
     merged: dict[str, int] = {}
-    for _, label in target.complete():
+    for label in target.labels():
         week, _, count = label.partition("_")
         merged[week] = max(merged.get(week, 0), int(count))
     counts = sorted((r[0], r[1]) for r in rows.groupBy(column).count().collect())
@@ -181,22 +183,28 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
         collapsed = kept.groupBy("extract_week", *ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"))
         cleaned = lookup_join(collapsed, matcher.did_lookup("district"), "district", "left",
                               lookup_rows=matcher.dictionary_rows)
+        cleaned = cleaned.withColumn("since", F.lit(None).cast("int"))
         append_weeks(target, cleaned, "extract_week", {week: str(week) for week in weeks})
     return merged_enrollments(target)
 
 
+def combined_enrollments(target: BatchTable) -> DataFrame:
+    """One row per key over all merged weeks, with the batch that first held it in ``since``."""
+    return (target.read().groupBy(*ENROLLMENT_KEYS)
+            .agg(F.sum("enrolled").alias("enrolled"), F.max_by("did", "batch").alias("did"),
+                 F.min(F.coalesce("since", "batch")).alias("since")))
+
+
 def merged_enrollments(target: BatchTable) -> DataFrame:
     """The clean enrollment table of all merged weeks.
 
     Institutes are numbered by the batch that first holds them, then by name. Later batches have
     higher numbers, so an institute keeps its id.
     """
-    rows = target.read()
-    first_seen = rows.groupBy("institute_name").agg(F.min("batch").alias("first_batch"))
+    merged = combined_enrollments(target)
+    first_seen = merged.groupBy("institute_name").agg(F.min("since").alias("first_batch"))
     ids = consecutive_numbers(first_seen, [F.col("first_batch"), F.col("institute_name")], "__n")\
         .select("institute_name", zero_pad(F.col("__n")).alias("iid"))
-    merged = rows.groupBy(*ENROLLMENT_KEYS).agg(F.sum("enrolled").alias("enrolled"),
-                                                F.max_by("did", "batch").alias("did"))
     return merged.join(ids, "institute_name", "left").select(*ENROLLMENTS_SCHEMA.fieldNames())
 
 
@@ -227,3 +235,28 @@ def merged_grievances(target: BatchTable) -> DataFrame:
             .agg(F.max("resolved").alias("resolved"), F.max_by("did", "batch").alias("did"),
                  F.max_by("category", "batch").alias("category"))
             .select(*GRIEVANCES_SCHEMA.fieldNames()))
+
+
+def join_weeks(store: TableStore, joined: TableStore, enrollments: str = "enrollment_weeks",
+               grievances: str = "grievance_weeks") -> DataFrame:
+    """Join the weekly batches of both facts in ``store`` into one batch each in the new store ``joined``.
+
+    There every key is stored once, with the values that the merges return, and later merges go on with
+    the weeks that ``store`` lacks; institutes keep their ids. ``store`` stays as it is: its owner retires
+    it once the merges use ``joined``. After a stop, the same call finishes the work; a fact that is
+    already joined is left alone, so weeks merged into ``joined`` since then are safe.
+
+    Returns (table_name, year, row_count, total) of the joined tables as stored.
+    """
+    if store.root == joined.root:
+        raise ValueError("the joined tables need a folder of their own")
+    for name, schema, combine in ((enrollments, ENROLLMENT_BATCH_SCHEMA, combined_enrollments),
+                                  (grievances, GRIEVANCES_SCHEMA, merged_grievances)):
+        source, target = BatchTable(store, name, schema), BatchTable(joined, name, schema)
+        if not target.complete():
+            target.write_joined(source, combine(source))
+    parts = [joined.read(name).groupBy("year")
+             .agg(F.count(F.lit(1)).alias("row_count"), F.sum(measure).cast("double").alias("total"))
+             .select(F.lit(label).alias("table_name"), "year", "row_count", "total")
+             for label, name, measure in (("enrollments", enrollments, "enrolled"), ("grievances", grievances, "resolved"))]
+    return parts[0].unionByName(parts[1])

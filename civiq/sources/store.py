@@ -39,6 +39,10 @@ class TableStore:
         return df
 
 
+# Label of a batch that holds the rows of several earlier ones.
+JOINED = "joined"
+
+
 class BatchTable:
     """A stored table kept as a series of batches, which readers combine by key.
 
@@ -73,6 +77,22 @@ class BatchTable:
         """Store ``df`` as the batch ``number``, replacing what an earlier attempt left of it."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(number, label))
 
+    def write_joined(self, source: BatchTable, df: DataFrame) -> None:
+        """Store ``df``, the rows of all batches of ``source`` joined, as this table's first batch.
+
+        It takes the number of the last batch it replaces, and their labels are kept beside the table.
+        """
+        labels = [(label,) for label in sorted(source.labels())]
+        self.store.write(f"{self.name}_joined", self.store.spark.createDataFrame(labels, "label string"))
+        self.write(max((number for number, _ in source.complete()), default=0), JOINED, df)
+
+    def labels(self) -> set[str]:
+        """Labels of all complete batches, with those of batches that were joined into one."""
+        labels = {label for _, label in self.complete()}
+        if JOINED in labels:
+            labels |= {r.label for r in self.store.read(f"{self.name}_joined").collect()}
+        return labels - {JOINED}
+
     def read(self) -> DataFrame:
         """Rows of all complete batches with their batch number in ``batch``; none before the first one."""
         schema = StructType([*self.schema.fields, StructField("batch", IntegerType())])

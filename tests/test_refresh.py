@@ -82,6 +82,34 @@ def test_grievance_merge_goes_on_after_a_stop(spark, ctx, monkeypatch):
     assert _rows(bad.select(*raw.grievance.columns)) == _rows(facts.quarantined_dates(raw.grievance))
 
 
+def test_joined_weeks_hold_each_key_once_and_take_later_weeks(spark, ctx, monkeypatch):
+    early, late = _first_weeks(ctx.raw, 5), _first_weeks(ctx.raw, 8)
+    weekly, joined, again = (TableStore(spark, fresh_dir(spark, "join_test")) for _ in range(3))
+
+    def merged(raw, store):
+        return (_rows(refresh.merge_enrollment_weeks(raw, store, ctx.matcher)),
+                _rows(refresh.merge_grievance_weeks(raw, store, ctx.matcher)))
+
+    before = merged(early, weekly)
+    with monkeypatch.context() as patch:
+        _stop_after(patch, 1)
+        with pytest.raises(RuntimeError):
+            refresh.join_weeks(weekly, joined)
+    totals = _rows(refresh.join_weeks(weekly, joined))
+    for name, keys, rows in (("enrollment_weeks", refresh.ENROLLMENT_KEYS, before[0]),
+                             ("grievance_weeks", refresh.GRIEVANCE_KEYS, before[1])):
+        stored = joined.read(name)
+        assert stored.count() == stored.select(*keys).distinct().count() == sum(rows.values())
+    assert sum(r.total for r in totals if r.table_name == "enrollments") == sum(r.enrolled for r in before[0])
+    # Joining once more changes nothing, be it in the same folder or from the joined tables.
+    assert _rows(refresh.join_weeks(weekly, joined)) == _rows(refresh.join_weeks(joined, again)) == totals
+    # Nothing is merged twice, and later weeks give the same facts and ids as without joining.
+    assert merged(early, again) == before
+    assert merged(late, again) == merged(late, weekly)
+    with pytest.raises(ValueError):
+        refresh.join_weeks(weekly, weekly)
+
+
 def test_weeks_without_complete_lines_merge(spark, data_root):
     odd = LoadContext(spark, os.path.join(data_root, "odd"))
     keys = ["year", "district", "institute_name", "program", "gender"]
