@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, found with numpy instead of per-word objects.
 
 Texts are taken as UTF-8 bytes. Every separator is an ASCII byte, so words in any script are found
-without decoding. A-Z hash like a-z; other letters keep their case.
+without decoding. A-Z hash like a-z unless asked otherwise; other letters keep their case.
 """
 
 from __future__ import annotations
@@ -94,12 +94,13 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray, separators: bytes, values:
     return mix(hashes), np.searchsorted(first, edges)
 
 
-_letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
+_as_written = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
+_letters = _as_written.copy()
 _letters[0x41:0x5B] = _letters[0x61:0x7B]
 
 
-def pieces(column: pa.Array, separators: bytes) -> Iterator[Piece]:
-    """The column's words, some rows at a time; null texts have none."""
+def pieces(column: pa.Array, separators: bytes, fold_case: bool = True) -> Iterator[Piece]:
+    """The column's words, some rows at a time; null texts have none. ``fold_case`` makes A-Z count as a-z."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     raw = column.buffers()[2]
@@ -110,7 +111,8 @@ def pieces(column: pa.Array, separators: bytes) -> Iterator[Piece]:
         last = min(last, len(column))
         edges = offsets[first:last + 1]
         if edges[-1] > edges[0]:
-            hashes, bounds = _word_hashes(data[edges[0]:edges[-1]], edges - edges[0], separators, _letters)
+            hashes, bounds = _word_hashes(data[edges[0]:edges[-1]], edges - edges[0], separators,
+                                          _letters if fold_case else _as_written)
         else:
             hashes, bounds = np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
         yield Piece(first, hashes, bounds)
