@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from civiq.llm import copied
 
-SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def plain_spans(rows):
@@ -51,7 +51,7 @@ def made_up_texts():
             edited[rng.randrange(400)] = word()
         texts.append(edited[rng.randint(0, 100):] + notice)
     joined = [" ".join(t) for t in texts]
-    joined += ["\\u00a0\\u3000".join(base[7:90]), "\\u200b".join(base[7:90]), None, "x" * 100_000, " ".join(text(60_000) + base + text(60_000))]
+    joined += ["\u00a0\u3000".join(base[7:90]), "\u200b".join(base[7:90]), None, "x" * 100_000, " ".join(text(60_000) + base + text(60_000))]
     # Copies within the very long text's own later twin cross the blocks in which spans are joined.
     return joined + joined[-1:]
 
