@@ -4,16 +4,18 @@ Training rows are the records whose text equals a mapping text exactly. Their te
 normalised (case-folded, apostrophes made plain, punctuation removed, white space collapsed)
 and each normalised phrase keeps its majority label. A new text takes the label of the
 longest learned phrase that equals its normalised form or is a whole-word prefix of it.
-The prefix test is an equi-join: each text offers its prefixes up to the longest learned
-phrase, at the word counts that occur among the phrases, so no text is compared with every
-phrase.
+The prefix test is an equi-join: each text offers its prefixes at the word counts that occur
+among the phrases, so no text is compared with every phrase. The phrases are few and go to the
+texts; the texts themselves are never dealt out by a phrase or a word count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiq.operators.joins import lookup_join
+
 
 def normalize_text(col: Column) -> Column:
     """Lower-case, plain apostrophes removed with other punctuation, single spaces, trimmed."""
@@ -41,17 +43,11 @@ def learn_phrases(labelled: DataFrame, text: str = "text", label: str = "label",
 def assign_learned(texts: DataFrame, phrases: DataFrame, text: str = "text",
                    label: str = "label") -> DataFrame:
     """Each row of ``texts`` with ``label`` from the longest matching learned phrase (or null)."""
-    lengths = phrases.select(F.col("words").alias("__k")).distinct()
-    longest = phrases.select(F.max("words")).scalar()
-    words = F.split(normalize_text(F.col(text)), " ")
-    offers = texts.select(
-        F.col(text).alias("__t"), words.alias("__w"),
-        F.explode(F.sequence(F.lit(1), F.least(F.size(words), longest))).alias("__k"))
-    offers = offers.join(lengths, "__k", "left_semi").select(
-        "__t", "__k", F.array_join(F.slice("__w", 1, F.col("__k")), " ").alias("phrase"))
-    hits = offers.join(phrases.select("phrase", F.col("label").alias("__label")), "phrase")
-    best = (hits.withColumn("__r", F.row_number().over(
-        Window.partitionBy("__t").orderBy(F.col("__k").desc())))
-            .where(F.col("__r") == 1).select("__t", "__label"))
+    lengths = phrases.select(F.collect_set("words")).scalar()
+    worded = texts.select(F.col(text).alias("__t"), F.split(normalize_text(F.col(text)), " ").alias("__w"))
+    offers = (worded.select("__t", "__w", F.explode(lengths).alias("__k")).where(F.col("__k") <= F.size("__w"))
+              .select("__t", "__k", F.array_join(F.slice("__w", 1, F.col("__k")), " ").alias("phrase")))
+    hits = lookup_join(offers, phrases.select("phrase", F.col("label").alias("__label")), "phrase", "inner")
+    best = hits.groupBy("__t").agg(F.max_by("__label", "__k").alias("__label"))
     out = texts.join(best, texts[text] == best["__t"], "left").drop("__t")
     return out.withColumnRenamed("__label", label)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiq.operators.analytics import linear_fit, optional_slice, padded_extent, relative_change, top_k
+from civiq.operators.categorize import assign_learned
 from civiq.operators.clustering import similarity_links
 from civiq.operators.collapse import collapse
 from civiq.operators.components import connected_components
@@ -214,3 +215,17 @@ def test_a_long_list_is_searched_in_blocks(spark):
     nothing = DictionaryScorer(d.limit(0)).best(names, 0.8).where("raw = 'zzz'").first()
     assert (nothing.best, nothing.matched) == (None, "zzz")
 
+
+
+def test_learned_labels_do_not_deal_texts_out_by_phrase(spark):
+    phrases = spark.createDataFrame([("no water", 2, "supply"), ("no water in the lab", 5, "lab"), ("late", 1, "time")],
+                                    "phrase string, words int, label string")
+    texts = spark.createDataFrame([("No water!",), ("no  water in the lab, again",), ("no water in may",), ("lately",),
+                                   ("Late",), ("Late",), (None,)], "t string")
+    labelled = assign_learned(texts, phrases, "t", "label")
+    assert sorted(map(tuple, labelled.collect()), key=str) == sorted([
+        ("No water!", "supply"), ("no  water in the lab, again", "lab"), ("no water in may", "supply"), ("lately", None),
+        ("Late", "time"), ("Late", "time"), (None, None)], key=str)
+    # Few phrases and fewer word counts: a shuffle by either would bring most texts to a few tasks.
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(phrase" not in plan and "hashpartitioning(__k" not in plan
