@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -9,6 +12,7 @@ from civiq.functions.dates import parse_mixed_timestamp
 from civiq.operators.dimensions import consecutive_numbers, ntile_buckets
 from civiq.sources.csv import read_csv_by_name
 from civiq.sources.html import extract_named_lists
+from civiq.sources.json import read_json, write_json_arrays
 
 
 def test_dates_match_the_whole_string(spark):
@@ -40,3 +44,13 @@ def test_csv_columns_follow_each_files_header(spark, tmp_path):
     schema = StructType([StructField("district", StringType()), StructField("program", StringType())])
     got = {tuple(r) for r in read_csv_by_name(spark, str(tmp_path), schema).collect()}
     assert got == {("North, East", "Welder"), ("South", None), ("West", "Fitter")}
+
+
+@pytest.mark.parametrize("records", [1, 40, 43])
+def test_a_larger_table_gives_more_json_documents(spark, tmp_path, records):
+    rows = spark.range(0, records, 1, 2).select("id", F.concat(F.lit('],[{"\n'), "id").alias("text"))
+    write_json_arrays(rows, str(tmp_path / "json"), records_per_file=10)
+    documents = [json.loads(p.read_text()) for p in (tmp_path / "json").glob("part-*") if p.stat().st_size]
+    assert max(map(len, documents)) <= 10 and sum(map(len, documents)) == records
+    back = read_json(spark, str(tmp_path / "json"), rows.schema, whole_documents=True)
+    assert sorted(back.collect()) == sorted(rows.collect())
