@@ -36,6 +36,9 @@ from civiq.sources.store import BatchTable, TableStore
 ENROLLMENT_BATCH_SCHEMA = StructType([*(f for f in ENROLLMENTS_SCHEMA.fields if f.name != "iid"),
                                       StructField("since", IntegerType())])
 
+# Rows of a week that one task copies into the week's batch.
+ROWS_PER_FILE = 50_000
+
 
 def week_end(week: dt.date) -> dt.datetime:
     """The first instant (UTC) after the week that starts on ``week``."""
@@ -156,11 +159,12 @@ def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Map
     """Append ``cleaned`` to ``target``, one batch for each of ``weeks`` under its label, in order.
 
     The rows are stored by week first, so a backlog is cleaned in one pass and each batch reads
-    only its own week. Rebalancing splits a large week over several files.
+    only its own week. A large week is stored in several files, so that every core copies a part of it.
     """
     spark = cleaned.sparkSession
     path = fresh_dir(spark, f"{target.name}-by-week")
-    cleaned.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+    cleaned.hint("rebalance", F.col(column)).write.option("maxRecordsPerFile", ROWS_PER_FILE)\
+        .partitionBy(column).parquet(path)
     by_week = spark.read.schema(cleaned.schema).parquet(path)
     first = 1 + max((number for number, _ in target.complete()), default=0)
     for number, (week, label) in enumerate(weeks.items(), first):
