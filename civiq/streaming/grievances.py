@@ -31,7 +31,7 @@ from civiq.plans import facts
 from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
 from civiq.plans.refresh import merged_grievances
 from civiq.plans.schemas import GRIEVANCES_SCHEMA
-from civiq.sources.raw import GRIEVANCE_RAW_SCHEMA
+from civiq.sources.raw import GRIEVANCE_RAW_SCHEMA, spread_if_underpartitioned
 from civiq.sources.store import BatchTable, TableStore
 
 def read_record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -84,6 +84,8 @@ class GrievanceStreamState:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function); see the module docstring."""
+        # A batch may arrive as a few large files; its records are cleaned on every core.
+        records = spread_if_underpartitioned(records)
         self.store.write(f"quarantine/batch={batch_id}", facts.quarantined_dates(records))
         matcher = self.batch_matcher(records)
         try:
