@@ -1,10 +1,10 @@
 """Mixed-format date parsing without a time zone and without session parser settings.
 
 Each pattern (in the familiar ``yyyy-M-d`` letter syntax) becomes an anchored regular
-expression; the captured fields feed ``try_make_timestamp_ntz``, which yields null for
+expression. The captured fields are put in ISO order and read by one cast, which yields null for
 impossible calendar dates such as 2022-02-30. Patterns are tried in order and the first
 that gives a valid date wins, so '03/04/2023' reads month first and '13/04/2023' falls
-through to day first. Everything stays a JVM expression inside whole-stage code generation.
+through to day first. Everything stays a JVM expression.
 """
 
 from __future__ import annotations
@@ -75,15 +75,23 @@ def _month_lookup(name: Column) -> Column:
 def parse_with_pattern(col: Column, pattern: str) -> Column:
     """Timestamp (without zone) when the whole value matches ``pattern`` and is a real date."""
     regex, fields = pattern_regex(pattern)
-    value = {}
-    for idx, field in enumerate(fields, start=1):
-        raw = F.regexp_extract(col, regex, idx)
-        value[field] = _month_lookup(raw) if field == "N" else raw.cast("int")
-    month = value.get("M", value.get("N"))
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        value["y"], month, value["d"], value.get("H", zero), value.get("m", zero),
-        value.get("s", zero).cast("decimal(8,6)"))
+
+    def group(field: str, missing: str = "") -> str:
+        return f"${fields.index(field) + 1}" if field in fields else missing
+
+    # One replacement for all fields costs a fraction of an extraction for each.
+    time = f" {group('H', '0')}:{group('m', '0')}:0" if set(fields) & set("Hms") else ""
+    if "N" in fields:
+        month = _month_lookup(F.regexp_extract(col, regex, fields.index("N") + 1)).cast("string")
+        iso = F.concat(F.regexp_replace(col, regex, group("y") + "-"), month,
+                       F.regexp_replace(col, regex, f"-{group('d')}{time}"))
+    else:
+        iso = F.regexp_replace(col, regex, f"{group('y')}-{group('M')}-{group('d')}{time}")
+    ts = iso.try_cast("timestamp_ntz")
+    if "s" in fields:
+        # A leap second, 60, is the start of the next minute.
+        seconds = F.regexp_extract(col, regex, fields.index("s") + 1).cast("int")
+        ts = F.when(seconds <= 60, ts + F.make_dt_interval(secs=seconds.cast("decimal(18,6)")))
     return F.when(col.rlike(regex), ts)
 
 
@@ -92,4 +100,7 @@ def parse_mixed_timestamp(col: Column, patterns: Sequence[str] = DEFAULT_DATE_PA
 
     Date-only values get midnight. No time zone is applied (the result is TIMESTAMP_NTZ).
     """
-    return F.coalesce(*[parse_with_pattern(col, p) for p in patterns])
+    # Inlined into a query's generated code, all patterns together make a method too long for the JVM to
+    # compile, which then takes several times as long. A function over an array stays out of that code.
+    read = F.transform(F.array(col), lambda value: F.coalesce(*[parse_with_pattern(value, p) for p in patterns]))
+    return F.get(read, F.lit(0))

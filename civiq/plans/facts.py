@@ -98,8 +98,9 @@ def grievance_rows(grievance_raw: DataFrame, matcher: DistrictMatcher,
     """Records before the collapse: dates parsed (bad dates set aside), year added, district
     standardised, rows missing a key dropped, resolved read as a number. The columns ``within``
     are kept."""
-    dated = with_parsed_dates(grievance_raw).where(F.col("date_ok"))
-    typed = dated.select(
+    # A date that does not parse is null here and goes with the missing keys. A filter on it would be
+    # pushed below the parsing, which costs the most, and parse every date once more.
+    typed = with_parsed_dates(grievance_raw).select(
         "district_name",
         F.col("parsed").alias("submission_date"),
         "grievance_text",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from civiq.functions.dates import parse_mixed_timestamp
 from civiq.operators.dimensions import consecutive_numbers, ntile_buckets
-from civiq.sources.csv import read_csv_by_name
+from civiq.plans import facts
+from civiq.plans.context import LoadContext
+from civiq.sources.csv import read_csv_by_name, write_csv
 from civiq.sources.html import extract_named_lists
 from civiq.sources.json import read_json, write_json_arrays
 
@@ -20,6 +23,18 @@ def test_dates_match_the_whole_string(spark):
     assert [r[0] is None for r in rows.select(parse_mixed_timestamp(F.col("raw"))).collect()] == [False, True]
 
 
+def test_a_leap_second_starts_the_next_minute(spark):
+    rows = spark.createDataFrame([("2021-03-04 10:59:60",), ("2021-03-04 10:59:61",)], "raw string")
+    assert [r[0] for r in rows.select(parse_mixed_timestamp(F.col("raw"))).collect()] == [dt.datetime(2021, 3, 4, 11), None]
+
+
+def test_cleaning_parses_each_date_once(spark, small):
+    ctx = LoadContext(spark, small, uses=("grievance",))
+    plan = facts.grievance_rows(ctx.raw.grievance, ctx.matcher)._jdf.queryExecution().optimizedPlan().toString()
+    # The pattern of ISO dates stands in the plan once for the test and once for the fields.
+    assert plan.count(r"^([0-9]{4})\-([0-9]{1,2})\-([0-9]{1,2})\z") == 2
+
+
 def test_only_a_name_attribute_names_a_list(spark):
     html = '<a data-name="wrong" name="right"></a><ul><li>One</li></ul><a data-name="other"></a><ul><li>Two</li></ul>'
     rows = extract_named_lists(spark.createDataFrame([(1, html)], "page_id long, html string")).collect()
