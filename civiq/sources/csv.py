@@ -18,6 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from civiq.functions.text import NULL_TOKENS, null_if_token
 
+# Rows in one file: some 20 MB of enrollment lines.
+ROWS_PER_FILE = 250_000
 # Files whose header lines are read at the same time.
 HEADER_READERS = 16
 _TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -37,9 +39,13 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV files with a header. Mode 'ignore' skips the write if ``path`` exists."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as CSV files with a header. Mode 'ignore' skips the write if ``path`` exists.
+
+    Fields may hold line breaks, so a reader has to parse a file in one task. A larger table therefore
+    gives more files, not larger ones.
+    """
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

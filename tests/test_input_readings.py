@@ -69,3 +69,12 @@ def test_a_larger_table_gives_more_json_documents(spark, tmp_path, records):
     assert max(map(len, documents)) <= 10 and sum(map(len, documents)) == records
     back = read_json(spark, str(tmp_path / "json"), rows.schema, whole_documents=True)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_a_larger_table_gives_more_csv_files(spark, tmp_path):
+    rows = spark.range(0, 43, 1, 1).select(F.concat(F.lit('a "b",\n'), "id").alias("text"))
+    write_csv(rows, str(tmp_path / "csv"), rows_per_file=10)
+    back = read_csv_by_name(spark, str(tmp_path / "csv"), rows.schema)
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [3, 10, 10, 10, 10]
+    assert sorted(back.collect()) == sorted(rows.collect())
