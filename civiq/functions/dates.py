@@ -40,11 +40,19 @@ MONTH_NUMBERS = {
 }
 
 _TOKEN = re.compile(r"'[^']*'|y+|M+|d+|H+|m+|s+|.", re.DOTALL)
-_FIELD_REGEX = {"y": r"([0-9]{4})", "M": r"([0-9]{1,2})", "d": r"([0-9]{1,2})",
+_FIELD_REGEX = {"y": r"([0-9]{4})", "M": r"([0-9]{1,2})", "N": r"([A-Za-z]{3,9})", "d": r"([0-9]{1,2})",
                 "H": r"([0-9]{1,2})", "m": r"([0-9]{1,2})", "s": r"([0-9]{1,2})"}
+# Field values that make a real date in any combination.
+_SAFE_FIELD_REGEX = {"y": r"[1-9][0-9]{3}", "M": r"(?:0?[1-9]|1[0-2])", "d": r"(?:0?[1-9]|1[0-9]|2[0-8])",
+                     "N": "(?i:" + "|".join(MONTH_NUMBERS) + ")",
+                     "H": r"(?:[01]?[0-9]|2[0-3])", "m": r"[0-5]?[0-9]", "s": r"[0-5]?[0-9]"}
+# Patterns whose values a cast reads as they are.
+_ISO_PATTERNS = ("yyyy-M-d", "yyyy-M-d H:m:s", "yyyy-M-d'T'H:m:s")
+# Characters that only some patterns have. A value that holds one can match only those.
+_MARKS = ":/, "
 
 
-def pattern_regex(pattern: str) -> tuple[str, list[str]]:
+def pattern_regex(pattern: str, field_regex: dict[str, str] = _FIELD_REGEX) -> tuple[str, list[str]]:
     """Translate a date pattern into an anchored regex and the field of each capture group.
 
     Fields are 'y', 'M' (month number), 'N' (month name), 'd', 'H', 'm' and 's'; quoted text
@@ -55,10 +63,10 @@ def pattern_regex(pattern: str) -> tuple[str, list[str]]:
         if token.startswith("'"):
             parts.append(re.escape(token[1:-1]))
         elif token[0] == "M" and len(token) >= 3:
-            parts.append(r"([A-Za-z]{3,9})")
+            parts.append(field_regex["N"])
             fields.append("N")
         elif token[0] in _FIELD_REGEX:
-            parts.append(_FIELD_REGEX[token[0]])
+            parts.append(field_regex[token[0]])
             fields.append(token[0])
         else:
             parts.append(re.escape(token))
@@ -92,9 +100,31 @@ def parse_with_pattern(col: Column, pattern: str) -> Column:
         # A leap second, 60, is the start of the next minute.
         seconds = F.regexp_extract(col, regex, fields.index("s") + 1).cast("int")
         ts = F.when(seconds <= 60, ts + F.make_dt_interval(secs=seconds.cast("decimal(18,6)")))
+    if pattern in _ISO_PATTERNS:
+        ts = F.coalesce(col.try_cast("timestamp_ntz"), ts)
     return F.when(col.rlike(regex), ts)
 
 
+def _first_reading(col: Column, patterns: Sequence[str], marks: str = _MARKS) -> Column:
+    """First valid reading, trying only the patterns that have the same ``marks`` as the value."""
+    if not patterns:
+        return F.lit(None).cast("timestamp_ntz")
+    if not marks:
+        return F.coalesce(*[parse_with_pattern(col, p) for p in patterns])
+    mark, others = marks[0], marks[1:]
+    marked = [p for p in patterns if mark in p]
+    plain = _first_reading(col, [p for p in patterns if mark not in p], others)
+    return F.when(col.contains(mark), _first_reading(col, marked, others)).otherwise(plain) if marked else plain
+
+
+def is_plain_date(col: Column, patterns: Sequence[str] = DEFAULT_DATE_PATTERNS) -> Column:
+    """True for most values that :func:`parse_mixed_timestamp` can read, and for no others.
+
+    It looks at the fields alone: days after the 28th, which not every month has, are left to the parsing.
+    """
+    return col.rlike("|".join(pattern_regex(p, _SAFE_FIELD_REGEX)[0] for p in patterns))
+
+
 def parse_mixed_timestamp(col: Column, patterns: Sequence[str] = DEFAULT_DATE_PATTERNS) -> Column:
     """First valid reading of the value under the given patterns, else null.
 
@@ -102,5 +132,5 @@ def parse_mixed_timestamp(col: Column, patterns: Sequence[str] = DEFAULT_DATE_PA
     """
     # Inlined into a query's generated code, all patterns together make a method too long for the JVM to
     # compile, which then takes several times as long. A function over an array stays out of that code.
-    read = F.transform(F.array(col), lambda value: F.coalesce(*[parse_with_pattern(value, p) for p in patterns]))
+    read = F.transform(F.array(col), lambda value: _first_reading(value, patterns))
     return F.get(read, F.lit(0))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiq.functions.dates import parse_mixed_timestamp
+from civiq.functions.dates import is_plain_date, parse_mixed_timestamp
 from civiq.functions.numbers import coerce_number
 from civiq.functions.text import nullify_tokens
 from civiq.operators.collapse import collapse, drop_null_keys
@@ -90,7 +90,9 @@ def with_parsed_dates(grievance_raw: DataFrame) -> DataFrame:
 
 def quarantined_dates(grievance_raw: DataFrame) -> DataFrame:
     """Raw records whose non-null submission date does not parse, unchanged."""
-    return with_parsed_dates(grievance_raw).where(~F.col("date_ok")).select(*grievance_raw.columns)
+    # Parsing costs the most, and nearly all dates show without it that they are valid.
+    doubtful = grievance_raw.where(~is_plain_date(F.col("submission_date")))
+    return with_parsed_dates(doubtful).where(~F.col("date_ok")).select(*grievance_raw.columns)
 
 
 def grievance_rows(grievance_raw: DataFrame, matcher: DistrictMatcher,

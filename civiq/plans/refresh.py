@@ -241,6 +241,20 @@ def merged_grievances(target: BatchTable) -> DataFrame:
             .select(*GRIEVANCES_SCHEMA.fieldNames()))
 
 
+def latest_values(target: BatchTable, value: str, period: Column) -> DataFrame:
+    """One row per grievance key of all merged batches: its latest ``value`` and its ``period``.
+
+    ``period`` is computed from the key, so that it is the same in all rows of a key. For counts, which do
+    not return the keys: 128 bits of hash stand for a key, and the long texts are neither shuffled nor sorted.
+    """
+    hashes = [F.xxhash64(F.lit(seed), *GRIEVANCE_KEYS).alias(f"__key{seed}") for seed in (1, 2)]
+    rows = target.read().select(*hashes, value, "batch", period)
+    name = rows.columns[-1]
+    # A batch has a key once, so that combining rows before they are dealt out would only sort them twice.
+    return (rows.repartition(*rows.columns[:2]).groupBy(*rows.columns[:2])
+            .agg(F.max_by(value, "batch").alias(value), F.max(name).alias(name)).select(value, name))
+
+
 def join_weeks(store: TableStore, joined: TableStore, enrollments: str = "enrollment_weeks",
                grievances: str = "grievance_weeks") -> DataFrame:
     """Join the weekly batches of both facts in ``store`` into one batch each in the new store ``joined``.

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civiq.operators.matching import DictionaryScorer
 from civiq.plans import facts
 from civiq.plans.districts import MATCH_THRESHOLD, DistrictMatcher
-from civiq.plans.refresh import merged_grievances
+from civiq.plans.refresh import latest_values, merged_grievances
 from civiq.plans.schemas import GRIEVANCES_SCHEMA
 from civiq.sources.raw import GRIEVANCE_RAW_SCHEMA, spread_if_underpartitioned
 from civiq.sources.store import BatchTable, TableStore
@@ -62,14 +62,14 @@ class GrievanceStreamState:
 
     def category_counts(self) -> DataFrame:
         """Current number of grievances by (year, category)."""
-        return (self.clean_fact().where(F.col("grievance_text").isNotNull())
+        return (latest_values(self.fact, "category", F.col("year").alias("year"))
                 .groupBy("year", "category").agg(F.count(F.lit(1)).alias("num_grievances")))
 
     def weekly_counts(self) -> DataFrame:
         """Current number of grievances by (did, week_start), the Monday of the submission week."""
         week = F.to_date(F.date_trunc("week", "submission_date")).alias("week_start")
-        return (self.clean_fact().where(F.col("did").isNotNull())
-                .groupBy("did", week).agg(F.count(F.lit(1)).alias("num_grievances")))
+        return (latest_values(self.fact, "did", week).where(F.col("did").isNotNull())
+                .groupBy("did", "week_start").agg(F.count(F.lit(1)).alias("num_grievances")))
 
     # ------------------------------------------------------------ one micro-batch
 
