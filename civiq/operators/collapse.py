Clean both weeks of the refresh summary in one pass (weekly_refresh)

Symptom: weekly_refresh cleaned and stored all enrollments and grievances twice, once for each week that its summary compares, and then joined the two copies.
Evidence: with 1.56 million enrollment lines and 2.33 million grievances, building the earlier week again and comparing both took 16 of 41 million rows read and 444 of 776 MB shuffled.
Fix: the earlier snapshot is part of the later one, so the cleaning marks each row that had a raw row a week earlier, and the summary counts the marks. Institutes of the earlier week are still numbered by themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1723 -> 1112 s, shuffle 7.52 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.19 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7855 -> 4326 s, shuffle 43.50 -> 19.17 GB, spill 1.83 -> 1.83 GB, read 30.73 -> 18.76 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1633 -> 1287 s, shuffle 6.87 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.91 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,15 +18,18 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def collapse(df: DataFrame, keys: Sequence[str], measure: str,
-             how: str | Callable[[Column], Column] = "sum", coerce: bool = True) -> DataFrame:
+             how: str | Callable[[Column], Column] = "sum", coerce: bool = True,
+             flags: Sequence[str] = ()) -> DataFrame:
     """One row per distinct key with the measure aggregated by ``how``.
 
     ``how`` is 'sum', 'max', 'mean' or a Column -> Column aggregate. The measure is first read
     as a number with 0 for junk or missing values (so junk lowers a mean), rows with a null
-    key are dropped, and every other column is dropped. Spark pre-aggregates in each task
+    key are dropped, and every other column is dropped, except the boolean ``flags``: each is
+    true for a key if it is true in any of its rows. Spark pre-aggregates in each task
     before the shuffle, so exact repeats never cross the network.
     """
     agg = AGGREGATES[how] if isinstance(how, str) else how
     value = coerce_number(F.col(measure)) if coerce else F.col(measure)
     kept = drop_null_keys(df, keys)
-    return kept.groupBy(*keys).agg(agg(value).cast("double").alias(measure))
+    return kept.groupBy(*keys).agg(agg(value).cast("double").alias(measure),
+                                   *[F.bool_or(c).alias(c) for c in flags])

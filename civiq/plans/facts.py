@@ -34,16 +34,19 @@ def enrollment_lines(enrollment_raw: DataFrame) -> DataFrame:
     return nullify_tokens(enrollment_raw, ENROLLMENT_STRING_COLUMNS)
 
 
-def collapse_enrollment_lines(lines: DataFrame, how: str = "sum") -> DataFrame:
+def collapse_enrollment_lines(lines: DataFrame, how: str = "sum", flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per (year, district, institute_name, program, gender) with the coerced count."""
-    return collapse(lines, ENROLLMENT_KEYS, "enrolled", how)
+    return collapse(lines, ENROLLMENT_KEYS, "enrolled", how, flags=flags)
 
 
-def enrollment_core(enrollment_raw: DataFrame, matcher: DistrictMatcher) -> DataFrame:
-    """Clean enrollment fact without institute ids: standardised, collapsed, with ``did``."""
+def enrollment_core(enrollment_raw: DataFrame, matcher: DistrictMatcher, flags: tuple[str, ...] = ()) -> DataFrame:
+    """Clean enrollment fact without institute ids: standardised, collapsed, with ``did``.
+
+    The boolean columns ``flags`` are kept: true for a row if they are true for any of its lines.
+    """
     lines = standardize_column(enrollment_lines(enrollment_raw), "district", matcher.mapping,
                                matcher.mapping_rows)
-    collapsed = collapse_enrollment_lines(lines, "sum")
+    collapsed = collapse_enrollment_lines(lines, "sum", flags)
     return lookup_join(collapsed, matcher.did_lookup("district"), "district", "left",
                        lookup_rows=matcher.dictionary_rows)
 
@@ -53,11 +56,11 @@ def institute_dimension(core: DataFrame) -> DataFrame:
     return first_seen_dimension(core, "institute_name", ("year", "district"), "iid")
 
 
-def attach_institute_ids(core: DataFrame, institutes: DataFrame) -> DataFrame:
+def attach_institute_ids(core: DataFrame, institutes: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
     """Join institute ids by exact name; both sides grow with the data, so this shuffles."""
     ids = institutes.select(F.col("name").alias("institute_name"), "iid")
     joined = core.join(ids, "institute_name", "left")
-    return joined.select(*ENROLLMENTS_SCHEMA.fieldNames())
+    return joined.select(*ENROLLMENTS_SCHEMA.fieldNames(), *flags)
 
 
 @dataclass
@@ -125,19 +128,21 @@ def categorize(df: DataFrame, categories: DataFrame, text: str = "grievance_text
     return joined.select(*cols)
 
 
-def collapse_grievance_rows(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+def collapse_grievance_rows(rows: DataFrame, within: tuple[str, ...] = (), flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per grievance key (plus year and ``within``) keeping the highest resolved flag."""
     return (rows.groupBy(*GRIEVANCE_KEYS, "year", *within)
-            .agg(F.max("resolved").cast("double").alias("resolved")))
+            .agg(F.max("resolved").cast("double").alias("resolved"), *[F.bool_or(c).alias(c) for c in flags]))
 
 
 def clean_grievances(grievance_raw: DataFrame, categories: DataFrame,
-                     matcher: DistrictMatcher, within: tuple[str, ...] = ()) -> DataFrame:
+                     matcher: DistrictMatcher, within: tuple[str, ...] = (),
+                     flags: tuple[str, ...] = ()) -> DataFrame:
     """The clean grievance fact: one row per key with ``did`` and ``category``.
 
-    With ``within``, each group of equal values in those columns is cleaned by itself.
+    With ``within``, each group of equal values in those columns is cleaned by itself. The boolean
+    columns ``flags`` are kept: true for a row if they are true for any of its records.
     """
-    collapsed = collapse_grievance_rows(grievance_rows(grievance_raw, matcher, within), within)
+    collapsed = collapse_grievance_rows(grievance_rows(grievance_raw, matcher, (*within, *flags)), within, flags)
     with_ids = lookup_join(collapsed, matcher.did_lookup("district_name"), "district_name", "left",
                            lookup_rows=matcher.dictionary_rows)
-    return categorize(with_ids, categories).select(*GRIEVANCES_SCHEMA.fieldNames(), *within)
+    return categorize(with_ids, categories).select(*GRIEVANCES_SCHEMA.fieldNames(), *within, *flags)

@@ -11,7 +11,9 @@ of a key are combined when the table is read; :func:`join_weeks` stores them com
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,7 @@ from civiq.operators.joins import lookup_join, materialize
 from civiq.operators.matching import standardize_column
 from civiq.plans import facts
 from civiq.plans.districts import DistrictMatcher
-from civiq.plans.schemas import (ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA, GRIEVANCE_KEYS,
-                                 GRIEVANCES_SCHEMA, PRIMARY_KEYS)
+from civiq.plans.schemas import ENROLLMENT_KEYS, ENROLLMENTS_SCHEMA, GRIEVANCE_KEYS, GRIEVANCES_SCHEMA
 from civiq.plans.star import TABLE_ORDER, build_star_tables, load_star
 from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
@@ -69,8 +70,10 @@ def utc_week_start(ts: Column) -> Column:
     return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
 
 
-def _added(current: DataFrame, previous: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return current.join(previous.select(*keys), list(keys), "left_anti")
+def with_known(raw: RawInputs, week: dt.date) -> RawInputs:
+    """The raw facts with ``known``: true for the rows that the snapshot at ``week`` holds."""
+    return replace(raw, enrollment=raw.enrollment.withColumn("known", F.col("extract_week") <= F.lit(week)),
+                   grievance=raw.grievance.withColumn("known", F.col("received_at") < F.lit(week_end(week))))
 
 
 def weekly_refresh(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
@@ -80,33 +83,21 @@ def weekly_refresh(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
     Returns (table_name, rows_before, rows_after, rows_added) against the snapshot a week
     earlier. The summary is computed and stored before the stored tables are overwritten, with
     all checks of a full load; rerunning the same week rebuilds the same tables and summary.
+
+    The earlier snapshot is part of this one, so both are cleaned in one pass: a fact row was there a
+    week earlier if any of its raw rows was.
     """
     week = week or latest_week(raw)
-    built = build_star_tables(snapshot(raw, week), matcher)
-    current = built.tables
-    previous = build_star_tables(snapshot(raw, week - dt.timedelta(days=7)), matcher).tables
-    parts = []
-    for name in TABLE_ORDER:
-        keys = PRIMARY_KEYS[name]
-        none = F.lit(None).cast("long")
-        parts += [
-            previous[name].agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table_name"), F.col("n").alias("rows_before"),
-                none.alias("rows_after"), none.alias("rows_added")),
-            current[name].agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table_name"), none.alias("rows_before"),
-                F.col("n").alias("rows_after"), none.alias("rows_added")),
-            _added(current[name], previous[name], keys).agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table_name"), none.alias("rows_before"), none.alias("rows_after"),
-                F.col("n").alias("rows_added")),
-        ]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    summary = summary.groupBy("table_name").agg(
-        F.max("rows_before").alias("rows_before"), F.max("rows_after").alias("rows_after"),
-        F.max("rows_added").alias("rows_added"))
-    summary = materialize(summary)
+    built = build_star_tables(with_known(snapshot(raw, week), week - dt.timedelta(days=7)), matcher, ("known",))
+    # Both snapshots have the same list pages, and ids count up from 1, so no earlier id is missing now.
+    earlier = facts.institute_dimension(built.tables["enrollments"].where("known")).select("iid", F.lit(True).alias("known"))
+    tables = built.tables | {
+        "districts": built.tables["districts"].withColumn("known", F.lit(True)),
+        "institutes": built.tables["institutes"].join(earlier, "iid", "left")}
+    parts = [tables[name].agg(F.count_if("known").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
+             .select(F.lit(name).alias("table_name"), "rows_before", "rows_after",
+                     (F.col("rows_after") - F.col("rows_before")).alias("rows_added")) for name in TABLE_ORDER]
+    summary = materialize(reduce(DataFrame.unionByName, parts))
     load_star(built, store)
     return summary
 

@@ -36,30 +36,33 @@ class StarTables:
     quarantine: DataFrame
 
 
-def conform(name: str, df: DataFrame) -> DataFrame:
-    """Cast and order a table's columns to its declared schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMAS[name].fields])
+def conform(name: str, df: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
+    """Cast and order a table's columns to its declared schema; ``flags`` are kept after them."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMAS[name].fields], *flags)
 
 
-def build_star_tables(raw: RawInputs, matcher: DistrictMatcher | None = None) -> StarTables:
+def build_star_tables(raw: RawInputs, matcher: DistrictMatcher | None = None,
+                      flags: tuple[str, ...] = ()) -> StarTables:
     """Clean both inputs and derive the dimensions.
 
     The facts are checkpointed once, so the key checks, the orphan report and the writes
-    read them instead of re-running the cleaning.
+    read them instead of re-running the cleaning. ``flags`` names boolean columns of both raw
+    tables that the facts keep: true for a row if they are true for any of its raw rows.
     """
     matcher = matcher or facts.build_matcher(raw)
-    core = materialize(facts.enrollment_core(raw.enrollment, matcher))
+    core = materialize(facts.enrollment_core(raw.enrollment, matcher, flags))
     institutes = materialize(facts.institute_dimension(core))
-    enrollments = materialize(facts.attach_institute_ids(core, institutes))
-    grievances = materialize(facts.clean_grievances(raw.grievance, raw.categories, matcher))
+    enrollments = materialize(facts.attach_institute_ids(core, institutes, flags))
+    grievances = materialize(facts.clean_grievances(raw.grievance, raw.categories, matcher, flags=flags))
     tables = {
         "districts": matcher.dictionary.select("did", "name"),
         "institutes": institutes,
         "enrollments": enrollments,
         "grievances": grievances,
     }
-    return StarTables({k: conform(k, v) for k, v in tables.items()},
-                      facts.quarantined_dates(raw.grievance))
+    kept = {"enrollments": flags, "grievances": flags}
+    return StarTables({k: conform(k, v, kept.get(k, ())) for k, v in tables.items()},
+                      facts.quarantined_dates(raw.grievance.drop(*flags)))
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> None:

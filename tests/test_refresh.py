@@ -135,6 +135,37 @@ def test_weekly_refresh_is_repeatable(spark, ctx):
     assert rows["enrollments"].rows_after == store.read("enrollments").count()
 
 
+def test_weekly_refresh_cleans_each_fact_once_for_both_weeks(spark, ctx, monkeypatch):
+    # Rows made up for the test: repeats, a missing key, a bad date, and an institute that a late line puts first.
+    week, before = dt.date(2024, 9, 2), dt.date(2024, 8, 26)
+    enrollment = spark.createDataFrame([
+        (2023, "Puri", "Mid ITI", "Fitter", "Male", "10", before), (2023, "Puri", "Mid ITI", "Fitter", "Male", "5", week),
+        (2023, "Puri", "Mid ITI", None, "Male", "5", before), (2022, "Puri", "Old ITI", "Fitter", "Male", "many", week),
+        (2022, "Puri", "Old ITI", "Fitter", "Male", "7", week), (2022, "Puri", "Old ITI", "Fitter", "Male", "9", week + dt.timedelta(days=7)),
+        (2023, "Puri", "New ITI", "NA", "Male", "7", week)], ctx.raw.enrollment.schema)
+    times = [dt.datetime(2024, 9, day, 12, tzinfo=dt.timezone.utc) for day in (1, 3, 9)]
+    grievance = spark.createDataFrame([
+        ("Puri", "2024-08-01", "No water.", "Student", "false", times[0]), ("Puri", "2024-08-01", "No water.", "Student", "true", times[1]),
+        ("Puri", "2024-08-02", "No water.", "Student", "true", times[1]), ("Puri", "2024-08-02", "No water.", "Student", "true", times[1]),
+        ("Puri", "2024-02-30", "No water.", "Student", "true", times[0]), ("Puri", None, "No water.", "Student", "true", times[0]),
+        ("Puri", "2024-08-03", "No water.", "Student", "true", times[2])], ctx.raw.grievance.schema)
+    raw = RawInputs(enrollment, grievance, ctx.raw.pages, ctx.raw.categories)
+    cleaned = []
+    for name in ("enrollment_core", "clean_grievances"):
+        clean = getattr(facts, name)
+        monkeypatch.setattr(facts, name, lambda *args, name=name, clean=clean, **more: cleaned.append(name) or clean(*args, **more))
+    store = TableStore(spark, fresh_dir(spark, "wr"))
+    summary = refresh.weekly_refresh(raw, store, ctx.matcher, week)
+    assert sorted(map(tuple, summary.collect())) == [
+        ("districts", 32, 32, 0), ("enrollments", 1, 2, 1), ("grievances", 1, 2, 1), ("institutes", 1, 2, 1)]
+    assert sorted(cleaned) == ["clean_grievances", "enrollment_core"]
+    assert sorted((r.institute_name, r.enrolled, r.iid) for r in store.read("enrollments").collect()) == [
+        ("Mid ITI", 15.0, "0002"), ("Old ITI", 7.0, "0001")]
+    assert sorted(r.resolved for r in store.read("grievances").collect()) == [1.0, 1.0]
+    assert store.read("grievance_quarantine").columns == raw.grievance.columns
+    assert [r.submission_date for r in store.read("grievance_quarantine").collect()] == ["2024-02-30"]
+
+
 def test_refresh_delta_against_brute_force(spark, ctx, small, tmp_path):
     week = dt.date(2024, 9, 2)
     got = {r.fact: (r.rows_added, r.rows_changed)
