Hold fewer phrases in each task (uncovered_topics)

Symptom: uncovered_topics keeps nearly every phrase of a task's texts in memory, first to add them up by district and again to sort them, and spills once a task's share no longer fits.
Evidence: with 2.33 million grievances, adding up 8.75 million phrases within the tasks left 8.69 million to be sent on, and the task that did it held up to 254 MB.
Fix: deal the phrases out by year and phrase before adding them up, count districts only for the phrases reported, and sort only the phrases frequent enough to be among them. The year is no longer part of the key by which clean grievances are collapsed, since it follows from the date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1833 -> 1199 s, shuffle 3.69 -> 2.71 GB, spill 1.05 -> 0.00 GB, read 0.57 -> 2.13 GB, longest task 100 -> 45 s, peak JVM execution memory of a task 986 -> 260 MB; at 6 GB of input CPU 8281 -> 5324 s, shuffle 18.01 -> 16.28 GB, spill 6.38 -> 0.00 GB, read 2.98 -> 12.33 GB, longest task 146 -> 66 s, peak JVM execution memory of a task 1661 -> 294 MB; with hot keys, at 1 GB of input CPU 1351 -> 1107 s, shuffle 3.53 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.85 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 948 -> 218 MB.

@@ -130,8 +130,10 @@ def categorize(df: DataFrame, categories: DataFrame, text: str = "grievance_text
 
 def collapse_grievance_rows(rows: DataFrame, within: tuple[str, ...] = (), flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per grievance key (plus year and ``within``) keeping the highest resolved flag."""
-    return (rows.groupBy(*GRIEVANCE_KEYS, "year", *within)
-            .agg(F.max("resolved").cast("double").alias("resolved"), *[F.bool_or(c).alias(c) for c in flags]))
+    # The year follows from the date; as a part of the key it would only take room in every row held.
+    return (rows.groupBy(*GRIEVANCE_KEYS, *within)
+            .agg(F.max("resolved").cast("double").alias("resolved"), *[F.bool_or(c).alias(c) for c in flags])
+            .withColumn("year", F.year("submission_date").cast("int")))
 
 
 def clean_grievances(grievance_raw: DataFrame, categories: DataFrame,

@@ -101,20 +101,39 @@ def uncovered_topics(grievances: DataFrame, categories: DataFrame, top: int = TO
     listed = categories.select(F.col("text").alias("grievance_text")).distinct()
     texts = (grievances.join(listed, "grievance_text", "left_anti")
              .groupBy("year", "did", F.lower("grievance_text").alias("text")).agg(F.count(F.lit(1)).alias("n")))
+    cut = materialize(texts.select("year", "did", "n", word_phrases(F.col("text")).alias("phrases")), "text-phrases")
     known = categories.select(F.explode(word_phrases(F.col("text"))).alias("phrase")).distinct()
+    # Most phrases are rare: adding them up before they are dealt out would hold nearly every one in memory
+    # to save few. A text has a phrase once, so even the most frequent one is a small part of all rows.
     counts = materialize(
-        texts.select("year", "did", "n", F.explode(word_phrases(F.col("text"))).alias("phrase"))
-        .groupBy("year", "phrase", "did").agg(F.sum("n").alias("n"))
-        .groupBy("year", "phrase").agg(F.sum("n").alias("grievances"), F.count("did").alias("districts"))
-        .join(known, "phrase", "left_anti"), "phrases")
-    # Spark keeps only the first rows of each year in every task before it brings a year together.
-    place = F.row_number().over(Window.partitionBy("year").orderBy(F.col("grievances").desc(), F.col("phrase").asc()))
-    frequent = counts.withColumn("position", place).where(F.col("position") <= top)
-    before = counts.select((F.col("year") + 1).alias("year"), "phrase", F.col("grievances").alias("previous"))
-    return frequent.join(before, ["year", "phrase"], "left").select(
+        cut.select("year", "n", F.explode("phrases").alias("phrase")).repartition("year", "phrase")
+        .groupBy("year", "phrase").agg(F.sum("n").alias("grievances")).join(known, "phrase", "left_anti"), "phrases")
+    frequent = materialize(most_frequent(counts, top), "topics")
+    # At most ``top`` rows a year, whatever the number of grievances.
+    wanted = F.broadcast(frequent.select("year", "phrase"))
+    before = (counts.select((F.col("year") + 1).alias("year"), "phrase", F.col("grievances").alias("previous"))
+              .join(wanted, ["year", "phrase"], "left_semi"))
+    places = (cut.select("year", "did", F.explode("phrases").alias("phrase")).join(wanted, ["year", "phrase"], "left_semi")
+              .groupBy("year", "phrase").agg(F.count_distinct("did").alias("districts")))
+    return frequent.join(before, ["year", "phrase"], "left").join(places, ["year", "phrase"], "left").select(
         "year", "position", "phrase", "grievances", F.coalesce("previous", F.lit(0)).cast("long").alias("previous"), "districts")
 
 
+def most_frequent(counts: DataFrame, top: int) -> DataFrame:
+    """The ``top`` phrases of each year by ``grievances``, then by phrase, numbered in ``position``.
+
+    How many phrases have each count shows the least count that can be among them, so only the phrases
+    that reach it are sorted.
+    """
+    sizes = counts.groupBy("year", "grievances").agg(F.count(F.lit(1)).alias("size"))
+    higher = Window.partitionBy("year").orderBy(F.col("grievances").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    least = (sizes.withColumn("higher", F.coalesce(F.sum("size").over(higher), F.lit(0))).where(F.col("higher") < top)
+             .groupBy("year").agg(F.min("grievances").alias("least")))
+    reached = counts.join(F.broadcast(least), "year").where(F.col("grievances") >= F.col("least")).drop("least")
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.col("grievances").desc(), F.col("phrase").asc()))
+    return reached.withColumn("position", place).where(F.col("position") <= top)
+
+
 def enrollment_revisions(enrollment_raw: DataFrame) -> DataFrame:
     """How each year's enrollment total grew with every weekly extract.
 

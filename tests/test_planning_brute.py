@@ -12,7 +12,8 @@ import pandas as pd
 import pytest
 import regex
 
-from civiq.plans import jobs
+from civiq.operators.joins import materialize
+from civiq.plans import jobs, monitoring
 from tests import brute
 
 TABLES = ["sf0.001", "odd"]
@@ -230,6 +231,28 @@ def test_uncovered_topics(case):
     assert Counter(tuple(r) for r in jobs.uncovered_topics(spark, folder).collect()) == Counter(expected)
 
 
+def test_uncovered_topics_deals_phrases_out_once(spark, monkeypatch):
+    # Grievances made up for the test: an unlisted district, equal texts, ties at the last place, a year without the one before.
+    grievances = spark.createDataFrame([
+        (2021, "0001", "The roof leaks badly"), (2022, "0001", "the roof leaks, again and again"), (2022, None, "THE ROOF LEAKS"),
+        (2022, "0002", "the roof leaks"), (2022, "0002", "the roof leaks"), (2022, "0003", "b b b"), (2022, None, "a a a"),
+        (2022, "0001", "No water."), (2022, "0001", "no water today!"), (2022, "0001", ""), (2024, None, "the roof leaks")],
+        "year int, did string, grievance_text string")
+    categories = spark.createDataFrame([("No water.", "Utilities"), ("No water today", "Utilities")], "text string, category string")
+    plans = {}
+
+    def stored(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, label)
+
+    monkeypatch.setattr(monitoring, "materialize", stored)
+    assert sorted(map(tuple, monitoring.uncovered_topics(grievances, categories, top=2).collect())) == [
+        (2021, 1, "roof leaks badly", 1, 0, 1), (2021, 2, "the roof leaks", 1, 0, 1),
+        (2022, 1, "the roof leaks", 4, 1, 2), (2022, 2, "a a a", 1, 0, 0), (2024, 1, "the roof leaks", 1, 0, 0)]
+    dealt = [line for line in plans["phrases"].splitlines() if re.search(r"Exchange hashpartitioning\(year#\d+, phrase#", line)]
+    assert len(dealt) == 1
+
+
 def test_enrollment_revisions(case):
     spark, folder, e, _ = case
     raw = pd.read_parquet(os.path.join(folder, "enrollment_raw.parquet"))
