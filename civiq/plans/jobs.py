Combine the enrollment weeks once when joining them (compact_store)

Symptom: compact_store reads every stored enrollment week twice, and adds up all keys each time.
Evidence: after merging the weeks, it combined them and numbered all institutes for a table that nobody read; joining the weeks then combined them again. With 15,582 enrollment lines, the unused table took 14,403 of 259,678 rows read and 84 of 949 tasks.
Fix: merging the weeks and reading the merged table are two steps now, and compact_store takes only the first. The incremental load takes both, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1655 -> 1577 s, shuffle 5.89 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.73 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6801 -> 5109 s, shuffle 34.62 -> 29.61 GB, spill 0.00 -> 0.00 GB, read 23.39 -> 22.02 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1752 -> 1353 s, shuffle 5.22 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.35 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -569,7 +569,7 @@ def compact_store(spark: SparkSession, folder: str, store: str | None = None,
     every record is stored once; rows and totals of both facts by year, as stored there."""
     ctx = LoadContext(spark, folder)
     weekly = _store(spark, "weekly", store)
-    refresh.merge_enrollment_weeks(ctx.raw, weekly, ctx.matcher)
+    refresh.append_enrollment_weeks(ctx.raw, weekly, ctx.matcher)
     refresh.merge_grievance_weeks(ctx.raw, weekly, ctx.matcher)
     return refresh.join_weeks(weekly, _store(spark, "joined", joined))
 

@@ -164,9 +164,16 @@ def append_weeks(target: BatchTable, cleaned: DataFrame, column: str, weeks: Map
 
 def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
                            table: str = "enrollment_weeks") -> DataFrame:
-    """Merge every extract that is not merged yet, in extract_week order, and return the table.
+    """Merge every extract that is not merged yet, in extract_week order, and return the table."""
+    return merged_enrollments(append_enrollment_weeks(raw, store, matcher, table))
 
-    A week's lines are cleaned and collapsed by key. In the table, a key has the sum of its weeks.
+
+def append_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictMatcher,
+                            table: str = "enrollment_weeks") -> BatchTable:
+    """Merge every extract that is not merged yet, in extract_week order.
+
+    A week's lines are cleaned and collapsed by key. In the table, a key has the sum of its weeks. The
+    table is not read back here: :func:`merged_enrollments` combines all weeks and numbers the institutes.
     """
     target = BatchTable(store, table, ENROLLMENT_BATCH_SCHEMA)
     weeks = pending_weeks(raw.enrollment, "extract_week", target)
@@ -180,7 +187,7 @@ def merge_enrollment_weeks(raw: RawInputs, store: TableStore, matcher: DistrictM
                               lookup_rows=matcher.dictionary_rows)
         cleaned = cleaned.withColumn("since", F.lit(None).cast("int"))
         append_weeks(target, cleaned, "extract_week", {week: str(week) for week in weeks})
-    return merged_enrollments(target)
+    return target
 
 
 def combined_enrollments(target: BatchTable) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from civiq.plans import facts, refresh
+from civiq.plans import facts, jobs, refresh
 from civiq.plans.context import LoadContext
 from civiq.session import fresh_dir
 from civiq.sources.raw import RawInputs
@@ -110,6 +110,28 @@ def test_joined_weeks_hold_each_key_once_and_take_later_weeks(spark, ctx, monkey
         refresh.join_weeks(weekly, weekly)
 
 
+def test_compact_store_combines_the_weeks_once(spark, ctx, monkeypatch):
+    # Rows made up for the test: a key in both weeks, equal lines, a missing key and a week without complete lines.
+    first, second, third = (dt.date(2024, 8, 26) + dt.timedelta(days=7 * n) for n in range(3))
+    tables = {
+        "enrollment_raw": spark.createDataFrame([
+            (2023, "Puri", "Mid ITI", "Fitter", "Male", "10", first), (2023, "Puri", "Mid ITI", "Fitter", "Male", "5", second),
+            (2023, "Puri", "Mid ITI", "Fitter", "Male", "5", second), (2024, "Puri", "Old ITI", "Fitter", "Male", "many", second),
+            (2024, None, "Old ITI", "Fitter", "Male", "7", third)], ctx.raw.enrollment.schema),
+        "grievance_raw": spark.createDataFrame([
+            ("Puri", "2024-08-01", "No water.", "Student", flag, dt.datetime.combine(week, dt.time(12), tzinfo=dt.timezone.utc))
+            for flag, week in (("false", first), ("true", second))], ctx.raw.grievance.schema),
+        "district_pages": ctx.raw.pages, "grievance_categories": ctx.raw.categories}
+    folder = fresh_dir(spark, "two_weeks")
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    combine, combined = refresh.combined_enrollments, []
+    monkeypatch.setattr(refresh, "combined_enrollments", lambda target: combined.append(target.name) or combine(target))
+    assert sorted(map(tuple, jobs.compact_store(spark, folder).collect())) == [
+        ("enrollments", 2023, 1, 20.0), ("enrollments", 2024, 1, 0.0), ("grievances", 2024, 1, 1.0)]
+    assert combined == ["enrollment_weeks"]
+
+
 def test_weeks_without_complete_lines_merge(spark, data_root):
     odd = LoadContext(spark, os.path.join(data_root, "odd"))
     keys = ["year", "district", "institute_name", "program", "gender"]
